@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from budgetlens import DEFAULT_ROAS_TARGET
 from budgetlens.functions.columns import (
     adgroup_category, adgroup_product, blank_to, campaign_type, channel_label, iso_week_label,
-    kpi_columns, ratio, ratio_or_null,
+    kpi_columns, ratio, ratio_or_null, roas_status,
 )
 from budgetlens.operators.calendar import with_calendar
 
@@ -183,3 +183,13 @@ def adgroup_split(raw_ad_rows: DataFrame) -> DataFrame:
 def campaign_types(raw_ad_rows: DataFrame) -> DataFrame:
     names = raw_ad_rows.select(blank_to("campaign_name").alias("Campaign")).distinct()
     return names.select("Campaign", campaign_type("Campaign").alias("CampaignType"))
+
+
+def roas_target_gap(fact: DataFrame, target: float = DEFAULT_ROAS_TARGET) -> DataFrame:
+    """Per CampaignId: ratio-of-sums ROAS against a target, with gap and status."""
+    g = fact.groupBy("CampaignId").agg(F.sum("ConversionValue").alias("_r"), F.sum("Spend").alias("_s"))
+    roas = ratio("_r", "_s")
+    g = g.select("CampaignId", roas.alias("ROAS"), F.lit(target).alias("TargetROAS"))
+    return g.select("*", (F.col("ROAS") - target).alias("ROASGap"),
+                    ((F.col("ROAS") - target) / target * 100).alias("ROASGapPct"),
+                    roas_status("ROAS", target).alias("ROASStatus"))

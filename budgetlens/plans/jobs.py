@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from budgetlens.operators import calendar, features, reports
+from budgetlens.operators import (
+    calendar, decisions, features, periods, planning, proposals, reports, scenarios,
+)
 from budgetlens.plans.tables import Tables
 from budgetlens.sources import ads_fact as ads
 from budgetlens.sources.holidays import holiday_calendar
@@ -123,3 +125,210 @@ def channel_labels_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_options_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.filter_options(Tables(spark, folder).fact)
+
+
+# --- Period analytics -------------------------------------------------------------------
+
+# Fixed analysis windows of the dashboard jobs.
+ANALYSIS_MONTH = ("2026-03-01", "2026-03-31")
+PREVIOUS_MONTH = ("2026-02-01", "2026-02-28")
+CURRENT_QUARTER = ("2026-04-01", "2026-06-30")
+PREVIOUS_QUARTER = ("2026-01-01", "2026-03-31")
+SELECTED_HALF_YEAR = ("2026-01-01", "2026-06-30")
+REPORT_TODAY = "2026-07-15"
+
+
+def date_presets_job(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.date_presets(Tables(spark, folder).requests)
+
+
+def comparison_ranges_job(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.comparison_ranges(Tables(spark, folder).requests)
+
+
+def request_period_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return periods.request_period_kpis(t.fact, t.requests)
+
+
+def kpi_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.kpi_totals(Tables(spark, folder).fact)
+
+
+def daily_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.daily_trend(Tables(spark, folder).fact)
+
+
+def campaign_aggregate_job(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.campaign_aggregate(Tables(spark, folder).fact)
+
+
+def campaign_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.campaign_comparison(Tables(spark, folder).fact, ANALYSIS_MONTH, PREVIOUS_MONTH)
+
+
+def data_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.data_coverage(Tables(spark, folder).fact, *SELECTED_HALF_YEAR, REPORT_TODAY)
+
+
+def campaign_period_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.campaign_period_comparison(Tables(spark, folder).fact, CURRENT_QUARTER, PREVIOUS_QUARTER)
+
+
+def campaign_top_lists_job(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.campaign_top_lists(periods.campaign_aggregate(Tables(spark, folder).fact))
+
+
+def roas_target_gap_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.roas_target_gap(Tables(spark, folder).fact)
+
+
+# --- Scenarios and decisions ------------------------------------------------------------
+
+# Model fit assumed by the rule-based decision jobs (the grid has no learned model).
+RULE_R2_CONVERSIONS = 0.70
+RULE_R2_REVENUE = 0.80
+
+
+class Decisions:
+    """The decision chain over the naive scenario grid, built once per job."""
+
+    def __init__(self, t: Tables):
+        fact = t.fact
+        self.scenarios = scenarios.naive_budget_scenarios(fact)
+        self.best = scenarios.best_scenario(self.scenarios)
+        self.uplift = scenarios.baseline_uplift(self.best, self.scenarios)
+        self.actions = decisions.budget_actions(self.best)
+        self.confidence = decisions.model_confidence(fact, decisions.training_history(fact),
+                                                     RULE_R2_CONVERSIONS, RULE_R2_REVENUE)
+        self.guardrail = decisions.confidence_guardrail(self.actions, self.confidence)
+        self.spikes = decisions.budget_spike_flag(self.actions)
+        self.rows = decisions.decision_rows(self.guardrail, self.actions, self.uplift, self.spikes,
+                                            self.confidence)
+
+    @property
+    def allocation(self) -> DataFrame:
+        recs = self.guardrail.select("CampaignId", "RecommendedBudget").join(
+            self.actions.select("CampaignId", "CurrentSpend"), "CampaignId")
+        return decisions.portfolio_allocation(recs)
+
+    @property
+    def risk(self) -> DataFrame:
+        return decisions.recommendation_risk(self.guardrail, self.actions, self.spikes, self.confidence)
+
+    @property
+    def classes(self) -> DataFrame:
+        return decisions.recommendation_classes(self.rows)
+
+    @property
+    def risk_points(self) -> DataFrame:
+        return decisions.recommendation_risk_points(self.rows)
+
+
+def naive_budget_scenarios_job(spark: SparkSession, folder: str) -> DataFrame:
+    return scenarios.naive_budget_scenarios(Tables(spark, folder).fact)
+
+
+def best_scenario_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Decisions(Tables(spark, folder)).best
+
+
+def baseline_uplift_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Decisions(Tables(spark, folder)).uplift
+
+
+def budget_actions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Decisions(Tables(spark, folder)).actions
+
+
+def model_confidence_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Decisions(Tables(spark, folder)).confidence
+
+
+def confidence_guardrail_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Decisions(Tables(spark, folder)).guardrail
+
+
+def budget_spike_flag_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Decisions(Tables(spark, folder)).spikes
+
+
+def budget_clamp_job(spark: SparkSession, folder: str) -> DataFrame:
+    return decisions.budget_clamp(Decisions(Tables(spark, folder)).actions)
+
+
+def portfolio_allocation_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Decisions(Tables(spark, folder)).allocation
+
+
+def recommendation_risk_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Decisions(Tables(spark, folder)).risk.drop("PredictedROAS")
+
+
+def action_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    return decisions.action_summary(Decisions(Tables(spark, folder)).risk)
+
+
+def top_risks_job(spark: SparkSession, folder: str) -> DataFrame:
+    return decisions.top_risks(Decisions(Tables(spark, folder)).risk)
+
+
+def recommendation_classes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Decisions(Tables(spark, folder)).classes.select("CampaignId", "Class", "PriorityPoints", "Priority")
+
+
+def recommendation_risk_points_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Decisions(Tables(spark, folder)).risk_points.select("CampaignId", "RiskScore100", "Reasons")
+
+
+def risk_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
+    d = Decisions(Tables(spark, folder))
+    pts = decisions.recommendation_risk_points(d.classes)
+    return decisions.risk_ranking(pts)
+
+
+def metric_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
+    return decisions.metric_ranking(Decisions(Tables(spark, folder)).rows)
+
+
+def class_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    return decisions.class_totals(Decisions(Tables(spark, folder)).classes)
+
+
+def class_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return decisions.class_report(Decisions(Tables(spark, folder)).classes)
+
+
+def portfolio_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    d = Decisions(t)
+    return decisions.portfolio_totals(d.allocation, d.actions, d.guardrail, d.spikes, d.best,
+                                      reports.category_summary(t.fact, t.holiday_dim))
+
+
+# --- Planning and proposals -------------------------------------------------------------
+
+def _plan(t: Tables):
+    d = Decisions(t)
+    alloc = d.allocation.join(d.best.select("CampaignId", "Campaign"), "CampaignId")
+    plan = planning.budget_plan(t.requests, alloc)
+    return d, plan
+
+
+def budget_plan_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _plan(Tables(spark, folder))[1]
+
+
+def plan_interpolation_job(spark: SparkSession, folder: str) -> DataFrame:
+    d, plan = _plan(Tables(spark, folder))
+    return planning.plan_interpolation(plan, planning.scenario_curves(d.scenarios))
+
+
+def plan_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    d, plan = _plan(Tables(spark, folder))
+    interp = planning.plan_interpolation(plan, planning.scenario_curves(d.scenarios))
+    return planning.plan_totals(interp, plan)
+
+
+def new_campaign_proposals_job(spark: SparkSession, folder: str) -> DataFrame:
+    return proposals.new_campaign_proposals(Tables(spark, folder).fact)
