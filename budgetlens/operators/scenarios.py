@@ -85,3 +85,44 @@ def baseline_uplift(best: DataFrame, scenarios: DataFrame) -> DataFrame:
         (F.col("PredictedConversions") - F.col("BaselinePredictedConversions")).alias("ConversionUplift"),
         F.when(F.col("BaselinePredictedRevenue") > 0,
                F.bround(up / F.col("BaselinePredictedRevenue") * 100, 2)).otherwise(0.0).alias("RevenueUpliftPct"))
+
+
+MODEL_SCENARIO_COLUMNS = ["CampaignId", "Campaign", "Channel", "CampaignType", "ScenarioFactor", "CurrentSpend",
+                          "ScenarioSpend", "ExpectedROASMultiplier", "PredictedConversions", "PredictedRevenue",
+                          "PredictedProfit", "PredictedROAS"]
+
+
+def scenario_feature_rows(state: DataFrame) -> DataFrame:
+    """Each latest-state feature row at every budget factor of its campaign type.
+
+    Spend and the spend-derived features (CPC, CPA, ROAS, Profit) are recomputed for
+    the scenario spend; every other feature, lags included, keeps its value.
+    """
+    g = state.withColumn("CampaignType", campaign_type("Campaign"))
+    g = g.select("*", F.explode(scenario_factors("CampaignType")).alias("ScenarioFactor"))
+    g = g.withColumn("CurrentSpend", F.col("Spend")).withColumn("Spend", F.col("CurrentSpend") * F.col("ScenarioFactor"))
+    return g.withColumns({
+        "CPC": ratio("Spend", "Clicks"), "CPA": ratio("Spend", "Conversions"),
+        "ROAS": ratio("ConversionValue", "Spend"), "Profit": F.col("ConversionValue") - F.col("Spend"),
+    })
+
+
+def model_budget_scenarios(feature_rows: DataFrame, conversions_model, revenue_model) -> DataFrame:
+    """Score scenario feature rows with both forecasts (one batch ``transform`` per model)."""
+    scored = conversions_model.transform(feature_rows).withColumnRenamed("prediction", "_pc").drop("features")
+    scored = revenue_model.transform(scored).withColumnRenamed("prediction", "_pr").drop("features")
+    spend = F.bround(F.col("CurrentSpend") * F.col("ScenarioFactor"), 2)
+    mult = F.when(F.col("ExpectedROASMultiplier") <= 0, 1.0).otherwise(F.col("ExpectedROASMultiplier"))
+    live = spend > 0
+    rev = F.bround(F.greatest(F.col("_pr"), F.lit(0.0)) * mult, 2)
+    out = scored.select(
+        "CampaignId", "Campaign", "Channel", "CampaignType", "ScenarioFactor", "CurrentSpend",
+        spend.alias("ScenarioSpend"), "ExpectedROASMultiplier",
+        F.when(live, F.bround(F.greatest(F.col("_pc"), F.lit(0.0)), 4)).otherwise(0.0).alias("PredictedConversions"),
+        F.when(live, rev).otherwise(0.0).alias("PredictedRevenue"))
+    return out.select(*out.columns,
+                      F.when(F.col("ScenarioSpend") > 0, F.bround(F.col("PredictedRevenue") - F.col("ScenarioSpend"), 2))
+                      .otherwise(0.0).alias("PredictedProfit"),
+                      F.when(F.col("ScenarioSpend") > 0,
+                             F.bround(F.col("PredictedRevenue") / F.col("ScenarioSpend"), 4))
+                      .otherwise(0.0).alias("PredictedROAS"))

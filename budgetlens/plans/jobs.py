@@ -7,11 +7,13 @@ whole of its input tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from budgetlens.operators import (
-    calendar, decisions, features, periods, planning, proposals, reports, scenarios,
+    attribution, calendar, decisions, features, forecast, periods, planning, proposals, reports, scenarios,
 )
 from budgetlens.plans.tables import Tables
+from budgetlens.session import new_work_dir
 from budgetlens.sources import ads_fact as ads
 from budgetlens.sources.holidays import holiday_calendar
 
@@ -332,3 +334,65 @@ def plan_totals_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_campaign_proposals_job(spark: SparkSession, folder: str) -> DataFrame:
     return proposals.new_campaign_proposals(Tables(spark, folder).fact)
+
+
+# --- Forecasts --------------------------------------------------------------------------
+
+_FORECAST_RUNS: dict = {}
+
+
+def forecast_training_rows(t: Tables) -> DataFrame:
+    """Model feature rows with next-row targets (each campaign's last row has none)."""
+    return features.daily_features(t.fact, t.holiday_dim).filter(
+        F.col("Target_Conversions_Next").isNotNull())
+
+
+def forecast_run(spark: SparkSession, folder: str, split: str = "hash",
+                 params: forecast.ForecastParams = forecast.ForecastParams()) -> forecast.ForecastRun:
+    """Train and select once per (folder, split, params) in this process; later jobs reuse it."""
+    key = (folder, split, params)
+    if key not in _FORECAST_RUNS:
+        t = Tables(spark, folder)
+        run = forecast.train_and_select(spark, forecast_training_rows(t), params, split)
+        forecast.save_selected(run, new_work_dir(spark, "forecast-models"))
+        _FORECAST_RUNS[key] = run
+    return _FORECAST_RUNS[key]
+
+
+def forecast_model_selection_job(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.metrics_frame(spark, forecast_run(spark, folder)).drop("TrainingSeconds")
+
+
+def forecast_time_split_job(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.metrics_frame(spark, forecast_run(spark, folder, "time")).drop(
+        "TrainingSeconds", "SelectionMetric")
+
+
+def feature_importance_job(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.feature_importance(spark, forecast_run(spark, folder))
+
+
+def model_r2_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.model_r2_summary(forecast.metrics_frame(spark, forecast_run(spark, folder)))
+
+
+def _scenario_features(t: Tables) -> DataFrame:
+    rows = forecast_training_rows(t)
+    state = features.latest_campaign_state(rows)
+    return scenarios.scenario_feature_rows(state)
+
+
+def budget_scenarios_job(spark: SparkSession, folder: str) -> DataFrame:
+    run = forecast_run(spark, folder)
+    t = Tables(spark, folder)
+    return scenarios.model_budget_scenarios(_scenario_features(t), run.selected_model("Conversions"),
+                                            run.selected_model("Revenue"))
+
+
+def scenario_attributions_job(spark: SparkSession, folder: str) -> DataFrame:
+    run = forecast_run(spark, folder)
+    t = Tables(spark, folder)
+    work = new_work_dir(spark, "attribution-trees")
+    models = {target: attribution.load_trees(spark, run.selected_model(target).stages[-1], f"{work}/{target}")
+              for target in forecast.TARGETS}
+    return attribution.top_attributions(_scenario_features(t), features.FEATURE_COLUMNS, models)

@@ -20,11 +20,16 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "budgetlens",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's recommended settings."""
+                  conf: dict[str, str] | None = None, driver_memory: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's recommended settings.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local mode).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -52,4 +57,42 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 def cut_lineage(df):
     """Materialise ``df`` into the checkpoint folder (reliable, survives executor loss)."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (needed by ``mapInPandas`` stages).
+
+    Zips the package into the shared work folder and registers it with ``addPyFile``;
+    done once per application.  When the work folder is not a local path, the package
+    is expected to be shipped with ``--py-files``.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = checkpoint_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local:
+        _SHIPPED.add(app)
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = f"{local}/pyfiles-{uuid.uuid4().hex[:12]}"
+    os.makedirs(target_dir, exist_ok=True)
+    target = f"{target_dir}/budgetlens.zip"
+    with zipfile.ZipFile(target, "w") as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
