@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from budgetlens.operators import (
-    attribution, calendar, decisions, features, forecast, periods, planning, proposals, reports, scenarios,
+    anonymize, attribution, calendar, decisions, features, forecast, periods, planning, proposals, questions,
+    reports, scenarios, text,
 )
+from budgetlens.plans import export, publish
 from budgetlens.plans.tables import Tables
-from budgetlens.session import new_work_dir
+from budgetlens.session import cut_lineage, new_work_dir
 from budgetlens.sources import ads_fact as ads
 from budgetlens.sources.holidays import holiday_calendar
+from budgetlens.streaming.ingest import read_stored_fact
 
 
 # --- Loading ----------------------------------------------------------------------------
@@ -396,3 +399,180 @@ def scenario_attributions_job(spark: SparkSession, folder: str) -> DataFrame:
     models = {target: attribution.load_trees(spark, run.selected_model(target).stages[-1], f"{work}/{target}")
               for target in forecast.TARGETS}
     return attribution.top_attributions(_scenario_features(t), features.FEATURE_COLUMNS, models)
+
+
+# --- Anonymisation and questions ----------------------------------------------------------
+
+def anonymize_outputs_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return anonymize.pseudonym_map(t.fact, t.web)
+
+
+def question_scrub_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return anonymize.question_scrub(t.questions, anonymize.pseudonym_map(t.fact, t.web))
+
+
+def leak_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Anonymise daily_report, web analytics and question texts, then count leaking rows."""
+    t = Tables(spark, folder)
+    mapping = cut_lineage(anonymize.pseudonym_map(t.fact, t.web))
+    names = mapping.filter(F.col("Kind") == "Campaign").select("Value")
+    daily = anonymize.anonymize_table(reports.daily_report(t.fact, t.holiday_dim), mapping,
+                                      {"Campaign": "Campaign", "Category": "Category", "Channel": "Channel"})
+    web = anonymize.anonymize_table(t.web, mapping, {"Campaign": "Campaign"})
+    questions = anonymize.question_scrub(t.questions, mapping).select("ScrubbedText")
+    out = None
+    for name, df in [("daily_report", daily), ("web_analytics_load", web), ("analyst_questions", questions)]:
+        part = anonymize.leaking_rows(df, names).select(F.lit(name).alias("TableName"), "LeakingRows")
+        out = part if out is None else out.unionByName(part)
+    return out.withColumn("Passed", F.col("LeakingRows") == 0)
+
+
+def question_language_job(spark: SparkSession, folder: str) -> DataFrame:
+    return questions.question_language(Tables(spark, folder).questions)
+
+
+def question_intent_job(spark: SparkSession, folder: str) -> DataFrame:
+    return questions.question_intent(Tables(spark, folder).questions)
+
+
+# --- Texts and the summary table ----------------------------------------------------------
+
+def _rows_with_risk(d: Decisions) -> DataFrame:
+    pts = decisions.recommendation_risk_points(d.classes)
+    return pts
+
+
+def recommendation_reason_job(spark: SparkSession, folder: str) -> DataFrame:
+    return text.recommendation_reason(Decisions(Tables(spark, folder)).rows)
+
+
+def decision_explanation_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    return text.decision_explanation_text(_rows_with_risk(Decisions(Tables(spark, folder))))
+
+
+def campaign_prompt_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    return text.campaign_prompt_text(Decisions(Tables(spark, folder)).rows)
+
+
+def _portfolio_totals(t: Tables, d: Decisions) -> DataFrame:
+    return decisions.portfolio_totals(d.allocation, d.actions, d.guardrail, d.spikes, d.best,
+                                      reports.category_summary(t.fact, t.holiday_dim))
+
+
+def portfolio_commentary_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return text.portfolio_commentary(_portfolio_totals(t, Decisions(t)))
+
+
+def executive_status_sentence_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    d = Decisions(t)
+    cov = periods.data_coverage(t.fact, *SELECTED_HALF_YEAR, REPORT_TODAY).select("Coverage", "Sufficient")
+    return text.executive_status_sentence(_portfolio_totals(t, d), decisions.action_summary(d.risk), cov)
+
+
+def recommendation_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    d = Decisions(Tables(spark, folder))
+    return text.recommendation_summary(d.best, d.rows, d.allocation)
+
+
+# --- Loading with upserts -----------------------------------------------------------------
+
+UPSERT_CUTOFF = "2026-01-01 00:00:00"
+
+
+def ads_fact_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the fact of rows fetched before the cutoff, then merge the later rows into it."""
+    raw = Tables(spark, folder).ad_rows
+    cutoff = F.lit(UPSERT_CUTOFF).cast("timestamp_ntz")
+    work = new_work_dir(spark, "ads-fact-upsert")
+    ads.write_fact(ads.ads_fact_with_fetch_time(raw.filter(F.col("fetched_at") < cutoff)), f"{work}/fact")
+    ads.upsert_into_stored_fact(spark, f"{work}/fact", raw.filter(F.col("fetched_at") >= cutoff),
+                                f"{work}/quarantine")
+    return read_stored_fact(spark, f"{work}/fact")
+
+
+# --- Exports, publication and the full run ------------------------------------------------
+
+def report_outputs(t: Tables) -> dict[str, DataFrame]:
+    return {
+        "category_summary": reports.category_summary(t.fact, t.holiday_dim),
+        "product_summary": reports.product_summary(t.fact),
+        "holiday_impact": reports.holiday_impact(t.fact, t.holiday_dim),
+        "daily_report": reports.daily_report(t.fact, t.holiday_dim),
+        "weekly_report": reports.weekly_report(t.fact, t.holiday_dim),
+        "monthly_report": reports.monthly_report(t.fact, t.holiday_dim),
+        "zero_activity_report": reports.zero_activity_report(t.fact),
+    }
+
+
+def csv_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return export.export_csv(spark, report_outputs(t), new_work_dir(spark, "csv-export"))
+
+
+# An embedded in-memory Derby database lives inside this JVM only.
+LOCAL_JDBC_URL = "jdbc:derby:memory:budgetlens;create=true"
+
+
+def jdbc_export_job(spark: SparkSession, folder: str, url: str = LOCAL_JDBC_URL, mode: str = "replace") -> DataFrame:
+    t = Tables(spark, folder)
+    return export.export_jdbc(spark, report_outputs(t), url, mode,
+                              {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"} if "derby" in url else None)
+
+
+PUBLISH_PERIOD = ("2025-01-01", "2025-03-31")
+
+
+def period_analysis_publish_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    start, end = PUBLISH_PERIOD
+    fact = periods.in_period(t.fact, start, end)
+    outputs = {
+        "daily": reports.daily_report(fact, t.holiday_dim, start, end),
+        "fallback": reports.stamp_period(reports.rule_based_fallback(fact), start, end),
+    }
+    return publish.publish_period(spark, outputs, start, end, new_work_dir(spark, "published"), folder,
+                                  dated={"daily"})
+
+
+MIN_MODEL_ROWS = 20
+
+
+def full_budget_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole batch run: reports, forecasts (or the rule-based fallback), decisions, allocation,
+    summary and export of every output; returns the final recommendation summary."""
+    t = Tables(spark, folder)
+    out_dir = new_work_dir(spark, "full-run")
+    outputs = report_outputs(t)
+    n_train = decisions.training_history(t.fact).agg(F.sum("HistoryRows")).first()[0] or 0
+    if n_train < MIN_MODEL_ROWS:
+        summary = reports.rule_based_fallback(t.fact)
+        outputs["recommendation_summary"] = summary
+        export.export_csv(spark, outputs, out_dir)
+        return summary
+    run = forecast_run(spark, folder)
+    conv, rev = run.selected_model("Conversions"), run.selected_model("Revenue")
+    scen = cut_lineage(scenarios.model_budget_scenarios(_scenario_features(t), conv, rev))
+    best = scenarios.best_scenario(scen.drop("Channel", "ExpectedROASMultiplier"))
+    uplift = scenarios.baseline_uplift(best, scen)
+    actions = decisions.budget_actions(best)
+    r2 = {r["Model"]: r["R2"] for r in run.metrics if r["Selected"]}
+    confidence = decisions.model_confidence(t.fact, decisions.training_history(t.fact), r2["Conversions"],
+                                            r2["Revenue"])
+    guardrail = decisions.confidence_guardrail(actions, confidence)
+    spikes = decisions.budget_spike_flag(actions)
+    rows = decisions.decision_rows(guardrail, actions, uplift, spikes, confidence)
+    recs = guardrail.select("CampaignId", "RecommendedBudget").join(actions.select("CampaignId", "CurrentSpend"),
+                                                                    "CampaignId")
+    allocation = decisions.portfolio_allocation(recs)
+    summary = text.recommendation_summary(best, rows, allocation)
+    outputs.update({
+        "budget_scenarios": scen, "model_metrics": forecast.metrics_frame(spark, run),
+        "feature_importance": forecast.feature_importance(spark, run), "recommendation_summary": summary,
+        "new_campaign_proposals": proposals.new_campaign_proposals(t.fact),
+    })
+    export.export_csv(spark, outputs, out_dir)
+    return summary

@@ -124,6 +124,8 @@ def upsert_into_stored_fact(spark, fact_path: str, batch_raw: DataFrame,
     Safe to rerun after a failure: the merge is idempotent and each Date partition is
     replaced as a whole by the dynamic partition overwrite.
     """
+    from pyspark.errors import AnalysisException
+
     from budgetlens.session import cut_lineage
 
     if quarantine_path:
@@ -132,7 +134,7 @@ def upsert_into_stored_fact(spark, fact_path: str, batch_raw: DataFrame,
     try:
         stored = spark.read.parquet(fact_path)
         stored = stored.join(dates, "Date", "left_semi")
-    except Exception:  # first load: nothing stored yet
+    except AnalysisException:  # first load: nothing stored yet
         stored = None
     if stored is None:
         merged = ads_fact_with_fetch_time(batch_raw)
