@@ -35,73 +35,69 @@ def quarter_start(d) -> Column:
     return F.make_date(F.year(d), (F.quarter(d) - 1) * 3 + 1, F.lit(1))
 
 
-def resolve_preset(preset, as_of, custom_start, custom_end) -> Column:
-    """struct(StartDate, EndDate, IsFallback) for a preset key relative to ``as_of``.
+def resolve_preset(preset, as_of, custom_start, custom_end) -> dict[str, Column]:
+    """StartDate, EndDate and IsFallback columns of a preset key relative to ``as_of``.
 
-    Unknown keys (including case or padding variants) and unreadable custom dates
-    fall back to the last 30 days.
+    ``custom_start`` / ``custom_end`` are the already parsed custom bounds (see
+    ``parse_user_date``; parse them in an earlier projection so the parse is not
+    repeated in every branch).  Unknown keys (including case or padding variants) and
+    unreadable custom dates fall back to the last 30 days.
     """
     p, d = _c(preset), _c(as_of)
     month_start = F.trunc(d, "month")
     q_start = quarter_start(d)
     year_start = F.trunc(d, "year")
     monday = F.date_sub(d, F.weekday(d))
-    cs, ce = parse_user_date(custom_start), parse_user_date(custom_end)
-
-    def rng(s, e, fallback=False):
-        return F.struct(s.alias("StartDate"), e.alias("EndDate"), F.lit(fallback).alias("IsFallback"))
-
-    fallback = rng(F.date_sub(d, 29), d, True)
+    cs, ce = _c(custom_start), _c(custom_end)
+    custom_ok = (p == "custom_range") & cs.isNotNull() & ce.isNotNull()
     ranges = {
-        "today": rng(d, d),
-        "yesterday": rng(F.date_sub(d, 1), F.date_sub(d, 1)),
-        "this_week": rng(monday, d),
-        "last_week": rng(F.date_sub(monday, 7), F.date_sub(monday, 1)),
-        "last_7_days": rng(F.date_sub(d, 6), d),
-        "last_30_days": rng(F.date_sub(d, 29), d),
-        "last_60_days": rng(F.date_sub(d, 59), d),
-        "last_90_days": rng(F.date_sub(d, 89), d),
-        "this_month": rng(month_start, d),
-        "this_quarter": rng(q_start, d),
-        "this_year": rng(year_start, d),
-        "last_month": rng(F.add_months(month_start, -1), F.date_sub(month_start, 1)),
-        "last_quarter": rng(F.add_months(q_start, -3), F.date_sub(q_start, 1)),
-        "last_year": rng(F.add_months(year_start, -12), F.date_sub(year_start, 1)),
+        "today": (d, d),
+        "yesterday": (F.date_sub(d, 1), F.date_sub(d, 1)),
+        "this_week": (monday, d),
+        "last_week": (F.date_sub(monday, 7), F.date_sub(monday, 1)),
+        "last_7_days": (F.date_sub(d, 6), d),
+        "last_30_days": (F.date_sub(d, 29), d),
+        "last_60_days": (F.date_sub(d, 59), d),
+        "last_90_days": (F.date_sub(d, 89), d),
+        "this_month": (month_start, d),
+        "this_quarter": (q_start, d),
+        "this_year": (year_start, d),
+        "last_month": (F.add_months(month_start, -1), F.date_sub(month_start, 1)),
+        "last_quarter": (F.add_months(q_start, -3), F.date_sub(q_start, 1)),
+        "last_year": (F.add_months(year_start, -12), F.date_sub(year_start, 1)),
     }
-    out = fallback
-    out = F.when((p == "custom_range") & cs.isNotNull() & ce.isNotNull(),
-                 rng(F.least(cs, ce), F.greatest(cs, ce))).otherwise(out)
-    for key, value in ranges.items():
-        out = F.when(p == key, value).otherwise(out)
-    return out
+    start, end = F.when(custom_ok, F.least(cs, ce)), F.when(custom_ok, F.greatest(cs, ce))
+    for key, (a, b) in ranges.items():
+        start = start.when(p == key, a)
+        end = end.when(p == key, b)
+    known = custom_ok | p.isin(*ranges.keys())
+    return {"StartDate": start.otherwise(F.date_sub(d, 29)), "EndDate": end.otherwise(d),
+            "IsFallback": ~F.coalesce(known, F.lit(False))}
+
 
+def comparison_range(kind, start, end, compare_start, compare_end) -> dict[str, Column]:
+    """CompareStart and CompareEnd columns of a comparison kind; both null for none/unknown.
 
-def comparison_range(kind, start, end, compare_start, compare_end) -> Column:
-    """struct(CompareStart, CompareEnd) of a comparison kind; both null for none/unknown."""
+    ``compare_start`` / ``compare_end`` are the already parsed custom bounds (``parse_iso_date``).
+    """
     k, s, e = _c(kind), _c(start), _c(end)
     length = F.datediff(e, s) + 1
     s_month = F.trunc(s, "month")
     s_q = quarter_start(s)
-    cs, ce = parse_iso_date(compare_start), parse_iso_date(compare_end)
-
-    def rng(a, b):
-        return F.struct(a.alias("CompareStart"), b.alias("CompareEnd"))
-
-    none = rng(F.lit(None).cast("date"), F.lit(None).cast("date"))
-    year_back = rng(F.add_months(s, -12), F.add_months(e, -12))
+    cs, ce = _c(compare_start), _c(compare_end)
+    custom_ok = (k == "custom_comparison") & cs.isNotNull() & ce.isNotNull()
     ranges = {
-        "previous_period": rng(F.date_sub(s, length), F.date_sub(s, 1)),
-        "previous_month": rng(F.add_months(s_month, -1), F.date_sub(s_month, 1)),
-        "previous_quarter": rng(F.add_months(s_q, -3), F.date_sub(s_q, 1)),
-        "previous_year": year_back,
-        "previous_year_ytd": year_back,
-        "custom_comparison": F.when(cs.isNotNull() & ce.isNotNull(),
-                                    rng(F.least(cs, ce), F.greatest(cs, ce))).otherwise(none),
+        "previous_period": (F.date_sub(s, length), F.date_sub(s, 1)),
+        "previous_month": (F.add_months(s_month, -1), F.date_sub(s_month, 1)),
+        "previous_quarter": (F.add_months(s_q, -3), F.date_sub(s_q, 1)),
+        "previous_year": (F.add_months(s, -12), F.add_months(e, -12)),
+        "previous_year_ytd": (F.add_months(s, -12), F.add_months(e, -12)),
     }
-    out = none
-    for key, value in ranges.items():
-        out = F.when(k == key, value).otherwise(out)
-    return F.when(s.isNull() | e.isNull(), none).otherwise(out)
+    a_out, b_out = F.when(custom_ok, F.least(cs, ce)), F.when(custom_ok, F.greatest(cs, ce))
+    for key, (a, b) in ranges.items():
+        a_out = a_out.when(k == key, a)
+        b_out = b_out.when(k == key, b)
+    return {"CompareStart": a_out, "CompareEnd": b_out}
 
 
 def days_between(start, end) -> Column:

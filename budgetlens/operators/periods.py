@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from budgetlens import DEFAULT_ROAS_TARGET
 from budgetlens.functions.columns import pct_change, ratio, roas_status
-from budgetlens.functions.dates import comparison_range, days_between, resolve_preset
+from budgetlens.functions.dates import (
+    comparison_range, days_between, parse_iso_date, parse_user_date, resolve_preset,
+)
 
 COVERAGE_THRESHOLD = 0.80
 
@@ -20,32 +22,33 @@ def _d(x) -> F.Column:
 
 # --- Request periods ------------------------------------------------------------------
 
-def date_presets(requests: DataFrame) -> DataFrame:
-    r = resolve_preset("preset", "as_of_date", "custom_start", "custom_end")
-    return requests.select("request_id", r.StartDate.alias("StartDate"), r.EndDate.alias("EndDate"),
-                           r.IsFallback.alias("IsFallback"))
+def _parsed(requests: DataFrame) -> DataFrame:
+    """Requests with their custom bounds parsed once."""
+    return requests.select("*", parse_user_date("custom_start").alias("_cs"),
+                           parse_user_date("custom_end").alias("_ce"),
+                           parse_iso_date("compare_start").alias("_ks"), parse_iso_date("compare_end").alias("_ke"))
 
 
-def comparison_ranges(requests: DataFrame) -> DataFrame:
-    periods = requests.select("*", resolve_preset("preset", "as_of_date", "custom_start", "custom_end").alias("_p"))
-    c = comparison_range("comparison", "_p.StartDate", "_p.EndDate", "compare_start", "compare_end")
-    out = periods.select("request_id", "_p.StartDate", "_p.EndDate", c.alias("_c"))
-    same = (F.col("_c.CompareStart").isNotNull() & F.col("_c.CompareEnd").isNotNull()
-            & (days_between("_c.CompareStart", "_c.CompareEnd") == days_between("StartDate", "EndDate")))
-    return out.select("request_id", F.col("_c.CompareStart").alias("CompareStart"),
-                      F.col("_c.CompareEnd").alias("CompareEnd"),
-                      F.coalesce(same, F.lit(False)).alias("SameLength"))
+def date_presets(requests: DataFrame) -> DataFrame:
+    r = resolve_preset("preset", "as_of_date", "_cs", "_ce")
+    return _parsed(requests).select("request_id", *[v.alias(k) for k, v in r.items()])
 
 
 def request_periods(requests: DataFrame) -> DataFrame:
-    """request_id, filters and both resolved periods of every request."""
-    p = resolve_preset("preset", "as_of_date", "custom_start", "custom_end")
-    base = requests.select("request_id", "campaign_filter", "channel_filter", "comparison",
-                           "compare_start", "compare_end", p.alias("_p"))
-    c = comparison_range("comparison", "_p.StartDate", "_p.EndDate", "compare_start", "compare_end")
-    return base.select("request_id", "campaign_filter", "channel_filter",
-                       F.col("_p.StartDate").alias("StartDate"), F.col("_p.EndDate").alias("EndDate"),
-                       c.CompareStart.alias("CompareStart"), c.CompareEnd.alias("CompareEnd"))
+    """request_id, filters and both resolved periods of every request (computed in two steps)."""
+    p = resolve_preset("preset", "as_of_date", "_cs", "_ce")
+    base = _parsed(requests).select("request_id", "campaign_filter", "channel_filter", "comparison", "_ks", "_ke",
+                                    p["StartDate"].alias("StartDate"), p["EndDate"].alias("EndDate"))
+    c = comparison_range("comparison", "StartDate", "EndDate", "_ks", "_ke")
+    return base.select("request_id", "campaign_filter", "channel_filter", "StartDate", "EndDate",
+                       *[v.alias(k) for k, v in c.items()])
+
+
+def comparison_ranges(requests: DataFrame) -> DataFrame:
+    out = request_periods(requests)
+    same = (F.col("CompareStart").isNotNull() & F.col("CompareEnd").isNotNull()
+            & (days_between("CompareStart", "CompareEnd") == days_between("StartDate", "EndDate")))
+    return out.select("request_id", "CompareStart", "CompareEnd", F.coalesce(same, F.lit(False)).alias("SameLength"))
 
 
 def filtered_period_totals(fact: DataFrame, periods: DataFrame) -> DataFrame:
@@ -73,16 +76,16 @@ def filtered_period_totals(fact: DataFrame, periods: DataFrame) -> DataFrame:
 
     has_c = F.size(F.coalesce("campaign_filter", F.array())) > 0
     has_h = F.size(F.coalesce("channel_filter", F.array())) > 0
-    days = (periods.filter(F.col("Start").isNotNull() & F.col("End").isNotNull())
-            .select("request_id", "Period",
-                    F.explode(F.sequence("Start", "End")).alias("Date"),
-                    (has_c.cast("int") + 2 * has_h.cast("int")).alias("_level"),
-                    F.explode(F.when(has_c, F.array_distinct("campaign_filter"))
-                              .otherwise(F.array(F.lit("")))).alias("_ck"),
-                    "channel_filter", has_h.alias("_has_h"))
-            .select("*", F.explode(F.when(F.col("_has_h"), F.array_distinct("channel_filter"))
-                                   .otherwise(F.array(F.lit("")))).alias("_hk"))
-            .drop("channel_filter", "_has_h"))
+    keyed = (periods.filter(F.col("Start").isNotNull() & F.col("End").isNotNull())
+             .select("request_id", "Period", "Start", "End",
+                     (has_c.cast("int") + 2 * has_h.cast("int")).alias("_level"),
+                     F.when(has_c, F.array_distinct("campaign_filter")).otherwise(F.array(F.lit(""))).alias("_cs"),
+                     F.when(has_h, F.array_distinct("channel_filter")).otherwise(F.array(F.lit(""))).alias("_hs")))
+    # One generator per step: filter campaigns, filter channels, then the days of the period.
+    days = (keyed.select("request_id", "Period", "Start", "End", "_level", "_hs", F.explode("_cs").alias("_ck"))
+            .select("request_id", "Period", "Start", "End", "_level", "_ck", F.explode("_hs").alias("_hk"))
+            .select("request_id", "Period", "_level", "_ck", "_hk",
+                    F.explode(F.sequence("Start", "End")).alias("Date")))
     matched = days.join(agg, ["Date", "_level", "_ck", "_hk"])
     return matched.groupBy("request_id", "Period").agg(
         F.sum("Spend").alias("Spend"), F.sum("Revenue").alias("Revenue"),
@@ -90,17 +93,25 @@ def filtered_period_totals(fact: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def request_period_kpis(fact: DataFrame, requests: DataFrame) -> DataFrame:
-    """Weighted KPIs of every request's filtered period and comparison period, coverage-gated."""
-    rp = request_periods(requests)
+    """Weighted KPIs of every request's filtered period and comparison period, coverage-gated.
+
+    The resolved periods (one row per request) are checkpointed first: the preset
+    rules are long expressions, and materialising them keeps the later stages small
+    enough for whole-stage code generation.
+    """
+    from budgetlens.session import cut_lineage
+
+    rp = cut_lineage(request_periods(requests))
     cur = rp.select("request_id", F.lit("cur").alias("Period"), F.col("StartDate").alias("Start"),
                     F.col("EndDate").alias("End"), "campaign_filter", "channel_filter")
     prev = rp.select("request_id", F.lit("prev").alias("Period"), F.col("CompareStart").alias("Start"),
                      F.col("CompareEnd").alias("End"), "campaign_filter", "channel_filter")
     totals = filtered_period_totals(fact, cur.unionByName(prev))
-    t_cur = totals.filter(F.col("Period") == "cur").drop("Period")
-    t_prev = totals.filter(F.col("Period") == "prev").drop("Period").select(
-        "request_id", *[F.col(c).alias(f"_p{c}") for c in ["Spend", "Revenue", "Conversions", "DataDays"]])
-    j = rp.join(t_cur, "request_id", "left").join(t_prev, "request_id", "left")
+    is_cur, is_prev = F.col("Period") == "cur", F.col("Period") == "prev"
+    wide = totals.groupBy("request_id").agg(
+        *[F.max(F.when(is_cur, F.col(c))).alias(c) for c in ["Spend", "Revenue", "Conversions", "DataDays"]],
+        *[F.max(F.when(is_prev, F.col(c))).alias(f"_p{c}") for c in ["Spend", "Revenue", "Conversions", "DataDays"]])
+    j = rp.join(wide, "request_id", "left")
     has_prev = F.col("CompareStart").isNotNull() & F.col("CompareEnd").isNotNull()
 
     def cov(days, s, e):
