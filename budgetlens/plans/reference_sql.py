@@ -1,7 +1,481 @@
-"""Reference SQL (DuckDB dialect) stating what queries return, used by the tests.
+"""Reference SQL (DuckDB dialect) stating what the jobs return, used by the tests.
 
-The SQL reads the landed tables as views named after them (ad_rows, holidays, ...)
-and restates each job's contract independently of the Spark code.
+The statements read the landed tables as views named after them (ad_rows, holidays,
+web_rows, budget_requests, analyst_questions) and restate each job's definition
+independently of the Spark code.  Only jobs whose result SQL can state exactly are
+here; model-based, text and side-effect jobs are tested by laws and fixtures instead.
 """
 
-BY_QUERY: dict[str, str] = {}
+# Shared steps: the clean ad fact (latest fetch per grain) and the holiday dimension.
+AD_FACT_CTE = r"""
+cleaned AS (
+  SELECT fetched_at,
+    CASE WHEN regexp_full_match(segment_date, '\d{4}-\d{2}-\d{2}')
+         THEN CAST(try_strptime(segment_date, '%Y-%m-%d') AS DATE) END AS Date,
+    coalesce(campaign_id, 0) AS CampaignId,
+    CASE WHEN campaign_name IS NULL OR campaign_name = '' THEN 'UNKNOWN' ELSE campaign_name END AS Campaign,
+    CASE WHEN channel_type IS NULL OR channel_type = '' THEN 'UNKNOWN' ELSE channel_type END AS Channel,
+    coalesce(ad_group_id, 0) AS AdGroupId,
+    CASE WHEN ad_group_name IS NULL OR ad_group_name = '' THEN 'UNKNOWN' ELSE ad_group_name END AS AdGroup,
+    coalesce(impressions, 0) AS Impressions, coalesce(clicks, 0) AS Clicks,
+    coalesce(conversions, 0.0) AS Conversions, coalesce(conversions_value, 0.0) AS ConversionValue,
+    coalesce(cost_micros, 0) / 1e6 AS Spend
+  FROM ad_rows),
+latest AS (
+  SELECT * FROM cleaned WHERE Date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY Date, CampaignId, AdGroupId
+      ORDER BY fetched_at DESC, Campaign DESC, Channel DESC, AdGroup DESC, Impressions DESC, Clicks DESC,
+               Conversions DESC, ConversionValue DESC, Spend DESC) = 1),
+named AS (
+  SELECT *, regexp_replace(AdGroup, '^\s+|\s+$', '', 'g') AS n, lower(Campaign) AS lc FROM latest),
+fact AS (
+  SELECT Date, CampaignId, Campaign, Channel, AdGroupId, AdGroup, Impressions, Clicks, Conversions,
+    ConversionValue, Spend,
+    CASE WHEN n = '' THEN 'UNKNOWN'
+         WHEN strpos(n, '|') > 0 THEN regexp_replace(split_part(n, '|', 1), '^\s+|\s+$', '', 'g')
+         ELSE regexp_extract(n, '^(\S+)', 1) END AS Category,
+    CASE WHEN n = '' THEN 'UNKNOWN'
+         WHEN strpos(n, '|') > 0 THEN regexp_replace(substr(n, strpos(n, '|') + 1), '^\s+|\s+$', '', 'g')
+         ELSE n END AS ProductGroup,
+    CASE WHEN contains(lc, 'brand') OR contains(lc, 'marka') OR contains(lc, 'branded') THEN 'Brand'
+         WHEN contains(lc, 'shopping') OR contains(lc, 'pla') OR contains(lc, 'alisveris')
+              OR contains(lc, 'alışveriş') THEN 'Shopping'
+         WHEN contains(lc, 'pmax') OR contains(lc, 'performance max') OR contains(lc, 'performans max')
+              THEN 'Performance Max'
+         ELSE 'Generic' END AS CampaignType
+  FROM named)"""
+
+HOLIDAY_CTE = r"""
+hol AS (
+  SELECT holiday_date AS HolidayDate, holiday_name AS HolidayName FROM holidays
+  QUALIFY row_number() OVER (PARTITION BY holiday_date ORDER BY priority DESC, holiday_name ASC) = 1),
+days AS (SELECT DISTINCT Date FROM fact),
+cal AS (
+  SELECT d.Date,
+    CAST(isodow(d.Date) - 1 AS INT) AS DayOfWeek, CAST(dayofmonth(d.Date) AS INT) AS DayOfMonth,
+    CAST(month(d.Date) AS INT) AS MonthNum, CAST(weekofyear(d.Date) AS INT) AS WeekOfYear,
+    CASE WHEN isodow(d.Date) >= 6 THEN 1 ELSE 0 END AS IsWeekend, CAST(quarter(d.Date) AS INT) AS Quarter,
+    CAST(year(d.Date) AS INT) AS Year,
+    CASE WHEN h.HolidayDate IS NOT NULL THEN 1 ELSE 0 END AS IsHoliday,
+    coalesce(h.HolidayName, '') AS HolidayName,
+    CASE WHEN h.HolidayDate IS NOT NULL THEN 0 ELSE coalesce((SELECT min(datediff('day', d.Date, x.HolidayDate))
+         FROM hol x WHERE x.HolidayDate > d.Date AND x.HolidayDate <= d.Date + 7), 0) END AS DaysToHoliday,
+    CASE WHEN h.HolidayDate IS NOT NULL THEN 0 ELSE coalesce((SELECT min(datediff('day', x.HolidayDate, d.Date))
+         FROM hol x WHERE x.HolidayDate < d.Date AND x.HolidayDate >= d.Date - 2), 0) END AS DaysAfterHoliday,
+    CASE WHEN month(d.Date) IN (12, 1, 2) THEN 'Winter' WHEN month(d.Date) IN (3, 4, 5) THEN 'Spring'
+         WHEN month(d.Date) IN (6, 7, 8) THEN 'Summer' ELSE 'Autumn' END AS Season
+  FROM days d LEFT JOIN hol h ON h.HolidayDate = d.Date),
+calx AS (
+  SELECT *, CASE WHEN DaysToHoliday > 0 THEN 1 ELSE 0 END AS IsPreHoliday,
+    CASE WHEN DaysAfterHoliday > 0 THEN 1 ELSE 0 END AS IsPostHoliday,
+    CASE Season WHEN 'Winter' THEN 1.15 WHEN 'Spring' THEN 1.05 WHEN 'Summer' THEN 0.95 ELSE 1.10 END
+      AS SeasonROASMultiplier
+  FROM cal),
+calendar AS (
+  SELECT *, SeasonROASMultiplier * CASE WHEN IsHoliday = 1 THEN 1.20 WHEN IsPreHoliday = 1 THEN 1.20
+      WHEN IsPostHoliday = 1 THEN 0.95 ELSE 1.0 END AS ExpectedROASMultiplier FROM calx),
+fcal AS (SELECT f.*, c.* EXCLUDE (Date) FROM fact f JOIN calendar c USING (Date))"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes)
+
+
+def _kpis(prefix: str = "") -> str:
+    return f"""
+    CASE WHEN {prefix}Impressions = 0 THEN 0.0 ELSE {prefix}Clicks / {prefix}Impressions END AS CTR,
+    CASE WHEN {prefix}Clicks = 0 THEN 0.0 ELSE {prefix}Spend / {prefix}Clicks END AS CPC,
+    CASE WHEN {prefix}Clicks = 0 THEN 0.0 ELSE {prefix}Conversions / {prefix}Clicks END AS ConvRate,
+    CASE WHEN {prefix}Conversions = 0 THEN 0.0 ELSE {prefix}Spend / {prefix}Conversions END AS CPA,
+    CASE WHEN {prefix}Spend = 0 THEN 0.0 ELSE {prefix}ConversionValue / {prefix}Spend END AS ROAS,
+    {prefix}ConversionValue - {prefix}Spend AS Profit"""
+
+
+def _summary(keys: str, source: str = "fact") -> str:
+    return f"""
+SELECT {keys}, Impressions, Clicks, Spend, Conversions, ConversionValue, {_kpis()}
+FROM (SELECT {keys}, sum(Impressions) AS Impressions, sum(Clicks) AS Clicks, sum(Spend) AS Spend,
+             sum(Conversions) AS Conversions, sum(ConversionValue) AS ConversionValue
+      FROM {source} GROUP BY ALL)"""
+
+
+ADS_FACT_LOAD_SQL = _with(AD_FACT_CTE) + " SELECT * FROM fact"
+
+ADGROUP_SPLIT_SQL = r"""
+WITH names AS (SELECT DISTINCT CASE WHEN ad_group_name IS NULL OR ad_group_name = '' THEN 'UNKNOWN'
+                                    ELSE ad_group_name END AS AdGroup FROM ad_rows),
+n AS (SELECT AdGroup, regexp_replace(AdGroup, '^\s+|\s+$', '', 'g') AS n FROM names)
+SELECT AdGroup,
+  CASE WHEN n = '' THEN 'UNKNOWN' WHEN strpos(n, '|') > 0
+       THEN regexp_replace(split_part(n, '|', 1), '^\s+|\s+$', '', 'g') ELSE regexp_extract(n, '^(\S+)', 1) END
+    AS Category,
+  CASE WHEN n = '' THEN 'UNKNOWN' WHEN strpos(n, '|') > 0
+       THEN regexp_replace(substr(n, strpos(n, '|') + 1), '^\s+|\s+$', '', 'g') ELSE n END AS ProductGroup
+FROM n"""
+
+CAMPAIGN_TYPE_SQL = r"""
+WITH names AS (SELECT DISTINCT CASE WHEN campaign_name IS NULL OR campaign_name = '' THEN 'UNKNOWN'
+                                    ELSE campaign_name END AS Campaign FROM ad_rows)
+SELECT Campaign,
+  CASE WHEN contains(lower(Campaign), 'brand') OR contains(lower(Campaign), 'marka') THEN 'Brand'
+       WHEN contains(lower(Campaign), 'shopping') OR contains(lower(Campaign), 'pla')
+            OR contains(lower(Campaign), 'alisveris') OR contains(lower(Campaign), 'alışveriş') THEN 'Shopping'
+       WHEN contains(lower(Campaign), 'pmax') OR contains(lower(Campaign), 'performance max')
+            OR contains(lower(Campaign), 'performans max') THEN 'Performance Max'
+       ELSE 'Generic' END AS CampaignType
+FROM names"""
+
+HOLIDAY_CALENDAR_SQL = """
+SELECT holiday_date AS HolidayDate, holiday_name AS HolidayName FROM holidays
+QUALIFY row_number() OVER (PARTITION BY holiday_date ORDER BY priority DESC, holiday_name ASC) = 1"""
+
+WEB_ANALYTICS_LOAD_SQL = r"""
+WITH t AS (
+  SELECT CASE WHEN regexp_full_match(report_date, '\d{8}') THEN CAST(try_strptime(report_date, '%Y%m%d') AS DATE)
+         END AS Date,
+    CASE WHEN s1 IS NULL OR s1 = '' OR lower(s1) = '(not set)' THEN 'UNKNOWN' ELSE s1 END AS Campaign,
+    CASE WHEN s2 IS NULL OR s2 = '' OR lower(s2) = '(not set)' THEN 'UNKNOWN' ELSE s2 END AS SourceMedium,
+    n1 AS Sessions, n2 AS TotalUsers, n3 AS EngagedSessions, n4 AS Purchases, n5 AS PurchaseRevenue
+  FROM (SELECT report_date,
+          regexp_replace(session_campaign_name, '^\s+|\s+$', '', 'g') AS s1,
+          regexp_replace(session_source_medium, '^\s+|\s+$', '', 'g') AS s2,
+          coalesce(CASE WHEN isfinite(TRY_CAST(trim(sessions) AS DOUBLE)) THEN TRY_CAST(trim(sessions) AS DOUBLE) END, 0) AS n1,
+          coalesce(CASE WHEN isfinite(TRY_CAST(trim(total_users) AS DOUBLE)) THEN TRY_CAST(trim(total_users) AS DOUBLE) END, 0) AS n2,
+          coalesce(CASE WHEN isfinite(TRY_CAST(trim(engaged_sessions) AS DOUBLE)) THEN TRY_CAST(trim(engaged_sessions) AS DOUBLE) END, 0) AS n3,
+          coalesce(CASE WHEN isfinite(TRY_CAST(trim(ecommerce_purchases) AS DOUBLE)) THEN TRY_CAST(trim(ecommerce_purchases) AS DOUBLE) END, 0) AS n4,
+          coalesce(CASE WHEN isfinite(TRY_CAST(trim(purchase_revenue) AS DOUBLE)) THEN TRY_CAST(trim(purchase_revenue) AS DOUBLE) END, 0) AS n5
+        FROM web_rows))
+SELECT Date, Campaign, SourceMedium, sum(Sessions) AS Sessions, sum(TotalUsers) AS TotalUsers,
+  sum(EngagedSessions) AS EngagedSessions, sum(Purchases) AS Purchases, sum(PurchaseRevenue) AS PurchaseRevenue,
+  CASE WHEN sum(Sessions) > 0 THEN sum(Purchases) / sum(Sessions) ELSE 0.0 END AS GA4ConversionRate,
+  CASE WHEN sum(Sessions) > 0 THEN sum(PurchaseRevenue) / sum(Sessions) ELSE 0.0 END AS GA4RevenuePerSession,
+  CASE WHEN sum(Sessions) > 0 THEN sum(EngagedSessions) / sum(Sessions) ELSE 0.0 END AS EngagementRate
+FROM t WHERE Date IS NOT NULL GROUP BY Date, Campaign, SourceMedium"""
+
+AD_ROWS_QUALITY_SQL = r"""
+WITH d AS (SELECT *, CASE WHEN regexp_full_match(segment_date, '\d{4}-\d{2}-\d{2}')
+                          THEN CAST(try_strptime(segment_date, '%Y-%m-%d') AS DATE) END AS _d FROM ad_rows),
+g AS (SELECT count(*) - 1 AS extra FROM ad_rows GROUP BY fetched_at, segment_date, campaign_id, campaign_name,
+        channel_type, ad_group_id, ad_group_name, impressions, clicks, conversions, conversions_value, cost_micros),
+k AS (SELECT fetched_at, max(fetched_at) OVER (PARTITION BY _d, coalesce(campaign_id, 0), coalesce(ad_group_id, 0))
+             AS latest FROM d WHERE _d IS NOT NULL)
+SELECT * FROM (VALUES
+  ('invalid_date', (SELECT count(*) FROM d WHERE _d IS NULL)),
+  ('missing_campaign_id', (SELECT count(*) FROM ad_rows WHERE campaign_id IS NULL)),
+  ('missing_ad_group_id', (SELECT count(*) FROM ad_rows WHERE ad_group_id IS NULL)),
+  ('missing_campaign_name', (SELECT count(*) FROM ad_rows WHERE campaign_name IS NULL OR campaign_name = '')),
+  ('missing_measure', (SELECT count(*) FROM ad_rows WHERE impressions IS NULL OR clicks IS NULL
+       OR conversions IS NULL OR conversions_value IS NULL OR cost_micros IS NULL)),
+  ('repeated_row', (SELECT coalesce(sum(extra), 0) FROM g)),
+  ('superseded', (SELECT count(*) FROM k WHERE fetched_at < latest))) AS t(Problem, Rows)"""
+
+CALENDAR_FEATURES_SQL = _with(AD_FACT_CTE, HOLIDAY_CTE) + " SELECT * FROM calendar"
+
+KPI_FEATURES_SQL = _with(AD_FACT_CTE) + f" SELECT Date, CampaignId, AdGroupId, {_kpis()} FROM fact"
+
+CATEGORY_SUMMARY_SQL = _with(AD_FACT_CTE, HOLIDAY_CTE) + _summary("Category, Season", "fcal")
+
+PRODUCT_SUMMARY_SQL = _with(AD_FACT_CTE) + _summary("Category, ProductGroup, Campaign")
+
+HOLIDAY_IMPACT_SQL = _with(AD_FACT_CTE, HOLIDAY_CTE) + """
+SELECT IsHoliday, IsPreHoliday, Spend, Conversions, ConversionValue, DayCount,
+  CASE WHEN DayCount = 0 THEN NULL ELSE Spend / DayCount END AS AvgDailySpend,
+  CASE WHEN DayCount = 0 THEN NULL ELSE ConversionValue / DayCount END AS AvgDailyRevenue,
+  CASE WHEN Spend = 0 THEN NULL ELSE ConversionValue / Spend END AS ROAS,
+  CASE WHEN IsHoliday = 1 THEN 'Holiday' WHEN IsPreHoliday = 1 THEN 'Pre-Holiday' ELSE 'Normal Day' END AS PeriodLabel
+FROM (SELECT IsHoliday, IsPreHoliday, sum(Spend) AS Spend, sum(Conversions) AS Conversions,
+        sum(ConversionValue) AS ConversionValue, count(DISTINCT Date) AS DayCount FROM fcal GROUP BY ALL)"""
+
+DAILY_REPORT_SQL = _with(AD_FACT_CTE, HOLIDAY_CTE) + """
+SELECT s.*, (SELECT strftime(min(Date), '%Y-%m-%d') FROM fact) AS AnalysisStartDate,
+  (SELECT strftime(max(Date), '%Y-%m-%d') FROM fact) AS AnalysisEndDate
+FROM (""" + _summary("Date, Campaign, Channel, Category, IsHoliday, HolidayName, Season", "fcal") + ") s"
+
+WEEKLY_REPORT_SQL = _with(AD_FACT_CTE, HOLIDAY_CTE) + ", wk AS (SELECT *, strftime(Date - CAST(isodow(Date) - 1 AS INT), '%Y-%m-%d') || '/' || strftime(Date - CAST(isodow(Date) - 1 AS INT) + 6, '%Y-%m-%d') AS Week FROM fcal)" + _summary(
+    "Week, Campaign, Channel, Category, Season", "wk")
+
+MONTHLY_REPORT_SQL = _with(AD_FACT_CTE, HOLIDAY_CTE) + ", mo AS (SELECT *, strftime(Date, '%Y-%m') AS Month FROM fcal)" + _summary(
+    "Month, Campaign, Channel, Category, Season", "mo")
+
+ZERO_ACTIVITY_REPORT_SQL = _with(AD_FACT_CTE) + """
+SELECT *, CASE WHEN TotalImpressions = 0 THEN 'Zero Impressions' ELSE 'Zero Clicks' END AS IssueType,
+  'Review campaign targeting, bids, and ad approvals.' AS Recommendation
+FROM (SELECT CampaignId, Campaign, Channel, sum(Impressions) AS TotalImpressions, sum(Clicks) AS TotalClicks,
+        sum(Spend) AS TotalSpend, sum(Conversions) AS TotalConversions FROM fact GROUP BY ALL)
+WHERE TotalImpressions = 0 OR TotalClicks = 0"""
+
+RULE_BASED_FALLBACK_SQL = _with(AD_FACT_CTE) + """,
+g AS (SELECT CampaignId, Campaign, Channel, Category, ProductGroup, sum(Spend) AS Spend,
+        sum(Conversions) AS Conversions, sum(ConversionValue) AS ConversionValue FROM fact GROUP BY ALL),
+k AS (SELECT *, CASE WHEN Spend = 0 THEN 0.0 ELSE ConversionValue / Spend END AS ROAS,
+        CASE WHEN Spend = 0 THEN 0.0 ELSE ConversionValue - Spend END AS Profit FROM g)
+SELECT *, CASE WHEN Spend <= 0 THEN 'Review' WHEN Conversions <= 0 THEN 'Pause / Review'
+    WHEN ROAS >= 1.1 * 3.0 AND Profit > 0 THEN 'Maintain / Slight Increase'
+    WHEN ROAS < 0.9 * 3.0 OR Profit < 0 THEN 'Reduce Budget' ELSE 'Maintain' END AS RecommendedAction,
+  Spend AS CurrentSpend, Spend AS RecommendedBudget, 'Low' AS ConfidenceLevel,
+  'Rule-based fallback' AS DecisionBasis
+FROM k"""
+
+REFERENCE_BENCHMARKS_SQL = _with(AD_FACT_CTE) + """,
+g AS (SELECT CampaignType, Channel, Category, ProductGroup, sum(Spend) AS TotalSpend, sum(Clicks) AS TotalClicks,
+        sum(Conversions) AS TotalConversions, sum(ConversionValue) AS TotalRevenue,
+        count(DISTINCT Date) AS DataDays FROM fact GROUP BY ALL),
+k AS (SELECT *, CASE WHEN TotalSpend = 0 THEN 0.0 ELSE TotalRevenue / TotalSpend END AS ROAS,
+        CASE WHEN TotalConversions = 0 THEN 0.0 ELSE TotalSpend / TotalConversions END AS CPA,
+        CASE WHEN TotalClicks = 0 THEN 0.0 ELSE TotalConversions / TotalClicks END AS ConversionRate,
+        CASE WHEN DataDays = 0 THEN 0.0 ELSE TotalSpend / DataDays END AS AverageDailySpend FROM g)
+SELECT *, 0.45 * ROAS + 0.30 * ln(1 + TotalRevenue) + 0.15 * ln(1 + TotalConversions) + 0.10 * ln(1 + DataDays)
+  AS ReferenceScore FROM k"""
+
+CAMPAIGN_NAME_CONFLICTS_SQL = _with(AD_FACT_CTE) + """
+SELECT Campaign, count(DISTINCT CampaignId) AS IdCount, count(*) AS Rows FROM fact GROUP BY Campaign
+HAVING count(DISTINCT CampaignId) >= 2"""
+
+CHANNEL_LABELS_SQL = _with(AD_FACT_CTE) + """
+SELECT Channel,
+  CASE Channel WHEN '2' THEN 'Google Search (2)' WHEN '3' THEN 'Google Display Network (3)'
+    WHEN '6' THEN 'YouTube (6)' ELSE Channel END AS Label,
+  CASE Channel WHEN '2' THEN 'Google Arama (2)' WHEN '3' THEN 'Google Görüntülü Reklam Ağı (3)'
+    WHEN '6' THEN 'YouTube (6)' ELSE Channel END AS LabelTr
+FROM (SELECT DISTINCT Channel FROM fact)"""
+
+FILTER_OPTIONS_SQL = _with(AD_FACT_CTE) + """,
+v AS (SELECT DISTINCT 'Campaign' AS Dimension, Campaign AS Value FROM fact
+      UNION SELECT DISTINCT 'Category', Category FROM fact
+      UNION SELECT DISTINCT 'Channel', Channel FROM fact)
+SELECT Dimension, Value, CAST(row_number() OVER (PARTITION BY Dimension ORDER BY Value) AS INT)
+  AS Position FROM v WHERE Value IS NOT NULL"""
+
+KPI_TOTALS_SQL = _with(AD_FACT_CTE) + """
+SELECT Spend, Revenue, Conversions, Revenue - Spend AS Profit, Clicks, Impressions,
+  CASE WHEN Spend = 0 THEN 0.0 ELSE Revenue / Spend END AS ROAS,
+  CASE WHEN Conversions = 0 THEN 0.0 ELSE Spend / Conversions END AS CPA,
+  CASE WHEN Clicks = 0 THEN 0.0 ELSE Conversions / Clicks END AS ConversionRate,
+  CASE WHEN Impressions = 0 THEN 0.0 ELSE Clicks / Impressions END AS CTR
+FROM (SELECT sum(Spend) AS Spend, sum(ConversionValue) AS Revenue, sum(Conversions) AS Conversions,
+        sum(Clicks) AS Clicks, sum(Impressions) AS Impressions FROM fact)"""
+
+DAILY_TREND_SQL = _with(AD_FACT_CTE) + """,
+d AS (SELECT Date, sum(Spend) AS Spend, sum(ConversionValue) AS Revenue, sum(Conversions) AS Conversions,
+        sum(Clicks) AS Clicks, sum(Impressions) AS Impressions FROM fact GROUP BY Date)
+SELECT Date, Spend, Revenue, Conversions, Clicks, Impressions, Revenue - Spend AS Profit,
+  CASE WHEN Spend = 0 THEN 0.0 ELSE Revenue / Spend END AS ROAS,
+  CASE WHEN Conversions = 0 THEN 0.0 ELSE Spend / Conversions END AS CPA,
+  CASE WHEN Clicks = 0 THEN 0.0 ELSE Conversions / Clicks END AS ConversionRate,
+  CASE WHEN Impressions = 0 THEN 0.0 ELSE Clicks / Impressions END AS CTR,
+  avg(Revenue) OVER w7 AS RevenueMA7, avg(Spend) OVER w7 AS SpendMA7,
+  avg(Revenue) OVER w30 AS RevenueMA30, avg(Spend) OVER w30 AS SpendMA30,
+  CASE WHEN sum(Spend) OVER w7 > 0 THEN sum(Revenue) OVER w7 / sum(Spend) OVER w7 ELSE 0.0 END AS ROASMA7,
+  CASE WHEN sum(Spend) OVER w30 > 0 THEN sum(Revenue) OVER w30 / sum(Spend) OVER w30 ELSE 0.0 END AS ROASMA30
+FROM d WINDOW w7 AS (ORDER BY Date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+              w30 AS (ORDER BY Date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"""
+
+
+def _campaign_aggregate(where: str = "TRUE") -> str:
+    return f"""
+ca_src AS (SELECT * FROM fact WHERE {where}),
+ca_tot AS (SELECT Campaign, sum(Spend) AS Spend, sum(ConversionValue) AS Revenue, sum(Conversions) AS Conversions,
+             sum(Clicks) AS Clicks, sum(Impressions) AS Impressions FROM ca_src GROUP BY Campaign),
+ca_ch AS (SELECT Campaign, Channel FROM (SELECT Campaign, Channel, sum(Spend) AS s FROM ca_src GROUP BY ALL)
+          QUALIFY row_number() OVER (PARTITION BY Campaign ORDER BY s DESC, Channel ASC) = 1),
+ca_cat AS (SELECT Campaign, Category FROM (SELECT Campaign, Category, sum(Spend) AS s FROM ca_src GROUP BY ALL)
+           QUALIFY row_number() OVER (PARTITION BY Campaign ORDER BY s DESC, Category ASC) = 1),
+ca AS (SELECT t.*, t.Revenue - t.Spend AS Profit, ch.Channel, cat.Category,
+         CASE WHEN t.Spend = 0 THEN 0.0 ELSE t.Revenue / t.Spend END AS ROAS,
+         CASE WHEN t.Conversions = 0 THEN 0.0 ELSE t.Spend / t.Conversions END AS CPA,
+         CASE WHEN t.Impressions = 0 THEN 0.0 ELSE t.Clicks / t.Impressions END AS CTR
+       FROM ca_tot t JOIN ca_ch ch USING (Campaign) JOIN ca_cat cat USING (Campaign))"""
+
+
+CAMPAIGN_AGGREGATE_SQL = _with(AD_FACT_CTE, _campaign_aggregate()) + """
+SELECT Campaign, Spend, Revenue, Conversions, Clicks, Impressions, Profit, Channel, Category, ROAS, CPA, CTR,
+  ROAS - 3.0 AS ROASGap,
+  CASE WHEN ROAS > 1.10 * 3.0 THEN 'Above Target' WHEN ROAS >= 0.90 * 3.0 THEN 'On Target' ELSE 'Below Target' END
+    AS TargetStatus
+FROM ca"""
+
+ROAS_TARGET_GAP_SQL = _with(AD_FACT_CTE) + """
+SELECT CampaignId, ROAS, 3.0 AS TargetROAS, ROAS - 3.0 AS ROASGap, (ROAS - 3.0) / 3.0 * 100 AS ROASGapPct,
+  CASE WHEN ROAS >= 1.10 * 3.0 THEN 'Above Target' WHEN ROAS >= 0.90 * 3.0 THEN 'On Target' ELSE 'Below Target' END
+    AS ROASStatus
+FROM (SELECT CampaignId, CASE WHEN sum(Spend) = 0 THEN 0.0 ELSE sum(ConversionValue) / sum(Spend) END AS ROAS
+      FROM fact GROUP BY CampaignId)"""
+
+DATA_COVERAGE_SQL = _with(AD_FACT_CTE) + """
+SELECT min(Date) AS FirstDate, max(Date) AS LastDate, count(DISTINCT Date) AS DataDays,
+  CAST(181 AS BIGINT) AS SelectedDays,
+  count(DISTINCT Date) FILTER (WHERE Date BETWEEN DATE '2026-01-01' AND DATE '2026-06-30') AS AvailableDays,
+  least(greatest(count(DISTINCT Date) FILTER (WHERE Date BETWEEN DATE '2026-01-01' AND DATE '2026-06-30') / 181.0,
+    0.0), 1.0) AS Coverage,
+  least(greatest(count(DISTINCT Date) FILTER (WHERE Date BETWEEN DATE '2026-01-01' AND DATE '2026-06-30') / 181.0,
+    0.0), 1.0) >= 0.80 AS Sufficient,
+  CAST(greatest(datediff('day', max(Date), DATE '2026-07-15'), 0) AS BIGINT) AS DataAgeDays
+FROM fact"""
+
+CAMPAIGN_PERIOD_COMPARISON_SQL = _with(AD_FACT_CTE) + """,
+c AS (SELECT CampaignId, Campaign, sum(Spend) AS CurrentSpend, sum(Conversions) AS CurrentConversions,
+        sum(ConversionValue) AS CurrentRevenue FROM fact
+      WHERE Date BETWEEN DATE '2026-04-01' AND DATE '2026-06-30' GROUP BY ALL),
+p AS (SELECT CampaignId, Campaign, sum(Spend) AS PreviousSpend, sum(Conversions) AS PreviousConversions,
+        sum(ConversionValue) AS PreviousRevenue FROM fact
+      WHERE Date BETWEEN DATE '2026-01-01' AND DATE '2026-03-31' GROUP BY ALL),
+j AS (SELECT c.*, coalesce(p.PreviousSpend, 0.0) AS PreviousSpend,
+        coalesce(p.PreviousConversions, 0.0) AS PreviousConversions,
+        coalesce(p.PreviousRevenue, 0.0) AS PreviousRevenue
+      FROM c LEFT JOIN p USING (CampaignId, Campaign))
+SELECT CampaignId, Campaign, CurrentSpend, CurrentConversions, CurrentRevenue,
+  CASE WHEN CurrentSpend = 0 THEN 0.0 ELSE CurrentRevenue / CurrentSpend END AS CurrentROAS,
+  PreviousSpend, PreviousConversions, PreviousRevenue,
+  CASE WHEN PreviousSpend = 0 THEN 0.0 ELSE PreviousRevenue / PreviousSpend END AS PreviousROAS,
+  CASE WHEN PreviousSpend = 0 THEN 0.0 ELSE (CurrentSpend - PreviousSpend) / abs(PreviousSpend) * 100 END
+    AS SpendChangePct,
+  CASE WHEN PreviousRevenue = 0 THEN 0.0 ELSE (CurrentRevenue - PreviousRevenue) / abs(PreviousRevenue) * 100 END
+    AS RevenueChangePct
+FROM j"""
+
+_SEQ = """
+seq AS (SELECT *, row_number() OVER (PARTITION BY CampaignId ORDER BY Date, AdGroupId) AS pos,
+          CASE WHEN Impressions = 0 THEN 0.0 ELSE Clicks / Impressions END AS CTR,
+          CASE WHEN Conversions = 0 THEN 0.0 ELSE Spend / Conversions END AS CPA,
+          CASE WHEN Clicks = 0 THEN 0.0 ELSE Conversions / Clicks END AS ConvRate,
+          CASE WHEN Spend = 0 THEN 0.0 ELSE ConversionValue / Spend END AS ROAS FROM fact)"""
+
+LAG_FEATURES_SQL = _with(AD_FACT_CTE, _SEQ) + """
+SELECT Date, CampaignId, AdGroupId,
+  CAST(coalesce(lag(Spend) OVER w, 0) AS DOUBLE) AS Spend_lag_1,
+  CAST(coalesce(lag(Clicks) OVER w, 0) AS DOUBLE) AS Clicks_lag_1,
+  CAST(coalesce(lag(Conversions) OVER w, 0) AS DOUBLE) AS Conversions_lag_1,
+  CAST(coalesce(lag(ConversionValue) OVER w, 0) AS DOUBLE) AS ConversionValue_lag_1,
+  CAST(coalesce(lag(ROAS) OVER w, 0) AS DOUBLE) AS ROAS_lag_1,
+  CAST(coalesce(lag(CPA) OVER w, 0) AS DOUBLE) AS CPA_lag_1,
+  CAST(coalesce(lag(CTR) OVER w, 0) AS DOUBLE) AS CTR_lag_1,
+  CAST(coalesce(lag(ConvRate) OVER w, 0) AS DOUBLE) AS ConvRate_lag_1,
+  avg(Spend) OVER w7 AS Spend_lag_7_avg, avg(Clicks) OVER w7 AS Clicks_lag_7_avg,
+  avg(Conversions) OVER w7 AS Conversions_lag_7_avg, avg(ConversionValue) OVER w7 AS ConversionValue_lag_7_avg
+FROM seq WINDOW w AS (PARTITION BY CampaignId ORDER BY pos),
+  w7 AS (PARTITION BY CampaignId ORDER BY pos ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
+
+TRAINING_TARGETS_SQL = _with(AD_FACT_CTE, _SEQ) + """
+SELECT * FROM (SELECT Date, CampaignId, AdGroupId,
+  lead(Conversions) OVER w AS Target_Conversions_Next, lead(ConversionValue) OVER w AS Target_Revenue_Next
+  FROM seq WINDOW w AS (PARTITION BY CampaignId ORDER BY pos)) WHERE Target_Conversions_Next IS NOT NULL"""
+
+LATEST_CAMPAIGN_STATE_SQL = _with(AD_FACT_CTE, _SEQ) + """,
+tr AS (SELECT * FROM (SELECT *, lead(Conversions) OVER (PARTITION BY CampaignId ORDER BY pos) AS nxt FROM seq)
+       WHERE nxt IS NOT NULL)
+SELECT CampaignId, Campaign, Channel, Date, AdGroupId FROM tr
+QUALIFY row_number() OVER (PARTITION BY CampaignId, Campaign, Channel ORDER BY Date DESC, AdGroupId DESC) = 1"""
+
+_NAIVE = """
+hist AS (SELECT CampaignId, arg_min(Campaign, (-epoch(Date), Campaign)) AS Campaign,
+           count(DISTINCT Date) AS D, sum(Spend) AS S, sum(Conversions) AS C, sum(ConversionValue) AS R
+         FROM fact GROUP BY CampaignId),
+typed AS (SELECT *, CASE WHEN contains(lower(Campaign), 'brand') OR contains(lower(Campaign), 'marka') THEN 'Brand'
+       WHEN contains(lower(Campaign), 'shopping') OR contains(lower(Campaign), 'pla')
+            OR contains(lower(Campaign), 'alisveris') OR contains(lower(Campaign), 'alışveriş') THEN 'Shopping'
+       WHEN contains(lower(Campaign), 'pmax') OR contains(lower(Campaign), 'performance max')
+            OR contains(lower(Campaign), 'performans max') THEN 'Performance Max'
+       ELSE 'Generic' END AS CampaignType FROM hist),
+factors AS (SELECT * FROM (VALUES
+  ('Brand', 0.75), ('Brand', 0.90), ('Brand', 1.0), ('Brand', 1.10), ('Brand', 1.25),
+  ('Shopping', 0.5), ('Shopping', 0.75), ('Shopping', 1.0), ('Shopping', 1.2), ('Shopping', 1.5),
+  ('Generic', 0.5), ('Generic', 0.75), ('Generic', 1.0), ('Generic', 1.2), ('Generic', 1.5),
+  ('Performance Max', 0.6), ('Performance Max', 0.8), ('Performance Max', 1.0), ('Performance Max', 1.25),
+  ('Performance Max', 1.5)) AS f(CampaignType, ScenarioFactor)),
+grid AS (SELECT t.CampaignId, t.Campaign, t.CampaignType, CAST(f.ScenarioFactor AS DOUBLE) AS ScenarioFactor,
+           t.S / t.D AS CurrentSpend, t.S / t.D * f.ScenarioFactor AS ScenarioSpend,
+           t.C / t.D AS c0, t.R / t.D AS r0
+         FROM typed t JOIN factors f USING (CampaignType)),
+scen AS (SELECT CampaignId, Campaign, CampaignType, ScenarioFactor, CurrentSpend, ScenarioSpend,
+           CASE WHEN ScenarioSpend > 0 THEN c0 * pow(ScenarioFactor, 0.8) ELSE 0.0 END AS PredictedConversions,
+           CASE WHEN ScenarioSpend > 0 THEN r0 * pow(ScenarioFactor, 0.8) ELSE 0.0 END AS PredictedRevenue
+         FROM grid),
+naive AS (SELECT *, CASE WHEN ScenarioSpend > 0 THEN PredictedRevenue - ScenarioSpend ELSE 0.0 END AS PredictedProfit,
+            CASE WHEN ScenarioSpend > 0 THEN PredictedRevenue / ScenarioSpend ELSE 0.0 END AS PredictedROAS
+          FROM scen),
+best AS (SELECT *, 0.45 * PredictedRevenue + 0.35 * PredictedProfit + 20 * PredictedROAS AS Score FROM naive
+         QUALIFY row_number() OVER (PARTITION BY CampaignId ORDER BY
+           0.45 * PredictedRevenue + 0.35 * PredictedProfit + 20 * PredictedROAS DESC, ScenarioFactor ASC) = 1),
+actions AS (SELECT CampaignId, CurrentSpend, ScenarioSpend AS RecommendedBudget, PredictedROAS, PredictedConversions,
+    CASE WHEN CurrentSpend <= 0 THEN 'Review'
+         WHEN PredictedConversions <= 0 AND ScenarioSpend < CurrentSpend THEN 'Pause / Review'
+         WHEN ScenarioSpend / CurrentSpend >= 1.15 AND PredictedROAS >= 0.9 * 3.0 THEN 'Increase Budget'
+         WHEN ScenarioSpend / CurrentSpend >= 1.15 THEN 'Increase Budget With ROAS Risk'
+         WHEN ScenarioSpend / CurrentSpend <= 0.85 THEN 'Reduce Budget' ELSE 'Maintain' END AS RecommendedAction,
+    ScenarioSpend - CurrentSpend AS BudgetChange,
+    CASE WHEN CurrentSpend > 0 THEN (ScenarioSpend - CurrentSpend) / CurrentSpend * 100 ELSE 0.0 END
+      AS BudgetChangePct
+  FROM best)"""
+
+NAIVE_BUDGET_SCENARIOS_SQL = _with(AD_FACT_CTE, _NAIVE) + " SELECT * FROM naive"
+
+BEST_SCENARIO_SQL = _with(AD_FACT_CTE, _NAIVE) + " SELECT * FROM best"
+
+BUDGET_ACTIONS_SQL = _with(AD_FACT_CTE, _NAIVE) + " SELECT * FROM actions"
+
+# Not in BY_QUERY: a rise of exactly 50% is decided by floating-point rounding of the
+# summed spend, which depends on summation order; tests compare it away from that edge.
+BUDGET_SPIKE_FLAG_SQL = _with(AD_FACT_CTE, _NAIVE) + """
+SELECT CampaignId, r AS BudgetChangeRatio, r > 0.50 AS BudgetSpike
+FROM (SELECT CampaignId, CASE WHEN CurrentSpend > 0 THEN (RecommendedBudget - CurrentSpend) / CurrentSpend ELSE 0.0
+        END AS r FROM actions)"""
+
+BUDGET_CLAMP_SQL = _with(AD_FACT_CTE, _NAIVE) + """
+SELECT CampaignId, CurrentSpend, RecommendedBudget AS OriginalBudget, g AS GuardedBudget,
+  abs(g - RecommendedBudget) > 0.01 AS BudgetGuardrailApplied
+FROM (SELECT *, CASE WHEN CurrentSpend > 0 THEN least(greatest(RecommendedBudget, 0.5 * CurrentSpend),
+        1.5 * CurrentSpend) ELSE 0.0 END AS g FROM actions)"""
+
+MODEL_CONFIDENCE_SQL = _with(AD_FACT_CTE) + """
+SELECT CampaignId, CAST(count(*) - 1 AS BIGINT) AS HistoryRows, 0.75 AS ModelR2,
+  CASE WHEN count(*) - 1 >= 20 THEN 'High' WHEN count(*) - 1 >= 10 THEN 'Medium' ELSE 'Low' END AS ConfidenceLevel
+FROM fact GROUP BY CampaignId"""
+
+QUESTION_LANGUAGE_SQL = """
+SELECT question_id,
+  CASE WHEN regexp_matches(coalesce(question_text, ''), '[çğıöşüÇĞİÖŞÜ]') THEN 'Turkish'
+       WHEN list_bool_or([contains(lower(coalesce(question_text, '')), w) FOR w IN [
+         'neden', 'hangi', 'bütçe', 'kampanya', 'artır', 'arttır', 'azalt', 'özet', 'özetle', 'performans',
+         'gelir', 'harcama', 'öneri', 'önerilen', 'tahmini', 'güven', 'aksiyon', 'daha fazla', 'daha az',
+         'en iyi', 'en kötü', 'risk', 'riskli', 'koru', 'ölçekle', 'kâr', 'kar', 'dönüşüm', 'incele', 'hedef',
+         'altında', 'üzerinde']]) THEN 'Turkish'
+       ELSE 'English' END AS Language
+FROM analyst_questions"""
+
+BY_QUERY: dict[str, str] = {
+    "ads_fact_load": ADS_FACT_LOAD_SQL,
+    "adgroup_split": ADGROUP_SPLIT_SQL,
+    "campaign_type": CAMPAIGN_TYPE_SQL,
+    "holiday_calendar": HOLIDAY_CALENDAR_SQL,
+    "web_analytics_load": WEB_ANALYTICS_LOAD_SQL,
+    "ad_rows_quality": AD_ROWS_QUALITY_SQL,
+    "calendar_features": CALENDAR_FEATURES_SQL,
+    "kpi_features": KPI_FEATURES_SQL,
+    "category_summary": CATEGORY_SUMMARY_SQL,
+    "product_summary": PRODUCT_SUMMARY_SQL,
+    "holiday_impact": HOLIDAY_IMPACT_SQL,
+    "daily_report": DAILY_REPORT_SQL,
+    "weekly_report": WEEKLY_REPORT_SQL,
+    "monthly_report": MONTHLY_REPORT_SQL,
+    "zero_activity_report": ZERO_ACTIVITY_REPORT_SQL,
+    "rule_based_fallback": RULE_BASED_FALLBACK_SQL,
+    "reference_benchmarks": REFERENCE_BENCHMARKS_SQL,
+    "campaign_name_conflicts": CAMPAIGN_NAME_CONFLICTS_SQL,
+    "channel_labels": CHANNEL_LABELS_SQL,
+    "filter_options": FILTER_OPTIONS_SQL,
+    "kpi_totals": KPI_TOTALS_SQL,
+    "daily_trend": DAILY_TREND_SQL,
+    "campaign_aggregate": CAMPAIGN_AGGREGATE_SQL,
+    "roas_target_gap": ROAS_TARGET_GAP_SQL,
+    "data_coverage": DATA_COVERAGE_SQL,
+    "campaign_period_comparison": CAMPAIGN_PERIOD_COMPARISON_SQL,
+    "lag_features": LAG_FEATURES_SQL,
+    "training_targets": TRAINING_TARGETS_SQL,
+    "latest_campaign_state": LATEST_CAMPAIGN_STATE_SQL,
+    "naive_budget_scenarios": NAIVE_BUDGET_SCENARIOS_SQL,
+    "best_scenario": BEST_SCENARIO_SQL,
+    "budget_actions": BUDGET_ACTIONS_SQL,
+    "budget_clamp": BUDGET_CLAMP_SQL,
+    "model_confidence": MODEL_CONFIDENCE_SQL,
+    "question_language": QUESTION_LANGUAGE_SQL,
+}
