@@ -15,23 +15,29 @@ RESPONSE_ELASTICITY = 0.8  # revenue and conversions grow with budget ** 0.8 in
 
 
 def campaign_daily_history(fact: DataFrame) -> DataFrame:
-    """Per CampaignId: latest name (ties: smallest), its type and average daily spend/conv/revenue."""
+    """Per CampaignId: latest name (ties: smallest), its type, average daily spend/conv/revenue
+    and its fact row count (``Rows``)."""
     latest_name = F.min(F.struct((-F.datediff("Date", F.lit("1970-01-01"))).alias("d"),
                                  F.col("Campaign").alias("n")))
     g = fact.groupBy("CampaignId").agg(
         latest_name.alias("_ln"), F.countDistinct("Date").alias("_days"),
-        F.sum("Spend").alias("_s"), F.sum("Conversions").alias("_c"), F.sum("ConversionValue").alias("_r"))
+        F.sum("Spend").alias("_s"), F.sum("Conversions").alias("_c"), F.sum("ConversionValue").alias("_r"),
+        F.count("*").alias("Rows"))
     return g.select("CampaignId", F.col("_ln.n").alias("Campaign"),
                     campaign_type(F.col("_ln.n")).alias("CampaignType"),
                     (F.col("_s") / F.col("_days")).alias("AvgSpend"),
                     (F.col("_c") / F.col("_days")).alias("AvgConversions"),
-                    (F.col("_r") / F.col("_days")).alias("AvgRevenue"))
+                    (F.col("_r") / F.col("_days")).alias("AvgRevenue"), "Rows")
 
 
 def naive_budget_scenarios(fact: DataFrame, elasticity: float = RESPONSE_ELASTICITY) -> DataFrame:
     """Rule-based scenario grid: average daily history scaled by factor ** elasticity."""
-    h = campaign_daily_history(fact)
-    g = h.select("*", F.explode(scenario_factors("CampaignType")).alias("ScenarioFactor"))
+    return scenario_grid(campaign_daily_history(fact), elasticity)
+
+
+def scenario_grid(history: DataFrame, elasticity: float = RESPONSE_ELASTICITY) -> DataFrame:
+    """The naive grid from a ``campaign_daily_history`` table."""
+    g = history.select("*", F.explode(scenario_factors("CampaignType")).alias("ScenarioFactor"))
     f = F.col("ScenarioFactor")
     spend = F.col("AvgSpend") * f
     live = spend > 0

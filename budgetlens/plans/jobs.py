@@ -196,20 +196,27 @@ RULE_R2_REVENUE = 0.80
 
 
 class Decisions:
-    """The decision chain over the naive scenario grid, built once per job."""
+    """The decision chain over the naive scenario grid, built once per job.
+
+    The per-campaign tables are small (one row per campaign, or per campaign and
+    budget factor) and feed many branches, so they are written once to the shared
+    checkpoint folder: later stages read them instead of re-deriving them from the
+    fact, and a lost executor does not force the chain to be recomputed.
+    """
 
     def __init__(self, t: Tables):
-        fact = t.fact
-        self.scenarios = scenarios.naive_budget_scenarios(fact)
-        self.best = scenarios.best_scenario(self.scenarios)
+        # One pass over the fact: per-campaign history feeds the grid and the confidence.
+        history = cut_lineage(scenarios.campaign_daily_history(t.fact))
+        self.scenarios = scenarios.scenario_grid(history)
+        self.best = cut_lineage(scenarios.best_scenario(self.scenarios))
         self.uplift = scenarios.baseline_uplift(self.best, self.scenarios)
         self.actions = decisions.budget_actions(self.best)
-        self.confidence = decisions.model_confidence(fact, decisions.training_history(fact),
-                                                     RULE_R2_CONVERSIONS, RULE_R2_REVENUE)
+        training = history.select("CampaignId", (F.col("Rows") - 1).alias("HistoryRows"))
+        self.confidence = decisions.model_confidence(history, training, RULE_R2_CONVERSIONS, RULE_R2_REVENUE)
         self.guardrail = decisions.confidence_guardrail(self.actions, self.confidence)
         self.spikes = decisions.budget_spike_flag(self.actions)
-        self.rows = decisions.decision_rows(self.guardrail, self.actions, self.uplift, self.spikes,
-                                            self.confidence)
+        self.rows = cut_lineage(decisions.decision_rows(self.guardrail, self.actions, self.uplift, self.spikes,
+                                                        self.confidence))
 
     @property
     def allocation(self) -> DataFrame:

@@ -55,12 +55,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` into the checkpoint folder (reliable, survives executor loss)."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+def cut_lineage(df, purpose: str = "stage"):
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
+
+    The result has no lineage beyond the written files, so later stages neither
+    recompute it nor lose it with an executor.  Unlike an eager RDD checkpoint, the
+    data are computed once (the write), and reads prune columns.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 _SHIPPED: set = set()
