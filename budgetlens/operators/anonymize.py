@@ -54,26 +54,25 @@ def apply_pseudonyms(df: DataFrame, mapping: DataFrame, columns: dict[str, str])
     return out
 
 
-def _name_index(names: DataFrame) -> DataFrame:
-    """names (Value, ...) -> plus _key (first chars) and _klen."""
-    return names.select("*", F.least(F.length("Value"), F.lit(KEY_CHARS)).alias("_klen")).withColumn(
-        "_key", F.substring("Value", 1, KEY_CHARS))
-
-
 def find_occurrences(texts: DataFrame, id_col: str, text_col: str, names: DataFrame) -> DataFrame:
-    """Every (id, position, Value) where a name occurs in the text (1-based position)."""
-    idx = _name_index(names.filter(F.length("Value") > 0))
-    klens = [r[0] for r in idx.select("_klen").distinct().collect()]  # at most KEY_CHARS values
-    if not klens:
+    """Every (id, position, Value) where a name occurs in the text (1-based position).
+
+    All names are indexed by their first K characters, K = the shortest name length
+    capped at ``KEY_CHARS`` (one scalar read back to plan the job); every text position
+    yields one K-character key; candidates from the equi-join are verified in full.
+    """
+    names = names.filter(F.length("Value") > 0)
+    k = names.agg(F.min(F.length("Value"))).first()[0]
+    if k is None:
         return texts.sparkSession.createDataFrame([], f"{id_col} long, _pos int, Value string")
-    pos = (texts.filter(F.col(text_col).isNotNull() & (F.length(text_col) > 0))
-           .select(id_col, text_col, F.explode(F.sequence(F.lit(1), F.length(text_col))).alias("_pos"),
-                   F.explode(F.array(*[F.lit(k) for k in klens])).alias("_klen")))
-    pos = pos.filter(F.col("_pos") + F.col("_klen") - 1 <= F.length(text_col)).withColumn(
-        "_key", F.substring(F.col(text_col), F.col("_pos"), F.col("_klen")))
-    cand = pos.join(idx, ["_klen", "_key"])
+    k = min(int(k), KEY_CHARS)
+    idx = names.select("*", F.substring("Value", 1, k).alias("_key"))
+    pos = (texts.filter(F.length(text_col) >= k)
+           .select(id_col, text_col, F.explode(F.sequence(F.lit(1), F.length(text_col) - k + 1)).alias("_pos"))
+           .withColumn("_key", F.substring(F.col(text_col), F.col("_pos"), k)))
+    cand = pos.join(idx, "_key")
     hit = F.substring(F.col(text_col), F.col("_pos"), F.length("Value")) == F.col("Value")
-    return cand.filter(hit).drop("_key", "_klen")
+    return cand.filter(hit).drop("_key")
 
 
 def scrub_texts(texts: DataFrame, id_col: str, text_col: str, names: DataFrame) -> DataFrame:

@@ -364,7 +364,10 @@ def forecast_run(spark: SparkSession, folder: str, split: str = "hash",
     if key not in _FORECAST_RUNS:
         t = Tables(spark, folder)
         run = forecast.train_and_select(spark, forecast_training_rows(t), params, split)
-        forecast.save_selected(run, new_work_dir(spark, "forecast-models"))
+        store = new_work_dir(spark, "forecast-models")
+        forecast.save_selected(run, store)
+        # Metrics with training seconds per candidate, beside the saved models.
+        forecast.metrics_frame(spark, run).coalesce(1).write.mode("overwrite").parquet(f"{store}/metrics")
         _FORECAST_RUNS[key] = run
     return _FORECAST_RUNS[key]
 
@@ -417,7 +420,8 @@ def anonymize_outputs_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def question_scrub_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return anonymize.question_scrub(t.questions, anonymize.pseudonym_map(t.fact, t.web))
+    # The map (one row per distinct name) is read twice: written once to the shared folder.
+    return anonymize.question_scrub(t.questions, cut_lineage(anonymize.pseudonym_map(t.fact, t.web)))
 
 
 def leak_check_job(spark: SparkSession, folder: str) -> DataFrame:
