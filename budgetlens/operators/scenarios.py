@@ -19,9 +19,13 @@ def campaign_daily_history(fact: DataFrame) -> DataFrame:
     and its fact row count (``Rows``)."""
     latest_name = F.min(F.struct((-F.datediff("Date", F.lit("1970-01-01"))).alias("d"),
                                  F.col("Campaign").alias("n")))
+    # Spend is a whole number of micros: summing the integers is exact and independent of
+    # the summation order, so budget ratios at +10/+25/+50% are decided the same way on
+    # every run and partitioning.
+    exact_spend = F.sum(F.round(F.col("Spend") * 1e6).cast("long")) / 1e6
     g = fact.groupBy("CampaignId").agg(
         latest_name.alias("_ln"), F.countDistinct("Date").alias("_days"),
-        F.sum("Spend").alias("_s"), F.sum("Conversions").alias("_c"), F.sum("ConversionValue").alias("_r"),
+        exact_spend.alias("_s"), F.sum("Conversions").alias("_c"), F.sum("ConversionValue").alias("_r"),
         F.count("*").alias("Rows"))
     return g.select("CampaignId", F.col("_ln.n").alias("Campaign"),
                     campaign_type(F.col("_ln.n")).alias("CampaignType"),

@@ -368,7 +368,8 @@ QUALIFY row_number() OVER (PARTITION BY CampaignId, Campaign, Channel ORDER BY D
 
 _NAIVE = """
 hist AS (SELECT CampaignId, arg_min(Campaign, (-epoch(Date), Campaign)) AS Campaign,
-           count(DISTINCT Date) AS D, sum(Spend) AS S, sum(Conversions) AS C, sum(ConversionValue) AS R
+           count(DISTINCT Date) AS D, sum(CAST(round(Spend * 1e6) AS BIGINT)) / 1e6 AS S, sum(Conversions) AS C,
+           sum(ConversionValue) AS R
          FROM fact GROUP BY CampaignId),
 typed AS (SELECT *, CASE WHEN contains(lower(Campaign), 'brand') OR contains(lower(Campaign), 'marka') THEN 'Brand'
        WHEN contains(lower(Campaign), 'shopping') OR contains(lower(Campaign), 'pla')
@@ -413,8 +414,6 @@ BEST_SCENARIO_SQL = _with(AD_FACT_CTE, _NAIVE) + " SELECT * FROM best"
 
 BUDGET_ACTIONS_SQL = _with(AD_FACT_CTE, _NAIVE) + " SELECT * FROM actions"
 
-# Not in BY_QUERY: a rise of exactly 50% is decided by floating-point rounding of the
-# summed spend, which depends on summation order; tests compare it away from that edge.
 BUDGET_SPIKE_FLAG_SQL = _with(AD_FACT_CTE, _NAIVE) + """
 SELECT CampaignId, r AS BudgetChangeRatio, r > 0.50 AS BudgetSpike
 FROM (SELECT CampaignId, CASE WHEN CurrentSpend > 0 THEN (RecommendedBudget - CurrentSpend) / CurrentSpend ELSE 0.0
@@ -476,6 +475,384 @@ BY_QUERY: dict[str, str] = {
     "best_scenario": BEST_SCENARIO_SQL,
     "budget_actions": BUDGET_ACTIONS_SQL,
     "budget_clamp": BUDGET_CLAMP_SQL,
+    "budget_spike_flag": BUDGET_SPIKE_FLAG_SQL,
     "model_confidence": MODEL_CONFIDENCE_SQL,
     "question_language": QUESTION_LANGUAGE_SQL,
 }
+
+# --- Decision chain over the naive grid ----------------------------------------------------
+
+_DECISIONS = _NAIVE + """,
+base AS (SELECT CampaignId, arg_min(PredictedRevenue, ScenarioFactor) AS BaselinePredictedRevenue,
+           arg_min(PredictedProfit, ScenarioFactor) AS BaselinePredictedProfit,
+           arg_min(PredictedConversions, ScenarioFactor) AS BaselinePredictedConversions
+         FROM naive WHERE round(ScenarioFactor, 4) = 1.0 GROUP BY CampaignId),
+uplift AS (SELECT b.CampaignId, b.ScenarioFactor,
+    coalesce(x.BaselinePredictedRevenue, 0.0) AS BaselinePredictedRevenue,
+    coalesce(x.BaselinePredictedProfit, 0.0) AS BaselinePredictedProfit,
+    coalesce(x.BaselinePredictedConversions, 0.0) AS BaselinePredictedConversions,
+    b.PredictedRevenue - coalesce(x.BaselinePredictedRevenue, 0.0) AS RevenueUplift,
+    b.PredictedProfit - coalesce(x.BaselinePredictedProfit, 0.0) AS ProfitUplift,
+    b.PredictedConversions - coalesce(x.BaselinePredictedConversions, 0.0) AS ConversionUplift,
+    CASE WHEN coalesce(x.BaselinePredictedRevenue, 0.0) > 0 THEN round_even((b.PredictedRevenue
+      - x.BaselinePredictedRevenue) / x.BaselinePredictedRevenue * 100, 2) ELSE 0.0 END AS RevenueUpliftPct
+  FROM best b LEFT JOIN base x USING (CampaignId)),
+conf AS (SELECT CampaignId, count(*) - 1 AS HistoryRows,
+    CASE WHEN count(*) - 1 >= 20 THEN 'High' WHEN count(*) - 1 >= 10 THEN 'Medium' ELSE 'Low' END AS ConfidenceLevel
+  FROM fact GROUP BY CampaignId),
+guard AS (SELECT a.CampaignId, c.ConfidenceLevel, a.RecommendedAction AS ModelRecommendedAction,
+    CASE WHEN c.ConfidenceLevel <> 'Low' THEN a.RecommendedAction
+         WHEN a.CurrentSpend <= 0 THEN 'Review'
+         WHEN a.PredictedConversions <= 0 THEN 'Pause / Review'
+         WHEN a.RecommendedAction IN ('Reduce Budget', 'Maintain', 'Pause / Review', 'Review') THEN a.RecommendedAction
+         WHEN starts_with(a.RecommendedAction, 'Increase') THEN
+           CASE WHEN a.PredictedROAS >= 1.10 * 3.0 AND a.RecommendedBudget / a.CurrentSpend <= 1.25
+                THEN 'Increase Budget' ELSE 'Maintain' END
+         ELSE 'Review' END AS RecommendedAction,
+    a.RecommendedBudget, c.ConfidenceLevel = 'Low' AS GuardrailApplied
+  FROM actions a JOIN conf c USING (CampaignId)),
+rowsd AS (SELECT g.*, a.CurrentSpend, a.PredictedROAS, a.BudgetChangePct, u.RevenueUplift, u.ProfitUplift,
+    u.ConversionUplift FROM guard g JOIN actions a USING (CampaignId) JOIN uplift u USING (CampaignId)),
+classes AS (SELECT *, CASE WHEN Class = 'review' THEN 'LOW' WHEN PriorityPoints >= 6 THEN 'HIGH'
+      WHEN PriorityPoints >= 3 THEN 'MEDIUM' ELSE 'LOW' END AS Priority
+  FROM (SELECT *, CAST((CASE ConfidenceLevel WHEN 'High' THEN 2 WHEN 'Medium' THEN 1 ELSE 0 END)
+      + (CASE WHEN abs(BudgetChangePct) >= 25 THEN 2 WHEN abs(BudgetChangePct) >= 10 THEN 1 ELSE 0 END)
+      + (CASE WHEN RevenueUplift > 0 THEN 1 ELSE 0 END) + (CASE WHEN ProfitUplift > 0 THEN 1 ELSE 0 END)
+      + (CASE Class WHEN 'safe' THEN 2 WHEN 'risky' THEN -1 ELSE 0 END) AS INT) AS PriorityPoints
+    FROM (SELECT *, CASE WHEN contains(lower(RecommendedAction), 'review') THEN 'review'
+        WHEN contains(lower(RecommendedAction), 'reduce') THEN 'decrease'
+        WHEN contains(lower(RecommendedAction), 'maintain') THEN 'maintain'
+        WHEN contains(lower(RecommendedAction), 'increase') OR BudgetChangePct > 0 THEN
+          CASE WHEN PredictedROAS >= 3.0 THEN 'safe' ELSE 'risky' END
+        WHEN BudgetChangePct < 0 THEN 'decrease' ELSE 'maintain' END AS Class FROM rowsd))),
+alloc_in AS (SELECT g.CampaignId, a.CurrentSpend, g.RecommendedBudget,
+    sum(a.CurrentSpend) OVER () AS TC, sum(g.RecommendedBudget) OVER () AS TR
+  FROM guard g JOIN actions a USING (CampaignId)),
+alloc_r AS (SELECT *, CASE WHEN TC <= 0 THEN 0.0 WHEN TR <= 0 THEN round_even(CurrentSpend, 2)
+    ELSE round_even(RecommendedBudget / TR * TC, 2) END AS r FROM alloc_in),
+alloc_fix AS (SELECT *, CASE WHEN TC > 0 THEN round_even(TC - sum(r) OVER (), 2) ELSE 0.0 END AS resid,
+    row_number() OVER (ORDER BY r DESC, CampaignId ASC) AS top FROM alloc_r),
+alloc AS (SELECT CampaignId, CurrentSpend, RecommendedBudget,
+    CASE WHEN top = 1 THEN round_even(r + resid, 2) ELSE r END AS OptimizedPortfolioBudget FROM alloc_fix),
+portfolio AS (SELECT *, OptimizedPortfolioBudget - CurrentSpend AS PortfolioBudgetChange,
+    CASE WHEN CurrentSpend > 0 THEN round_even((OptimizedPortfolioBudget - CurrentSpend) / CurrentSpend * 100, 2)
+         ELSE 0.0 END AS PortfolioBudgetChangePct FROM alloc)"""
+
+BASELINE_UPLIFT_SQL = _with(AD_FACT_CTE, _DECISIONS) + " SELECT * FROM uplift"
+CONFIDENCE_GUARDRAIL_SQL = _with(AD_FACT_CTE, _DECISIONS) + " SELECT * FROM guard"
+PORTFOLIO_ALLOCATION_SQL = _with(AD_FACT_CTE, _DECISIONS) + " SELECT * FROM portfolio"
+RECOMMENDATION_CLASSES_SQL = _with(AD_FACT_CTE, _DECISIONS) + \
+    " SELECT CampaignId, Class, PriorityPoints, Priority FROM classes"
+CLASS_TOTALS_SQL = _with(AD_FACT_CTE, _DECISIONS) + """
+SELECT Class, count(*) AS Campaigns, sum(coalesce(RevenueUplift, 0.0)) AS RevenueUplift,
+  sum(coalesce(ProfitUplift, 0.0)) AS ProfitUplift, sum(coalesce(ConversionUplift, 0.0)) AS ConversionUplift
+FROM classes GROUP BY Class"""
+METRIC_RANKING_SQL = _with(AD_FACT_CTE, _DECISIONS) + """,
+m AS (SELECT 'revenue_uplift' AS Metric, CampaignId, coalesce(RevenueUplift, 0.0) AS Value, 1 AS d FROM rowsd
+      UNION ALL SELECT 'profit_uplift', CampaignId, coalesce(ProfitUplift, 0.0), 1 FROM rowsd
+      UNION ALL SELECT 'conversion_uplift', CampaignId, coalesce(ConversionUplift, 0.0), 1 FROM rowsd
+      UNION ALL SELECT 'roas_best', CampaignId, coalesce(PredictedROAS, 0.0), 1 FROM rowsd
+      UNION ALL SELECT 'roas_worst', CampaignId, coalesce(PredictedROAS, 0.0), -1 FROM rowsd)
+SELECT Metric, CAST(r AS INT) AS Rank, CampaignId, Value FROM (
+  SELECT *, row_number() OVER (PARTITION BY Metric ORDER BY d * Value DESC, CampaignId ASC) AS r FROM m)
+WHERE r <= 10"""
+
+_PLAN = _DECISIONS + """,
+req AS (SELECT DISTINCT request_id, plan_mode, total_budget, unnest(campaign_filter) AS Campaign
+        FROM budget_requests WHERE len(campaign_filter) > 0),
+pj AS (SELECT r.request_id, r.plan_mode, r.total_budget, p.*, b.Campaign
+       FROM req r JOIN best b ON b.Campaign = r.Campaign JOIN portfolio p ON p.CampaignId = b.CampaignId),
+pw AS (SELECT *, sum(greatest(OptimizedPortfolioBudget, 0)) OVER w AS so, sum(greatest(CurrentSpend, 0)) OVER w AS sc,
+         count(*) OVER w AS n FROM pj WINDOW w AS (PARTITION BY request_id)),
+plan AS (SELECT request_id, CampaignId, CurrentSpend, greatest(CASE plan_mode
+      WHEN 'model' THEN RecommendedBudget WHEN 'portfolio' THEN OptimizedPortfolioBudget
+      ELSE (CASE WHEN so > 0 THEN greatest(OptimizedPortfolioBudget, 0) / so
+                 WHEN sc > 0 THEN greatest(CurrentSpend, 0) / sc ELSE 1.0 / n END)
+           * greatest(coalesce(total_budget, 0.0), 0.0) END, 0.0) AS PlannedBudget FROM pw),
+planx AS (SELECT *, PlannedBudget - CurrentSpend AS PlannedBudgetChange,
+    CASE WHEN CurrentSpend > 0 THEN (PlannedBudget - CurrentSpend) / CurrentSpend * 100 ELSE 0.0 END
+      AS PlannedBudgetChangePct FROM plan),
+pts AS (SELECT CampaignId, ScenarioSpend AS s,
+    CASE WHEN ScenarioSpend > 0 THEN PredictedRevenue ELSE 0.0 END AS r,
+    CASE WHEN ScenarioSpend > 0 THEN PredictedConversions ELSE 0.0 END AS c FROM naive
+    QUALIFY row_number() OVER (PARTITION BY CampaignId, ScenarioSpend ORDER BY ScenarioFactor DESC) = 1),
+seg AS (SELECT *, lead(s) OVER w AS s2, lead(r) OVER w AS r2, lead(c) OVER w AS c2
+        FROM pts WINDOW w AS (PARTITION BY CampaignId ORDER BY s)),
+bounds AS (SELECT CampaignId, min(s) AS lo, max(s) AS hi, arg_min(r, s) AS rlo, arg_min(c, s) AS clo,
+             arg_max(r, s) AS rhi, arg_max(c, s) AS chi FROM pts GROUP BY CampaignId),
+interp AS (SELECT p.request_id, p.CampaignId, p.PlannedBudget AS pb,
+    CASE WHEN p.PlannedBudget <= 0 OR b.CampaignId IS NULL THEN 0.0
+         WHEN p.PlannedBudget <= b.lo THEN b.rlo WHEN p.PlannedBudget >= b.hi THEN b.rhi
+         ELSE (SELECT r + (r2 - r) * (p.PlannedBudget - s) / (s2 - s) FROM seg x WHERE x.CampaignId = p.CampaignId
+               AND x.s2 IS NOT NULL AND x.s <= p.PlannedBudget AND p.PlannedBudget <= x.s2 ORDER BY x.s LIMIT 1)
+    END AS rv,
+    CASE WHEN p.PlannedBudget <= 0 OR b.CampaignId IS NULL THEN 0.0
+         WHEN p.PlannedBudget <= b.lo THEN b.clo WHEN p.PlannedBudget >= b.hi THEN b.chi
+         ELSE (SELECT c + (c2 - c) * (p.PlannedBudget - s) / (s2 - s) FROM seg x WHERE x.CampaignId = p.CampaignId
+               AND x.s2 IS NOT NULL AND x.s <= p.PlannedBudget AND p.PlannedBudget <= x.s2 ORDER BY x.s LIMIT 1)
+    END AS cv,
+    CASE WHEN b.CampaignId IS NULL THEN FALSE ELSE p.PlannedBudget < 0.9 * b.lo OR p.PlannedBudget > 1.1 * b.hi END
+      AS OutsideRange
+  FROM planx p LEFT JOIN bounds b USING (CampaignId)),
+interpx AS (SELECT request_id, CampaignId, pb AS PlannedBudget, rv AS PlannedRevenue, cv AS PlannedConversions,
+    CASE WHEN pb > 0 THEN rv / pb ELSE 0.0 END AS PlannedROAS, OutsideRange FROM interp)"""
+
+BUDGET_PLAN_SQL = _with(AD_FACT_CTE, _PLAN) + " SELECT * FROM planx"
+PLAN_INTERPOLATION_SQL = _with(AD_FACT_CTE, _PLAN) + " SELECT * FROM interpx"
+PLAN_TOTALS_SQL = _with(AD_FACT_CTE, _PLAN) + """
+SELECT request_id, TotalCurrent, TotalPlanned, TotalRevenue, TotalConversions,
+  CASE WHEN TotalPlanned > 0 THEN TotalRevenue / TotalPlanned ELSE 0.0 END AS PortfolioROAS,
+  CASE WHEN TotalCurrent > 0 THEN (TotalPlanned - TotalCurrent) / TotalCurrent * 100 ELSE 0.0 END AS BudgetChangePct,
+  OutsideCount
+FROM (SELECT i.request_id, sum(p.CurrentSpend) AS TotalCurrent, sum(i.PlannedBudget) AS TotalPlanned,
+        sum(i.PlannedRevenue) AS TotalRevenue, sum(i.PlannedConversions) AS TotalConversions,
+        count(*) FILTER (WHERE i.OutsideRange) AS OutsideCount
+      FROM interpx i JOIN planx p USING (request_id, CampaignId) GROUP BY i.request_id)"""
+
+NEW_CAMPAIGN_PROPOSALS_SQL = _with(AD_FACT_CTE) + """,
+n AS (SELECT count(DISTINCT Date) AS N FROM fact),
+seg AS (SELECT Channel, Category, ProductGroup, sum(Spend) AS Spend, sum(Conversions) AS Conversions,
+          sum(ConversionValue) AS Revenue, count(DISTINCT Date) AS HistoryDays,
+          count(DISTINCT Campaign) AS SourceCampaignCount FROM fact GROUP BY ALL),
+el AS (SELECT s.*, n.N, s.Revenue / s.Spend AS HistoricalROAS, least(s.Revenue / s.Spend, 9.0) AS rr
+       FROM seg s, n WHERE s.Spend > 0 AND s.Conversions > 0 AND s.HistoryDays >= greatest(4, least(14, n.N // 2))),
+mx AS (SELECT max(Revenue) AS mrev, max(Conversions) AS mconv, max(rr) AS mr, max(HistoryDays) AS md FROM el),
+sc AS (SELECT el.*, 100 * (0.40 * CASE WHEN mrev > 0 THEN Revenue / mrev ELSE 0 END
+         + 0.25 * CASE WHEN mconv > 0 THEN Conversions / mconv ELSE 0 END
+         + 0.20 * CASE WHEN mr > 0 THEN rr / mr ELSE 0 END
+         + 0.15 * CASE WHEN md > 0 THEN HistoryDays / md ELSE 0 END) AS OpportunityScore FROM el, mx),
+top AS (SELECT *, CAST(row_number() OVER (ORDER BY OpportunityScore DESC, Revenue DESC, Channel, Category,
+          ProductGroup) AS INT) AS ProposalId FROM sc QUALIFY ProposalId <= 5),
+b AS (SELECT *, least(greatest(0.20 * Spend / N, 10.0), 500.0) AS SuggestedDailyBudget,
+        least(greatest(0.0, 0.75 * HistoricalROAS), 7.5) AS ExpectedROAS FROM top)
+SELECT ProposalId, Channel, Category, ProductGroup, SuggestedDailyBudget,
+  greatest(5.0, 0.75 * SuggestedDailyBudget) AS MinimumDailyBudget, 1.25 * SuggestedDailyBudget AS MaximumDailyBudget,
+  ExpectedROAS, SuggestedDailyBudget * ExpectedROAS AS ExpectedDailyRevenue,
+  SuggestedDailyBudget * ExpectedROAS / (Revenue / Conversions) AS ExpectedDailyConversions,
+  OpportunityScore, HistoryDays, SourceCampaignCount, HistoricalROAS,
+  CASE WHEN HistoryDays >= 30 AND SourceCampaignCount >= 2 AND Conversions >= 10 THEN 'High'
+       WHEN HistoryDays >= 14 AND Conversions >= 3 THEN 'Medium' ELSE 'Low' END AS ConfidenceLevel
+FROM b"""
+
+CAMPAIGN_TOP_LISTS_SQL = _with(AD_FACT_CTE, _campaign_aggregate()) + """
+SELECT * FROM (
+  SELECT 'opportunity' AS List, CAST(row_number() OVER (ORDER BY Profit DESC, Revenue DESC, ROAS DESC, Campaign)
+    AS INT) AS Rank, Campaign, Spend, Revenue, Profit, ROAS FROM ca WHERE Spend > 0 AND ROAS >= 3.0
+  UNION ALL
+  SELECT 'risk', CAST(row_number() OVER (ORDER BY ROAS - 3.0 ASC, Spend DESC, Campaign) AS INT), Campaign, Spend,
+    Revenue, Profit, ROAS FROM ca WHERE Spend > 0 AND ROAS < 3.0) WHERE Rank <= 5"""
+
+CAMPAIGN_COMPARISON_SQL = _with(
+    AD_FACT_CTE,
+    _campaign_aggregate("Date BETWEEN DATE '2026-03-01' AND DATE '2026-03-31'").replace("ca_", "cur_").replace(
+        "ca AS", "cur AS"),
+    _campaign_aggregate("Date BETWEEN DATE '2026-02-01' AND DATE '2026-02-28'").replace("ca_", "prv_").replace(
+        "ca AS", "prv AS")) + """,
+cov AS (SELECT count(DISTINCT Date) FILTER (WHERE Date BETWEEN DATE '2026-03-01' AND DATE '2026-03-31') / 31.0 >= 0.8
+          AND count(DISTINCT Date) FILTER (WHERE Date BETWEEN DATE '2026-02-01' AND DATE '2026-02-28') / 28.0 >= 0.8
+          AS ok FROM fact)
+SELECT c.Campaign, c.Spend, c.Revenue, c.ROAS,
+  CASE WHEN cov.ok THEN p.Spend END AS PreviousSpend, CASE WHEN cov.ok THEN p.Revenue END AS PreviousRevenue,
+  CASE WHEN cov.ok THEN p.ROAS END AS PreviousROAS,
+  CASE WHEN cov.ok AND p.Spend <> 0 THEN (c.Spend - p.Spend) / abs(p.Spend) * 100 END AS SpendChangePct,
+  CASE WHEN cov.ok AND p.Revenue <> 0 THEN (c.Revenue - p.Revenue) / abs(p.Revenue) * 100 END AS RevenueChangePct
+FROM cur c LEFT JOIN prv p USING (Campaign), cov"""
+
+ANONYMIZE_OUTPUTS_SQL = r"""
+WITH web AS (SELECT regexp_replace(session_campaign_name, '^\s+|\s+$', '', 'g') AS s FROM web_rows
+             WHERE regexp_full_match(report_date, '\d{8}') AND try_strptime(report_date, '%Y%m%d') IS NOT NULL),
+""" + AD_FACT_CTE.lstrip() + r""",
+v AS (SELECT 'Campaign' AS Kind, Campaign AS Value FROM fact UNION SELECT 'Category', Category FROM fact
+      UNION SELECT 'Channel', Channel FROM fact UNION SELECT 'Product', ProductGroup FROM fact
+      UNION SELECT 'Campaign', CASE WHEN s IS NULL OR s = '' OR lower(s) = '(not set)' THEN 'UNKNOWN' ELSE s END
+      FROM web),
+t AS (SELECT DISTINCT Kind, regexp_replace(Value, '^\s+|\s+$', '', 'g') AS Value FROM v)
+SELECT Kind, Value, printf('%s %03d', CASE Kind WHEN 'Campaign' THEN 'Demo Campaign' WHEN 'Category' THEN 'Demo Category'
+    WHEN 'Channel' THEN 'Demo Channel' ELSE 'Demo Product' END,
+  row_number() OVER (PARTITION BY Kind ORDER BY Value)) AS Pseudonym
+FROM t WHERE Value IS NOT NULL AND Value <> ''"""
+
+BY_QUERY.update({
+    "baseline_uplift": BASELINE_UPLIFT_SQL,
+    "confidence_guardrail": CONFIDENCE_GUARDRAIL_SQL,
+    "portfolio_allocation": PORTFOLIO_ALLOCATION_SQL,
+    "recommendation_classes": RECOMMENDATION_CLASSES_SQL,
+    "class_totals": CLASS_TOTALS_SQL,
+    "metric_ranking": METRIC_RANKING_SQL,
+    "budget_plan": BUDGET_PLAN_SQL,
+    "plan_interpolation": PLAN_INTERPOLATION_SQL,
+    "plan_totals": PLAN_TOTALS_SQL,
+    "new_campaign_proposals": NEW_CAMPAIGN_PROPOSALS_SQL,
+    "campaign_top_lists": CAMPAIGN_TOP_LISTS_SQL,
+    "campaign_comparison": CAMPAIGN_COMPARISON_SQL,
+    "anonymize_outputs": ANONYMIZE_OUTPUTS_SQL,
+})
+
+_RISK = _DECISIONS + """,
+spk AS (SELECT CampaignId, CASE WHEN CurrentSpend > 0 THEN (RecommendedBudget - CurrentSpend) / CurrentSpend
+          ELSE 0.0 END > 0.50 AS BudgetSpike FROM actions),
+risk0 AS (SELECT g.CampaignId, g.RecommendedAction, g.ConfidenceLevel, a.PredictedROAS, a.CurrentSpend, s.BudgetSpike,
+    c.HistoryRows, CASE g.ConfidenceLevel WHEN 'High' THEN 0.90 WHEN 'Medium' THEN 0.65 WHEN 'Low' THEN 0.35 END
+      AS Confidence,
+    coalesce(a.CurrentSpend > 0 AND a.PredictedROAS > 0 AND c.HistoryRows > 0, FALSE) AS active
+  FROM guard g JOIN actions a USING (CampaignId) JOIN spk s USING (CampaignId) JOIN conf c USING (CampaignId)),
+risk AS (SELECT CampaignId, Confidence,
+    CASE WHEN NOT active THEN 'insufficient'
+         WHEN PredictedROAS < 0.8 * 3.0 OR Confidence < 0.5 OR BudgetSpike THEN 'high'
+         WHEN PredictedROAS >= 3.0 THEN 'low' ELSE 'medium' END AS RiskLevel,
+    CASE WHEN active THEN greatest(0.0, (3.0 - PredictedROAS) / 3.0) * 100 + CASE WHEN BudgetSpike THEN 25.0 ELSE 0.0 END
+      + 20 * (1 - Confidence) ELSE 0.0 END AS RiskScore,
+    CASE WHEN contains(lower(RecommendedAction), 'increase') THEN 'increase'
+         WHEN contains(lower(RecommendedAction), 'reduce') THEN 'reduce'
+         WHEN contains(lower(RecommendedAction), 'maintain') THEN 'maintain'
+         WHEN contains(lower(RecommendedAction), 'review') THEN 'review' ELSE 'unknown' END AS ActionCanonical,
+    PredictedROAS
+  FROM risk0),
+pts AS (SELECT r.CampaignId, r.RecommendedAction,
+    least(35, CAST(floor(greatest(0.0, (3.0 - r.PredictedROAS) / 3.0 * 100)) AS INT)) AS p1,
+    CASE WHEN a.BudgetChangePct >= 50 THEN 25 WHEN a.BudgetChangePct >= 25 THEN 15 ELSE 0 END AS p2,
+    CASE WHEN r.BudgetSpike THEN 15 ELSE 0 END AS p3,
+    CASE r.ConfidenceLevel WHEN 'Low' THEN 20 WHEN 'Medium' THEN 10 ELSE 0 END AS p4,
+    CASE WHEN r.CurrentSpend <= 0 THEN 15 ELSE 0 END AS p5,
+    CASE WHEN contains(lower(r.RecommendedAction), 'risk') THEN 15 ELSE 0 END AS p6,
+    CASE WHEN u.RevenueUplift < 0 THEN 15 ELSE 0 END AS p7, CASE WHEN u.ProfitUplift < 0 THEN 15 ELSE 0 END AS p8
+  FROM risk0 r JOIN actions a USING (CampaignId) JOIN uplift u USING (CampaignId)),
+points AS (SELECT CampaignId, CAST(least(p1 + p2 + p3 + p4 + p5 + p6 + p7 + p8, 100) AS INT) AS RiskScore100,
+    list_filter(['roas_gap', 'budget_change', 'spike', 'confidence', 'no_spend', 'risk_action', 'revenue_drop',
+      'profit_drop'], lambda x, i: [p1, p2, p3, p4, p5, p6, p7, p8][i] <> 0) AS Reasons FROM pts)"""
+
+RECOMMENDATION_RISK_SQL = _with(AD_FACT_CTE, _RISK) + \
+    " SELECT CampaignId, Confidence, RiskLevel, RiskScore, ActionCanonical FROM risk"
+ACTION_SUMMARY_SQL = _with(AD_FACT_CTE, _RISK) + """
+SELECT count(*) AS Campaigns, count(*) FILTER (WHERE ActionCanonical = 'increase') AS IncreaseCount,
+  count(*) FILTER (WHERE ActionCanonical = 'reduce') AS ReduceCount,
+  count(*) FILTER (WHERE ActionCanonical = 'maintain') AS MaintainCount,
+  count(*) FILTER (WHERE ActionCanonical = 'review') AS ReviewCount,
+  count(*) FILTER (WHERE RiskLevel = 'high') AS HighRiskCount,
+  count(*) FILTER (WHERE RiskLevel = 'medium') AS MediumRiskCount,
+  count(*) FILTER (WHERE Confidence >= 0.80) AS HighConfidenceCount,
+  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE Confidence >= 0.80) / count(*) ELSE 0.0 END
+    AS HighConfidenceShare
+FROM risk"""
+TOP_RISKS_SQL = _with(AD_FACT_CTE, _RISK) + """
+SELECT CAST(row_number() OVER (ORDER BY RiskScore DESC, PredictedROAS ASC, CampaignId ASC) AS INT) AS Rank,
+  CampaignId, RiskScore, PredictedROAS, RiskLevel
+FROM risk WHERE RiskLevel <> 'insufficient' QUALIFY Rank <= 3"""
+RECOMMENDATION_RISK_POINTS_SQL = _with(AD_FACT_CTE, _RISK) + " SELECT * FROM points"
+RISK_RANKING_SQL = _with(AD_FACT_CTE, _RISK) + """
+SELECT CAST(row_number() OVER (ORDER BY p.RiskScore100 DESC, abs(a.BudgetChangePct) DESC, p.CampaignId ASC) AS INT)
+  AS Rank, p.CampaignId, p.RiskScore100, a.BudgetChangePct, c.Class
+FROM points p JOIN actions a USING (CampaignId) JOIN classes c USING (CampaignId)
+WHERE p.RiskScore100 > 0 QUALIFY Rank <= 10"""
+PORTFOLIO_TOTALS_SQL = _with(AD_FACT_CTE, HOLIDAY_CTE.replace("days AS", "cdays AS").replace(
+    "FROM days d", "FROM cdays d"), _RISK) + """,
+catsum AS (""" + _summary("Category, Season", "fcal") + """),
+topcat AS (SELECT Category, Season FROM catsum ORDER BY ROAS DESC, Category, Season LIMIT 1)
+SELECT count(*) AS Campaigns, sum(p.CurrentSpend) AS TotalCurrentSpend, sum(p.OptimizedPortfolioBudget) AS TotalAllocated,
+  sum(b.PredictedRevenue) AS TotalPredictedRevenue,
+  CASE WHEN sum(p.RecommendedBudget) <> 0 THEN sum(b.PredictedRevenue) / sum(p.RecommendedBudget) ELSE 0.0 END
+    AS PortfolioROAS,
+  count(*) FILTER (WHERE starts_with(g.RecommendedAction, 'Increase')) AS IncreaseActions,
+  count(*) FILTER (WHERE g.RecommendedAction = 'Reduce Budget') AS ReduceActions,
+  count(*) FILTER (WHERE g.ConfidenceLevel = 'High') AS HighConfidence,
+  count(*) FILTER (WHERE g.ConfidenceLevel = 'Low') AS LowConfidence,
+  count(*) FILTER (WHERE s.BudgetSpike) AS Spikes,
+  (SELECT Category FROM topcat) AS TopCategory, (SELECT Season FROM topcat) AS TopSeason
+FROM portfolio p JOIN guard g USING (CampaignId) JOIN spk s USING (CampaignId) JOIN best b USING (CampaignId)"""
+
+_PERIODS = r"""
+pr AS (SELECT *, coalesce(try_strptime(custom_start, '%Y-%m-%d'), try_strptime(custom_start, '%d.%m.%Y'),
+          try_strptime(custom_start, '%d/%m/%Y'), try_strptime(custom_start, '%m/%d/%Y'),
+          try_strptime(custom_start, '%Y/%m/%d'))::DATE AS cs,
+        coalesce(try_strptime(custom_end, '%Y-%m-%d'), try_strptime(custom_end, '%d.%m.%Y'),
+          try_strptime(custom_end, '%d/%m/%Y'), try_strptime(custom_end, '%m/%d/%Y'),
+          try_strptime(custom_end, '%Y/%m/%d'))::DATE AS ce,
+        as_of_date AS d, date_trunc('month', as_of_date)::DATE AS ms, date_trunc('quarter', as_of_date)::DATE AS qs,
+        date_trunc('year', as_of_date)::DATE AS ys, (as_of_date - CAST(isodow(as_of_date) - 1 AS INT)) AS mon
+      FROM budget_requests),
+pp AS (SELECT *, CASE preset
+    WHEN 'today' THEN d WHEN 'yesterday' THEN d - 1 WHEN 'this_week' THEN mon WHEN 'last_week' THEN mon - 7
+    WHEN 'last_7_days' THEN d - 6 WHEN 'last_30_days' THEN d - 29 WHEN 'last_60_days' THEN d - 59
+    WHEN 'last_90_days' THEN d - 89 WHEN 'this_month' THEN ms WHEN 'this_quarter' THEN qs WHEN 'this_year' THEN ys
+    WHEN 'last_month' THEN (ms - INTERVAL 1 MONTH)::DATE WHEN 'last_quarter' THEN (qs - INTERVAL 3 MONTH)::DATE
+    WHEN 'last_year' THEN (ys - INTERVAL 1 YEAR)::DATE
+    WHEN 'custom_range' THEN CASE WHEN cs IS NOT NULL AND ce IS NOT NULL THEN least(cs, ce) ELSE d - 29 END
+    ELSE d - 29 END AS StartDate,
+  CASE preset
+    WHEN 'today' THEN d WHEN 'yesterday' THEN d - 1 WHEN 'last_week' THEN mon - 1
+    WHEN 'last_month' THEN ms - 1 WHEN 'last_quarter' THEN qs - 1 WHEN 'last_year' THEN ys - 1
+    WHEN 'custom_range' THEN CASE WHEN cs IS NOT NULL AND ce IS NOT NULL THEN greatest(cs, ce) ELSE d END
+    ELSE d END AS EndDate,
+  NOT (preset IN ('today', 'yesterday', 'this_week', 'last_week', 'last_7_days', 'last_30_days', 'last_60_days',
+       'last_90_days', 'this_month', 'this_quarter', 'this_year', 'last_month', 'last_quarter', 'last_year')
+       OR (preset = 'custom_range' AND cs IS NOT NULL AND ce IS NOT NULL)) AS IsFallback
+  FROM pr),
+pc AS (SELECT *, CASE WHEN regexp_full_match(compare_start, '\d{4}-\d{2}-\d{2}')
+          THEN try_strptime(compare_start, '%Y-%m-%d')::DATE END AS ks,
+        CASE WHEN regexp_full_match(compare_end, '\d{4}-\d{2}-\d{2}')
+          THEN try_strptime(compare_end, '%Y-%m-%d')::DATE END AS ke,
+        date_trunc('month', StartDate)::DATE AS sm, date_trunc('quarter', StartDate)::DATE AS sq FROM pp),
+cmp AS (SELECT *, CASE comparison
+    WHEN 'previous_period' THEN StartDate - CAST(EndDate - StartDate + 1 AS INT)
+    WHEN 'previous_month' THEN (sm - INTERVAL 1 MONTH)::DATE WHEN 'previous_quarter' THEN (sq - INTERVAL 3 MONTH)::DATE
+    WHEN 'previous_year' THEN (StartDate - INTERVAL 1 YEAR)::DATE WHEN 'previous_year_ytd' THEN (StartDate - INTERVAL 1 YEAR)::DATE
+    WHEN 'custom_comparison' THEN CASE WHEN ks IS NOT NULL AND ke IS NOT NULL THEN least(ks, ke) END END AS CompareStart,
+  CASE comparison
+    WHEN 'previous_period' THEN StartDate - 1 WHEN 'previous_month' THEN sm - 1 WHEN 'previous_quarter' THEN sq - 1
+    WHEN 'previous_year' THEN (EndDate - INTERVAL 1 YEAR)::DATE WHEN 'previous_year_ytd' THEN (EndDate - INTERVAL 1 YEAR)::DATE
+    WHEN 'custom_comparison' THEN CASE WHEN ks IS NOT NULL AND ke IS NOT NULL THEN greatest(ks, ke) END END AS CompareEnd
+  FROM pc)"""
+
+DATE_PRESETS_SQL = "WITH " + _PERIODS.strip() + " SELECT request_id, StartDate, EndDate, IsFallback FROM pp"
+COMPARISON_RANGES_SQL = "WITH " + _PERIODS.strip() + """
+SELECT request_id, CompareStart, CompareEnd,
+  coalesce(CompareStart IS NOT NULL AND CompareEnd IS NOT NULL
+           AND CompareEnd - CompareStart = EndDate - StartDate, FALSE) AS SameLength FROM cmp"""
+REQUEST_PERIOD_KPIS_SQL = _with(AD_FACT_CTE, _PERIODS) + """,
+tot AS (SELECT c.request_id,
+    sum(f.Spend) FILTER (WHERE f.Date BETWEEN c.StartDate AND c.EndDate) AS Spend,
+    sum(f.ConversionValue) FILTER (WHERE f.Date BETWEEN c.StartDate AND c.EndDate) AS Revenue,
+    sum(f.Conversions) FILTER (WHERE f.Date BETWEEN c.StartDate AND c.EndDate) AS Conversions,
+    count(DISTINCT f.Date) FILTER (WHERE f.Date BETWEEN c.StartDate AND c.EndDate) AS days,
+    sum(f.Spend) FILTER (WHERE f.Date BETWEEN c.CompareStart AND c.CompareEnd) AS PSpend,
+    sum(f.ConversionValue) FILTER (WHERE f.Date BETWEEN c.CompareStart AND c.CompareEnd) AS PRevenue,
+    sum(f.Conversions) FILTER (WHERE f.Date BETWEEN c.CompareStart AND c.CompareEnd) AS PConversions,
+    count(DISTINCT f.Date) FILTER (WHERE f.Date BETWEEN c.CompareStart AND c.CompareEnd) AS pdays
+  FROM cmp c LEFT JOIN fact f
+    ON (len(c.campaign_filter) = 0 OR list_contains(c.campaign_filter, f.Campaign))
+   AND (len(c.channel_filter) = 0 OR list_contains(c.channel_filter, f.Channel))
+   AND (f.Date BETWEEN c.StartDate AND c.EndDate OR f.Date BETWEEN c.CompareStart AND c.CompareEnd)
+  GROUP BY c.request_id),
+k AS (SELECT c.request_id, coalesce(t.Spend, 0.0) AS Spend, coalesce(t.Revenue, 0.0) AS Revenue,
+    coalesce(t.Conversions, 0.0) AS Conversions,
+    least(greatest(coalesce(t.days, 0) / (c.EndDate - c.StartDate + 1), 0.0), 1.0) AS Coverage,
+    CASE WHEN c.CompareStart IS NOT NULL THEN coalesce(t.PSpend, 0.0) END AS PrevSpend,
+    CASE WHEN c.CompareStart IS NOT NULL THEN coalesce(t.PRevenue, 0.0) END AS PrevRevenue,
+    CASE WHEN c.CompareStart IS NOT NULL THEN coalesce(t.PConversions, 0.0) END AS PrevConversions,
+    CASE WHEN c.CompareStart IS NOT NULL THEN
+      least(greatest(coalesce(t.pdays, 0) / (c.CompareEnd - c.CompareStart + 1), 0.0), 1.0) END AS PrevCoverage
+  FROM cmp c LEFT JOIN tot t USING (request_id)),
+r AS (SELECT *, CASE WHEN Spend = 0 THEN 0.0 ELSE Revenue / Spend END AS ROAS,
+    CASE WHEN PrevSpend IS NULL THEN NULL WHEN PrevSpend = 0 THEN 0.0 ELSE PrevRevenue / PrevSpend END AS PrevROAS
+  FROM k)
+SELECT request_id, Spend, Revenue, Conversions, ROAS, Coverage, PrevSpend, PrevRevenue, PrevConversions, PrevROAS,
+  PrevCoverage,
+  CASE WHEN Coverage >= 0.8 AND PrevCoverage >= 0.8 AND PrevSpend <> 0 THEN (Spend - PrevSpend) / abs(PrevSpend) * 100 END
+    AS SpendChangePct,
+  CASE WHEN Coverage >= 0.8 AND PrevCoverage >= 0.8 AND PrevRevenue <> 0 THEN (Revenue - PrevRevenue) / abs(PrevRevenue) * 100 END
+    AS RevenueChangePct,
+  CASE WHEN Coverage >= 0.8 AND PrevCoverage >= 0.8 AND PrevROAS <> 0 THEN (ROAS - PrevROAS) / abs(PrevROAS) * 100 END
+    AS ROASChangePct
+FROM r"""
+
+BY_QUERY.update({
+    "recommendation_risk": RECOMMENDATION_RISK_SQL,
+    "action_summary": ACTION_SUMMARY_SQL,
+    "top_risks": TOP_RISKS_SQL,
+    "recommendation_risk_points": RECOMMENDATION_RISK_POINTS_SQL,
+    "risk_ranking": RISK_RANKING_SQL,
+    "portfolio_totals": PORTFOLIO_TOTALS_SQL,
+    "date_presets": DATE_PRESETS_SQL,
+    "comparison_ranges": COMPARISON_RANGES_SQL,
+    "request_period_kpis": REQUEST_PERIOD_KPIS_SQL,
+})

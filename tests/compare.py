@@ -33,6 +33,14 @@ KEYS = {
     "naive_budget_scenarios": ["CampaignId", "ScenarioFactor"], "best_scenario": ["CampaignId"],
     "budget_actions": ["CampaignId"], "budget_spike_flag": ["CampaignId"], "budget_clamp": ["CampaignId"],
     "model_confidence": ["CampaignId"], "question_language": ["question_id"],
+    "baseline_uplift": ["CampaignId"], "confidence_guardrail": ["CampaignId"], "portfolio_allocation": ["CampaignId"],
+    "recommendation_classes": ["CampaignId"], "class_totals": ["Class"], "metric_ranking": ["Metric", "Rank"],
+    "budget_plan": ["request_id", "CampaignId"], "plan_interpolation": ["request_id", "CampaignId"],
+    "plan_totals": ["request_id"], "new_campaign_proposals": ["ProposalId"], "campaign_top_lists": ["List", "Rank"],
+    "campaign_comparison": ["Campaign"], "anonymize_outputs": ["Kind", "Value"],
+    "recommendation_risk": ["CampaignId"], "action_summary": [], "top_risks": ["Rank"],
+    "recommendation_risk_points": ["CampaignId"], "risk_ranking": ["Rank"], "portfolio_totals": [],
+    "date_presets": ["request_id"], "comparison_ranges": ["request_id"], "request_period_kpis": ["request_id"],
 }
 
 
@@ -48,6 +56,10 @@ def duckdb_result(sql: str, folder: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
+        return str([_norm(x) for x in list(v)])
+    if v is pd.NaT:
+        return None
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "isoformat") and not isinstance(v, str):
