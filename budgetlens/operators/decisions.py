@@ -266,23 +266,24 @@ def class_report(classes: DataFrame, per_class: int = 5) -> DataFrame:
     """Top rows of every class, classes in a fixed order, with class counts and uplift totals.
 
     Decreases are ordered by the size of the cut, other classes by the change, then
-    priority points and profit uplift; the ranking window is partitioned by class and
-    bounded to the top rows by the filter that follows it.
+    priority points and profit uplift.  Each class is one top-k (a bounded ordered take
+    per class) rather than a window over all rows of a class.
     """
     c = F.coalesce(F.col("BudgetChangePct"), F.lit(0.0))
-    order_key = F.when(F.col("Class") == "decrease", F.abs(c)).otherwise(c)
-    w = Window.partitionBy("Class").orderBy(order_key.desc(), F.desc("PriorityPoints"),
-                                            F.desc_nulls_last("ProfitUplift"), F.asc("CampaignId"))
-    ranked = classes.withColumn("ClassRank", F.row_number().over(w)).filter(F.col("ClassRank") <= per_class)
     totals = class_totals(classes).select(
         "Class", F.col("Campaigns").alias("ClassCampaigns"), F.col("RevenueUplift").alias("ClassRevenueUplift"),
         F.col("ProfitUplift").alias("ClassProfitUplift"), F.col("ConversionUplift").alias("ClassConversionUplift"))
-    order_map = F.create_map(*[x for i, k in enumerate(CLASS_ORDER) for x in (F.lit(k), F.lit(i + 1))])
-    return (ranked.join(totals, "Class")
-            .select(order_map[F.col("Class")].alias("ClassOrder"), "Class", "ClassRank", "CampaignId",
-                    "RecommendedAction", "BudgetChangePct", "PredictedROAS", "RevenueUplift", "ProfitUplift",
-                    "Priority", "PriorityPoints", "ClassCampaigns", "ClassRevenueUplift", "ClassProfitUplift",
-                    "ClassConversionUplift"))
+    parts = None
+    for i, name in enumerate(CLASS_ORDER, start=1):
+        key = F.abs(c) if name == "decrease" else c
+        order = [key.desc(), F.desc("PriorityPoints"), F.desc_nulls_last("ProfitUplift"), F.asc("CampaignId")]
+        part = top_n(classes.filter(F.col("Class") == name), order, per_class, "ClassRank").withColumn(
+            "ClassOrder", F.lit(i))
+        parts = part if parts is None else parts.unionByName(part)
+    return (parts.join(F.broadcast(totals), "Class")  # at most five rows
+            .select("ClassOrder", "Class", "ClassRank", "CampaignId", "RecommendedAction", "BudgetChangePct",
+                    "PredictedROAS", "RevenueUplift", "ProfitUplift", "Priority", "PriorityPoints", "ClassCampaigns",
+                    "ClassRevenueUplift", "ClassProfitUplift", "ClassConversionUplift"))
 
 
 def portfolio_totals(allocation: DataFrame, actions: DataFrame, guardrail: DataFrame, spikes: DataFrame,

@@ -15,7 +15,7 @@ from budgetlens.operators import (
 )
 from budgetlens.plans import export, publish
 from budgetlens.plans.tables import Tables
-from budgetlens.session import cut_lineage, new_work_dir
+from budgetlens.session import cut_lineage, new_work_dir, store_and_read
 from budgetlens.sources import ads_fact as ads
 from budgetlens.sources.holidays import holiday_calendar
 from budgetlens.streaming.ingest import read_stored_fact
@@ -24,7 +24,12 @@ from budgetlens.streaming.ingest import read_stored_fact
 # --- Loading ----------------------------------------------------------------------------
 
 def ads_fact_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).fact
+    """Load the ad fact: quarantine rows with invalid dates (with the reason), write the fact
+    partitioned by Date (a rerun replaces only the Dates it carries) and return the stored fact."""
+    t = Tables(spark, folder)
+    work = new_work_dir(spark, "ads-fact")
+    ads.quarantine_ad_rows(t.ad_rows).write.mode("overwrite").parquet(f"{work}/quarantine")
+    return store_and_read(t.fact, f"{work}/fact", ["Date"])
 
 
 def ad_rows_quality_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +37,9 @@ def ad_rows_quality_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def web_analytics_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).web
+    """Daily web-analytics totals, written partitioned by Date; returns the stored rows."""
+    t = Tables(spark, folder)
+    return store_and_read(t.web, f"{new_work_dir(spark, 'web-analytics')}/daily", ["Date"])
 
 
 def holiday_calendar_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,8 +101,10 @@ def holiday_impact_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily report, written partitioned by its analysis period; returns the stored rows."""
     t = Tables(spark, folder)
-    return reports.daily_report(t.fact, t.holiday_dim)
+    return store_and_read(reports.daily_report(t.fact, t.holiday_dim), f"{new_work_dir(spark, 'daily-report')}/daily",
+                          ["AnalysisStartDate", "AnalysisEndDate"])
 
 
 def weekly_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,8 +423,17 @@ def scenario_attributions_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- Anonymisation and questions ----------------------------------------------------------
 
 def anonymize_outputs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the shared pseudonym map and write anonymised copies of the published tables
+    (the originals are never touched); returns the map."""
     t = Tables(spark, folder)
-    return anonymize.pseudonym_map(t.fact, t.web)
+    mapping = cut_lineage(anonymize.pseudonym_map(t.fact, t.web))
+    work = new_work_dir(spark, "anonymised")
+    named = {"Campaign": "Campaign", "Category": "Category", "Channel": "Channel", "ProductGroup": "Product"}
+    tables = {**report_outputs(t), "web_analytics_load": t.web}
+    for name, df in tables.items():
+        cols = {c: k for c, k in named.items() if c in df.columns}
+        anonymize.anonymize_table(df, mapping, cols).write.mode("overwrite").parquet(f"{work}/{name}")
+    return mapping
 
 
 def question_scrub_job(spark: SparkSession, folder: str) -> DataFrame:

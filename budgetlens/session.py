@@ -101,3 +101,22 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def store_and_read(df, path: str, partition_cols: list[str] | None = None, dynamic: bool = True):
+    """Write ``df`` (optionally partitioned) and return the stored rows with ``df``'s schema.
+
+    With ``dynamic`` only the partitions present in ``df`` are replaced on rerun.  The
+    rebalance hint lets adaptive execution group rows by partition value while splitting
+    oversized values and merging small ones, so files are neither tiny nor huge.
+    Reading back with the declared schema keeps partition columns' types and order.
+    """
+    out = df.hint("rebalance", *partition_cols) if partition_cols else df
+    writer = out.write.mode("overwrite")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

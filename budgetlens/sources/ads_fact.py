@@ -113,7 +113,7 @@ def touched_dates(batch_raw: DataFrame) -> DataFrame:
 
 def write_fact(fact: DataFrame, path: str) -> None:
     """Write the fact partitioned by Date; only the Dates present in ``fact`` are replaced."""
-    (fact.repartition("Date").write.mode("overwrite")
+    (fact.hint("rebalance", "Date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("Date").parquet(path))
 
 

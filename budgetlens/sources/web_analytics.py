@@ -53,5 +53,5 @@ def web_analytics_load(raw: DataFrame) -> DataFrame:
 
 
 def write_web_analytics(df: DataFrame, path: str) -> None:
-    (df.repartition("Date").write.mode("overwrite")
+    (df.hint("rebalance", "Date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("Date").parquet(path))
