@@ -7,17 +7,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from budgetlens.sources import landed
-from budgetlens.sources.ads_fact import ads_fact_load
+from budgetlens.sources.ads_fact import FACT_COLUMNS, FACT_SCHEMA, ads_fact_load
 from budgetlens.sources.holidays import holiday_calendar
 from budgetlens.sources.web_analytics import web_analytics_load
 
 
 class Tables:
-    """Lazily read tables of ``folder`` and the clean inputs derived from them."""
+    """Lazily read tables of ``folder`` and the clean inputs derived from them.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``fact_path`` points at a stored ad fact (written partitioned by Date by the load
+    job).  Jobs then read it instead of re-deriving the fact from the landed rows, and
+    Date filters prune partitions at the scan.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fact_path: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.fact_path = fact_path
 
     def raw(self, name: str) -> DataFrame:
         return landed.read_table(self.spark, self.folder, name)
@@ -28,6 +34,8 @@ class Tables:
 
     @cached_property
     def fact(self) -> DataFrame:
+        if self.fact_path:
+            return self.spark.read.schema(FACT_SCHEMA).parquet(self.fact_path).select(*FACT_COLUMNS)
         return ads_fact_load(self.ad_rows)
 
     @cached_property

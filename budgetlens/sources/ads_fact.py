@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from budgetlens.functions.columns import (
     adgroup_category, adgroup_product, blank_to, campaign_type,
@@ -22,6 +23,15 @@ FACT_COLUMNS = ["Date", "CampaignId", "Campaign", "Channel", "AdGroupId", "AdGro
                 "Impressions", "Clicks", "Conversions", "ConversionValue", "Spend",
                 "Category", "ProductGroup", "CampaignType"]
 
+FACT_SCHEMA = StructType([
+    StructField("Date", DateType()), StructField("CampaignId", LongType()), StructField("Campaign", StringType()),
+    StructField("Channel", StringType()), StructField("AdGroupId", LongType()), StructField("AdGroup", StringType()),
+    StructField("Impressions", LongType()), StructField("Clicks", LongType()),
+    StructField("Conversions", DoubleType()), StructField("ConversionValue", DoubleType()),
+    StructField("Spend", DoubleType()), StructField("Category", StringType()),
+    StructField("ProductGroup", StringType()), StructField("CampaignType", StringType()),
+])
+
 _PAYLOAD = ["Campaign", "Channel", "AdGroup", "Impressions", "Clicks", "Conversions",
             "ConversionValue", "Spend"]
 
@@ -106,23 +116,35 @@ def ads_fact_upsert(existing_with_fetch: DataFrame, batch_raw: DataFrame) -> Dat
     return merged.select(*FACT_COLUMNS, "FetchedAt")
 
 
-def touched_dates(batch_raw: DataFrame) -> DataFrame:
-    """Distinct valid Dates of a batch: the fact partitions an upsert must rewrite."""
-    return (clean_ad_rows(batch_raw).select("Date").filter(F.col("Date").isNotNull()).distinct())
+# Hash sub-partitions under Date for the stored fact.  A day of a large account is big;
+# with buckets, a late row rewrites one (Date, Bucket) leaf instead of the whole day.
+DEFAULT_FACT_BUCKETS = 1
+
+
+def fact_bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("CampaignId", "AdGroupId"), F.lit(buckets)).cast("int")
+
+
+def touched_partitions(batch_raw: DataFrame, buckets: int = DEFAULT_FACT_BUCKETS) -> DataFrame:
+    """Distinct (Date, Bucket) of a batch's valid rows: the stored leaves an upsert rewrites."""
+    return (clean_ad_rows(batch_raw).filter(F.col("Date").isNotNull())
+            .select("Date", fact_bucket(buckets).alias("Bucket")).distinct())
 
 
-def write_fact(fact: DataFrame, path: str) -> None:
-    """Write the fact partitioned by Date; only the Dates present in ``fact`` are replaced."""
-    (fact.hint("rebalance", "Date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("Date").parquet(path))
+def write_fact(fact: DataFrame, path: str, buckets: int = DEFAULT_FACT_BUCKETS) -> None:
+    """Write the fact partitioned by Date (and hash Bucket); only leaves present in ``fact`` are replaced."""
+    out = fact.withColumn("Bucket", fact_bucket(buckets))
+    (out.hint("rebalance", "Date", "Bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("Date", "Bucket").parquet(path))
 
 
 def upsert_into_stored_fact(spark, fact_path: str, batch_raw: DataFrame,
-                            quarantine_path: str | None = None) -> None:
-    """Apply a batch to a stored, Date-partitioned fact, rewriting only touched Dates.
+                            quarantine_path: str | None = None, buckets: int = DEFAULT_FACT_BUCKETS) -> None:
+    """Apply a batch to a stored fact, rewriting only the (Date, Bucket) leaves it touches.
 
-    Safe to rerun after a failure: the merge is idempotent and each Date partition is
-    replaced as a whole by the dynamic partition overwrite.
+    Safe to rerun after a failure: the merge is idempotent and each leaf is replaced
+    as a whole by the dynamic partition overwrite.  The touched-leaf table is small
+    (bounded by days x buckets), so the semi-join lets Spark prune stored partitions.
     """
     from pyspark.errors import AnalysisException
 
@@ -130,19 +152,19 @@ def upsert_into_stored_fact(spark, fact_path: str, batch_raw: DataFrame,
 
     if quarantine_path:
         quarantine_ad_rows(batch_raw).write.mode("append").parquet(quarantine_path)
-    dates = touched_dates(batch_raw)
+    touched = touched_partitions(batch_raw, buckets)
     try:
         stored = spark.read.parquet(fact_path)
-        stored = stored.join(dates, "Date", "left_semi")
     except AnalysisException:  # first load: nothing stored yet
         stored = None
     if stored is None:
         merged = ads_fact_with_fetch_time(batch_raw)
     else:
-        merged = ads_fact_upsert(stored, batch_raw)
-    # The merge reads the partitions it rewrites, so materialise it before writing.
-    merged = cut_lineage(merged)
-    write_fact(merged, fact_path)
+        stored = stored.withColumn("Date", F.col("Date").cast("date")).join(touched, ["Date", "Bucket"], "left_semi")
+        merged = ads_fact_upsert(stored.drop("Bucket"), batch_raw)
+    # The merge reads the leaves it rewrites, so it is written out before the overwrite.
+    merged = cut_lineage(merged, "fact-merge")
+    write_fact(merged, fact_path, buckets)
 
 
 # --- Validation report --------------------------------------------------------------

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from budgetlens import schemas
-from budgetlens.sources.ads_fact import FACT_COLUMNS, upsert_into_stored_fact
+from budgetlens.sources.ads_fact import DEFAULT_FACT_BUCKETS, FACT_COLUMNS, upsert_into_stored_fact
 
 
 def ad_rows_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -24,12 +24,12 @@ def ad_rows_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 def start_ingest(spark: SparkSession, landing_dir: str, fact_dir: str, checkpoint_dir: str,
                  quarantine_dir: str | None = None, max_files_per_trigger: int = 1,
-                 available_now: bool = True):
+                 available_now: bool = True, buckets: int = DEFAULT_FACT_BUCKETS):
     """Start the ingest query; returns the ``StreamingQuery``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        upsert_into_stored_fact(batch.sparkSession, fact_dir, batch, quarantine_dir)
+        upsert_into_stored_fact(batch.sparkSession, fact_dir, batch, quarantine_dir, buckets)
 
     writer = (ad_rows_stream(spark, landing_dir, max_files_per_trigger).writeStream
               .foreachBatch(merge).option("checkpointLocation", checkpoint_dir))
@@ -40,4 +40,4 @@ def start_ingest(spark: SparkSession, landing_dir: str, fact_dir: str, checkpoin
 def read_stored_fact(spark: SparkSession, fact_dir: str) -> DataFrame:
     """The stored fact in the loader's column order (FetchedAt dropped)."""
     df = spark.read.parquet(fact_dir)
-    return df.withColumn("Date", df["Date"].cast("date")).select(*FACT_COLUMNS)
+    return df.withColumn("Date", df["Date"].cast("date")).select(*FACT_COLUMNS)  # FetchedAt, Bucket dropped

@@ -263,3 +263,23 @@ def test_reports_drop_nothing_and_label_zero_activity(spark):
                                               .otherwise(F.col("Impressions")))
     zero = reports.zero_activity_report(fact).collect()
     assert [(r.CampaignId, r.IssueType) for r in zero] == [(1, "Zero Impressions")]
+
+
+def test_stored_fact_upsert_with_buckets_rewrites_only_touched_leaves(spark):
+    from budgetlens.session import new_work_dir
+    from budgetlens.streaming.ingest import read_stored_fact
+
+    def rows(*rs):
+        return spark.createDataFrame(list(rs), schemas.AD_ROWS)
+
+    base = [ad_row(TS(2025, 1, 2), f"2025-01-0{d}", 1, "A", "SEARCH", ag, "C | P", 10 * ag, 1, 1.0, 5.0, 1_000_000)
+            for d in (1, 2) for ag in (10, 11, 12, 13)]
+    late = ad_row(TS(2025, 6, 1), "2025-01-01", 1, "A", "SEARCH", 12, "C | P", 999, 9, 9.0, 9.0, 9_000_000)
+    stale = ad_row(TS(2024, 1, 1), "2025-01-02", 1, "A", "SEARCH", 10, "C | P", 1, 1, 1.0, 1.0, 1)
+    path = new_work_dir(spark, "test-bucketed-fact")
+    ads_fact.upsert_into_stored_fact(spark, path, rows(*base), buckets=4)
+    ads_fact.upsert_into_stored_fact(spark, path, rows(late, stale), buckets=4)
+    ads_fact.upsert_into_stored_fact(spark, path, rows(late, stale), buckets=4)
+    got = sorted(tuple(r) for r in read_stored_fact(spark, path).collect())
+    want = sorted(tuple(r) for r in ads_fact.ads_fact_load(rows(*base, late, stale)).collect())
+    assert got == want and len(got) == 8
