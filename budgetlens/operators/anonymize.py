@@ -9,10 +9,11 @@ verified with one substring comparison.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from budgetlens.functions.columns import strip_ws
+from budgetlens.operators.ordering import ranked_within
 
 KIND_PREFIX = {"Campaign": "Demo Campaign", "Category": "Demo Category", "Channel": "Demo Channel",
                "Product": "Demo Product"}
@@ -31,11 +32,10 @@ def pseudonym_map(fact: DataFrame, web: DataFrame) -> DataFrame:
               .unionByName(web.select(F.lit("Campaign").alias("Kind"), F.col("Campaign").alias("Value"))))
     values = (values.select("Kind", strip_ws("Value").alias("Value"))
               .filter(F.col("Value").isNotNull() & (F.col("Value") != "")).distinct())
-    # The window runs over distinct names (one row per name), not over fact rows.
-    w = Window.partitionBy("Kind").orderBy("Value")
     prefix = F.create_map(*[x for k, p in KIND_PREFIX.items() for x in (F.lit(k), F.lit(p))])
-    return values.select("Kind", "Value", F.format_string("%s %03d", prefix[F.col("Kind")],
-                                                          F.row_number().over(w)).alias("Pseudonym"))
+    numbered = ranked_within(values, "Kind", "Value", "_n")
+    return numbered.select("Kind", "Value", F.format_string("%s %03d", prefix[F.col("Kind")], F.col("_n"))
+                           .alias("Pseudonym"))
 
 
 def apply_pseudonyms(df: DataFrame, mapping: DataFrame, columns: dict[str, str]) -> DataFrame:

@@ -7,7 +7,7 @@ Ratios are always ratios of the summed measures, never means of row ratios.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from budgetlens import DEFAULT_ROAS_TARGET
@@ -16,6 +16,7 @@ from budgetlens.functions.columns import (
     kpi_columns, ratio, ratio_or_null, roas_status,
 )
 from budgetlens.operators.calendar import with_calendar
+from budgetlens.operators.ordering import ranked_within
 
 MEASURE_SUMS = ["Impressions", "Clicks", "Spend", "Conversions", "ConversionValue"]
 KPI_NAMES = ["CTR", "CPC", "ConvRate", "CPA", "ROAS", "Profit"]
@@ -169,8 +170,7 @@ def filter_options(fact: DataFrame) -> DataFrame:
     vals = (fact.select(F.explode(F.array(*dims)).alias("x")).select("x.*")
             .filter(F.col("Value").isNotNull()).distinct())
     # Spark compares strings by their UTF-8 bytes, which is code point order.
-    w = Window.partitionBy("Dimension").orderBy("Value")
-    return vals.withColumn("Position", F.row_number().over(w))
+    return ranked_within(vals, "Dimension", "Value", "Position")
 
 
 def adgroup_split(raw_ad_rows: DataFrame) -> DataFrame:

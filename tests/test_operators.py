@@ -283,3 +283,16 @@ def test_stored_fact_upsert_with_buckets_rewrites_only_touched_leaves(spark):
     got = sorted(tuple(r) for r in read_stored_fact(spark, path).collect())
     want = sorted(tuple(r) for r in ads_fact.ads_fact_load(rows(*base, late, stale)).collect())
     assert got == want and len(got) == 8
+
+
+def test_ranked_within_equals_ordered_numbering(spark):
+    from budgetlens.operators.ordering import ranked_within
+
+    vals = [("a", f"v{i:03d}") for i in range(50)] + [("b", "ÿ"), ("b", "Z"), ("b", " z"), ("c", "x")]
+    df = spark.createDataFrame(vals, "g string, v string")
+    got = {(r.g, r.v): r.Position for r in ranked_within(df, "g", "v", partitions=5).collect()}
+    want = {}
+    for g in {g for g, _ in vals}:
+        for i, v in enumerate(sorted((v for gg, v in vals if gg == g), key=lambda s: s.encode()), start=1):
+            want[(g, v)] = i
+    assert got == want
