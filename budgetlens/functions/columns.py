@@ -193,3 +193,29 @@ def action_canonical(action) -> Column:
             .when(F.instr(a, "maintain") > 0, "maintain")
             .when(F.instr(a, "review") > 0, "review")
             .otherwise("unknown"))
+
+
+def first_column(df, candidates: list[str]) -> str | None:
+    """The first candidate present in ``df``, matching case-, space- and underscore-insensitively."""
+    def norm(name: str) -> str:
+        return name.lower().replace(" ", "").replace("_", "")
+
+    present = {norm(c): c for c in reversed(df.columns)}
+    for cand in candidates:
+        if norm(cand) in present:
+            return present[norm(cand)]
+    return None
+
+
+# Letters folded to ASCII in slugs: Turkish and Latin-1 letters with their base letter;
+# letters without an ASCII base and the combining dot (from lower-casing 'İ') are removed.
+SLUG_FROM = "çğıöşüàáâãäåèéêëìíîïòóôõùúûýÿñßæøœ̇"
+SLUG_TO = "cgiosu" "aaaaaa" "eeee" "iiii" "oooo" "uuu" "yy" "n"
+
+
+def slug(c, max_len: int = 42, default: str = "genel") -> Column:
+    """Lower-case ASCII slug: letters folded, other runs of characters become '-'."""
+    t = F.translate(F.lower(strip_ws(F.coalesce(col(c), F.lit("")))), SLUG_FROM, SLUG_TO)
+    t = F.regexp_replace(F.regexp_replace(t, "[^a-z0-9]+", "-"), "^-+|-+$", "")
+    t = F.substring(t, 1, max_len)
+    return F.when(t == "", F.lit(default)).otherwise(t)

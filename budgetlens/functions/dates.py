@@ -103,3 +103,13 @@ def comparison_range(kind, start, end, compare_start, compare_end) -> dict[str,
 def days_between(start, end) -> Column:
     """Days in an inclusive range."""
     return F.datediff(_c(end), _c(start)) + 1
+
+
+def validate_date_range(start: str, end: str) -> tuple:
+    """Parse an ISO date range given as parameters; raises ValueError when unreadable or reversed."""
+    import datetime as dt
+
+    s, e = dt.date.fromisoformat(str(start).strip()), dt.date.fromisoformat(str(end).strip())
+    if s > e:
+        raise ValueError(f"start date {s} is after end date {e}")
+    return s, e

@@ -312,3 +312,28 @@ def portfolio_totals(allocation: DataFrame, actions: DataFrame, guardrail: DataF
                       .alias("PortfolioROAS"),
                       "IncreaseActions", "ReduceActions", "HighConfidence", "LowConfidence", "Spikes",
                       "TopCategory", "TopSeason")
+
+
+def top_opportunities(risk: DataFrame, rows: DataFrame, best: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` active recommendations with the highest opportunity score (ties: higher ROAS).
+
+    The opportunity score is the scenario score when present, else predicted profit, else
+    the revenue uplift percentage.
+    """
+    from budgetlens.functions.columns import first_column
+
+    j = (risk.filter(F.col("RiskLevel") != "insufficient").select("CampaignId", "PredictedROAS", "RiskLevel")
+         .join(best.drop("PredictedROAS"), "CampaignId", "left")
+         .join(rows.select("CampaignId", "RevenueUpliftPct"), "CampaignId", "left"))
+    score = first_column(j, ["OptimizationScore", "Score", "PredictedProfit", "RevenueUpliftPct"])
+    j = j.withColumn("OpportunityScore", F.coalesce(F.col(score).cast("double"), F.lit(0.0)))
+    order = [F.desc("OpportunityScore"), F.desc("PredictedROAS"), F.asc("CampaignId")]
+    return top_n(j, order, n).select("Rank", "CampaignId", "OpportunityScore", "PredictedROAS", "RiskLevel")
+
+
+def confidence_from_history(history_rows, model_r2) -> F.Column:
+    """Confidence from history length and model fit: High >= 90 rows and R2 >= 0.60,
+    Medium >= 30 rows and R2 >= 0.30, else Low."""
+    h = F.greatest(F.coalesce(F.col(history_rows).cast("double"), F.lit(0.0)), F.lit(0.0))
+    r2 = F.coalesce(F.col(model_r2).cast("double"), F.lit(0.0))
+    return F.when((h >= 90) & (r2 >= 0.60), "High").when((h >= 30) & (r2 >= 0.30), "Medium").otherwise("Low")

@@ -305,3 +305,21 @@ def campaign_top_lists(aggregate: DataFrame, target: float = DEFAULT_ROAS_TARGET
 
     return ranked(opp, "opportunity", [F.desc("Profit"), F.desc("Revenue"), F.desc("ROAS"), F.asc("Campaign")]
                   ).unionByName(ranked(risk, "risk", [F.asc("ROAS"), F.desc("Spend"), F.asc("Campaign")]))
+
+
+def apply_dimension_filters(df: DataFrame, campaigns=None, categories=None, channels=None) -> DataFrame:
+    """Keep rows whose Campaign / Category / Channel is in the given lists; an empty list keeps all.
+
+    Long lists become a keyed semi-join instead of a huge IN predicate.
+    """
+    out = df
+    for column, values in (("Campaign", campaigns), ("Category", categories), ("Channel", channels)):
+        values = sorted(set(values or []))
+        if not values:
+            continue
+        if len(values) <= 1000:
+            out = out.filter(F.col(column).isin(values))
+        else:
+            keys = df.sparkSession.createDataFrame([(v,) for v in values], f"{column} string")
+            out = out.join(keys, column, "left_semi")
+    return out

@@ -605,3 +605,14 @@ def full_budget_run_job(spark: SparkSession, folder: str) -> DataFrame:
     })
     export.export_csv(spark, outputs, out_dir)
     return summary
+
+
+# --- Added jobs ---------------------------------------------------------------------------
+
+def top_opportunities_job(spark: SparkSession, folder: str) -> DataFrame:
+    d = Decisions(Tables(spark, folder))
+    return decisions.top_opportunities(d.risk, d.rows, d.best)
+
+
+def campaign_proposal_names_job(spark: SparkSession, folder: str) -> DataFrame:
+    return proposals.proposal_names(proposals.new_campaign_proposals(Tables(spark, folder).fact))

@@ -296,3 +296,20 @@ def test_ranked_within_equals_ordered_numbering(spark):
         for i, v in enumerate(sorted((v for gg, v in vals if gg == g), key=lambda s: s.encode()), start=1):
             want[(g, v)] = i
     assert got == want
+
+
+def test_slug_names_and_helpers(spark):
+    from budgetlens.functions.columns import first_column, slug
+    from budgetlens.functions.dates import validate_date_range
+    from budgetlens.operators.proposals import proposal_names
+
+    df = spark.createDataFrame([("PERFORMANCE_MAX", "Bebek Ürünleri", "Çay & Kahve", 1), ("İzmir", "", None, 2)],
+                               "Channel string, Category string, ProductGroup string, ProposalId int")
+    got = {r.ProposalId: r.ProposalName for r in proposal_names(df).collect()}
+    assert got[1] == "new-performance-max-bebek-urunleri-cay-kahve-test"
+    assert got[2] == "new-izmir-genel-genel-test"
+    assert first_column(df, ["opportunity score", "proposal_id"]) == "ProposalId"
+    assert validate_date_range("2026-01-01", "2026-01-31")[1] == D(2026, 1, 31)
+    with pytest.raises(ValueError):
+        validate_date_range("2026-02-01", "2026-01-31")
+    assert df.select(slug(F.lit("  --  "))).first()[0] == "genel"
