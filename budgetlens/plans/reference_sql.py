@@ -856,3 +856,6 @@ BY_QUERY.update({
     "comparison_ranges": COMPARISON_RANGES_SQL,
     "request_period_kpis": REQUEST_PERIOD_KPIS_SQL,
 })
+
+# Merging later fetches into a stored fact, in one batch or as a stream, ends in the same fact.
+BY_QUERY.update({"ads_fact_upsert": ADS_FACT_LOAD_SQL, "ads_stream_ingest": ADS_FACT_LOAD_SQL})

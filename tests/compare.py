@@ -40,6 +40,7 @@ KEYS = {
     "campaign_comparison": ["Campaign"], "anonymize_outputs": ["Kind", "Value"],
     "recommendation_risk": ["CampaignId"], "action_summary": [], "top_risks": ["Rank"],
     "recommendation_risk_points": ["CampaignId"], "risk_ranking": ["Rank"], "portfolio_totals": [],
+    "ads_fact_upsert": ["Date", "CampaignId", "AdGroupId"], "ads_stream_ingest": ["Date", "CampaignId", "AdGroupId"],
     "date_presets": ["request_id"], "comparison_ranges": ["request_id"], "request_period_kpis": ["request_id"],
 }
 

@@ -1,4 +1,4 @@
-"""Operator tests on small frames built here, including odd rows."""
+"""Operator tests on small frames built here (made-up rows, including odd ones)."""
 
 import datetime as dt
 
