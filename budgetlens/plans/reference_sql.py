@@ -859,3 +859,13 @@ BY_QUERY.update({
 
 # Merging later fetches into a stored fact, in one batch or as a stream, ends in the same fact.
 BY_QUERY.update({"ads_fact_upsert": ADS_FACT_LOAD_SQL, "ads_stream_ingest": ADS_FACT_LOAD_SQL})
+
+_EXPORTED = ["category_summary", "product_summary", "holiday_impact", "daily_report", "weekly_report",
+             "monthly_report", "zero_activity_report"]
+
+# Both exports report every report table with its row count; only non-empty ones are written.
+REPORT_EXPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS TableName, count(*) AS RowCount, count(*) > 0 AS Written FROM ({BY_QUERY[name]})"
+    for name in _EXPORTED)
+
+BY_QUERY.update({"csv_export": REPORT_EXPORT_SQL, "jdbc_export": REPORT_EXPORT_SQL})

@@ -41,6 +41,7 @@ KEYS = {
     "recommendation_risk": ["CampaignId"], "action_summary": [], "top_risks": ["Rank"],
     "recommendation_risk_points": ["CampaignId"], "risk_ranking": ["Rank"], "portfolio_totals": [],
     "ads_fact_upsert": ["Date", "CampaignId", "AdGroupId"], "ads_stream_ingest": ["Date", "CampaignId", "AdGroupId"],
+    "csv_export": ["TableName"], "jdbc_export": ["TableName"],
     "date_presets": ["request_id"], "comparison_ranges": ["request_id"], "request_period_kpis": ["request_id"],
 }
 
