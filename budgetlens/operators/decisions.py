@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from budgetlens import DEFAULT_ROAS_TARGET
-from budgetlens.functions.columns import action_canonical, ratio
+from budgetlens.functions.columns import action_canonical
 
 T = DEFAULT_ROAS_TARGET
 
