@@ -117,8 +117,12 @@ CONFIDENCE_SCORE = {"High": 0.90, "Medium": 0.65, "Low": 0.35}
 
 
 def confidence_score(level) -> F.Column:
+    """Numeric confidence of a level label (null for unknown labels)."""
     c = F.col(level) if isinstance(level, str) else level
-    return (F.when(c == "High", 0.90).when(c == "Medium", 0.65).when(c == "Low", 0.35))
+    out = None
+    for name, value in CONFIDENCE_SCORE.items():
+        out = F.when(c == name, value) if out is None else out.when(c == name, value)
+    return out
 
 
 def recommendation_risk(guardrail: DataFrame, actions: DataFrame, spikes: DataFrame,

@@ -598,8 +598,11 @@ def full_budget_run_job(spark: SparkSession, folder: str) -> DataFrame:
                                                                     "CampaignId")
     allocation = decisions.portfolio_allocation(recs)
     summary = text.recommendation_summary(best, rows, allocation)
+    totals = decisions.portfolio_totals(allocation, actions, guardrail, spikes, best,
+                                              reports.category_summary(t.fact, t.holiday_dim))
+    export.write_text(text.portfolio_commentary(totals), f"{out_dir}/portfolio_commentary", "Commentary")
     outputs.update({
-        "budget_scenarios": scen, "model_metrics": forecast.metrics_frame(spark, run),
+        "portfolio_totals": totals, "budget_scenarios": scen, "model_metrics": forecast.metrics_frame(spark, run),
         "feature_importance": forecast.feature_importance(spark, run), "recommendation_summary": summary,
         "new_campaign_proposals": proposals.new_campaign_proposals(t.fact),
     })
