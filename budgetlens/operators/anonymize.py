@@ -57,22 +57,25 @@ def apply_pseudonyms(df: DataFrame, mapping: DataFrame, columns: dict[str, str])
 def find_occurrences(texts: DataFrame, id_col: str, text_col: str, names: DataFrame) -> DataFrame:
     """Every (id, position, Value) where a name occurs in the text (1-based position).
 
-    All names are indexed by their first K characters, K = the shortest name length
-    capped at ``KEY_CHARS`` (one scalar read back to plan the job); every text position
-    yields one K-character key; candidates from the equi-join are verified in full.
+    Each name is indexed by its first min(length, KEY_CHARS) characters; every text
+    position yields one key per key length in use (at most KEY_CHARS lengths, read back
+    as a handful of integers to plan the job).  Keys are nearly unique, so the equi-join
+    produces few candidates, each verified in full.
     """
     names = names.filter(F.length("Value") > 0)
-    k = names.agg(F.min(F.length("Value"))).first()[0]
-    if k is None:
+    idx = names.select("*", F.least(F.length("Value"), F.lit(KEY_CHARS)).alias("_klen"))
+    idx = idx.withColumn("_key", F.substring("Value", 1, KEY_CHARS))
+    klens = sorted(r[0] for r in idx.select("_klen").distinct().collect())
+    if not klens:
         return texts.sparkSession.createDataFrame([], f"{id_col} long, _pos int, Value string")
-    k = min(int(k), KEY_CHARS)
-    idx = names.select("*", F.substring("Value", 1, k).alias("_key"))
-    pos = (texts.filter(F.length(text_col) >= k)
-           .select(id_col, text_col, F.explode(F.sequence(F.lit(1), F.length(text_col) - k + 1)).alias("_pos"))
-           .withColumn("_key", F.substring(F.col(text_col), F.col("_pos"), k)))
-    cand = pos.join(idx, "_key")
+    pos = (texts.filter(F.length(text_col) >= klens[0])
+           .select(id_col, text_col, F.explode(F.sequence(F.lit(1), F.length(text_col) - klens[0] + 1)).alias("_pos"))
+           .select("*", F.explode(F.array(*[F.lit(k) for k in klens])).alias("_klen"))
+           .filter(F.col("_pos") + F.col("_klen") - 1 <= F.length(text_col))
+           .withColumn("_key", F.substring(F.col(text_col), F.col("_pos"), F.col("_klen"))))
+    cand = pos.join(idx, ["_klen", "_key"])
     hit = F.substring(F.col(text_col), F.col("_pos"), F.length("Value")) == F.col("Value")
-    return cand.filter(hit).drop("_key")
+    return cand.filter(hit).drop("_key", "_klen")
 
 
 def scrub_texts(texts: DataFrame, id_col: str, text_col: str, names: DataFrame) -> DataFrame:
