@@ -143,7 +143,10 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """All records of normalised archives, each found by its offset in the index."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(folder)
-        names = [field.split()[0] for field in RECORDS.split(", ")]
+        kinds = [*[pa.string()] * 5, pa.int64(), pa.binary()]
+        batch_of = lambda rows: pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
+            names=[field.split()[0] for field in RECORDS.split(", ")])
         for archive in (a for batch in batches for a in batch.column("archive").to_pylist()):
             with store.open_input_stream(f"{archive}.index", compression=None) as source:
                 index = [line.split(" ", 2) for line in source.read().decode().splitlines()]
@@ -153,11 +156,10 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                     rows.append(parse_record(zlib.decompress(source.read_at(int(length), int(offset)), 31)))
                     size += len(rows[-1][-1] or b"")
                     if size > 8 * BLOCK:
-                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
+                        yield batch_of(rows)
                         rows, size = [], 0
             if rows:
-                columns = zip(zip(*rows), [*[pa.string()] * 5, pa.int64(), pa.binary()])
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in columns], names=names)
+                yield batch_of(rows)
 
     return archives.mapInArrow(read, RECORDS)
 
