@@ -294,17 +294,18 @@ def campaign_top_lists(aggregate: DataFrame, target: float = DEFAULT_ROAS_TARGET
     """Top opportunity (ROAS >= target) and risk (ROAS < target) campaigns among those with spend."""
     active = aggregate.filter(F.col("Spend") > 0)
     cols = ["Campaign", "Spend", "Revenue", "Profit", "ROAS"]
+    by_gap = [F.asc("ROASGap"), F.desc("Spend"), F.asc("Campaign")]
     opp = (active.filter(F.col("ROAS") >= target)
            .orderBy(F.desc("Profit"), F.desc("Revenue"), F.desc("ROAS"), F.asc("Campaign")).limit(n))
     risk = (active.filter(F.col("ROAS") < target)
-            .orderBy(F.asc("ROASGap"), F.desc("Spend"), F.asc("Campaign")).limit(n))
+            .orderBy(*by_gap).limit(n))
 
     def ranked(df, name, order):
         w = Window.orderBy(*order)  # over at most n rows
         return df.select(F.lit(name).alias("List"), F.row_number().over(w).alias("Rank"), *cols)
 
     return ranked(opp, "opportunity", [F.desc("Profit"), F.desc("Revenue"), F.desc("ROAS"), F.asc("Campaign")]
-                  ).unionByName(ranked(risk, "risk", [F.asc("ROAS"), F.desc("Spend"), F.asc("Campaign")]))
+                  ).unionByName(ranked(risk, "risk", by_gap))
 
 
 def apply_dimension_filters(df: DataFrame, campaigns=None, categories=None, channels=None) -> DataFrame:

@@ -76,14 +76,16 @@ def best_scenario(scenarios: DataFrame, key: str = "CampaignId") -> DataFrame:
 
 
 def baseline_uplift(best: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Gain of each best scenario over the factor-1 scenario of the same campaign."""
+    """Gain of each best scenario over the factor-1 scenario of its own campaign, name and channel."""
+    own = [c for c in ("CampaignId", "Campaign", "Channel") if c in best.columns and c in scenarios.columns]
     base = (scenarios.filter(F.bround("ScenarioFactor", 4) == 1.0)
-            .groupBy("CampaignId").agg(F.min(F.struct("ScenarioFactor", "PredictedRevenue", "PredictedProfit",
-                                                      "PredictedConversions")).alias("_b"))
-            .select("CampaignId", F.col("_b.PredictedRevenue").alias("BaselinePredictedRevenue"),
+            .groupBy(*[F.col(c).alias(f"_{c}") for c in own])
+            .agg(F.min(F.struct("PredictedRevenue", "PredictedProfit", "PredictedConversions")).alias("_b"))
+            .select(*[f"_{c}" for c in own], F.col("_b.PredictedRevenue").alias("BaselinePredictedRevenue"),
                     F.col("_b.PredictedProfit").alias("BaselinePredictedProfit"),
                     F.col("_b.PredictedConversions").alias("BaselinePredictedConversions")))
-    j = best.join(base, "CampaignId", "left")
+    same = [best[c].eqNullSafe(base[f"_{c}"]) for c in own]  # a missing channel is a value like any other
+    j = best.join(base, same, "left").drop(*[f"_{c}" for c in own])
     z = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in
          ["BaselinePredictedRevenue", "BaselinePredictedProfit", "BaselinePredictedConversions"]}
     j = j.withColumns(z)

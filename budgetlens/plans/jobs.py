@@ -366,12 +366,18 @@ def forecast_training_rows(t: Tables) -> DataFrame:
         F.col("Target_Conversions_Next").isNotNull())
 
 
+def input_files(df: DataFrame) -> tuple:
+    """Names, sizes and change times of the files behind ``df``."""
+    found = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(sorted(map(tuple, found.collect())))
+
+
 def forecast_run(spark: SparkSession, folder: str, split: str = "hash",
                  params: forecast.ForecastParams = forecast.ForecastParams()) -> forecast.ForecastRun:
-    """Train and select once per (folder, split, params) in this process; later jobs reuse it."""
-    key = (folder, split, params)
+    """Train and select once per input files, split and params in this process; later jobs reuse it."""
+    t = Tables(spark, folder)
+    key = (input_files(t.ad_rows), input_files(t.raw("holidays")), split, params)
     if key not in _FORECAST_RUNS:
-        t = Tables(spark, folder)
         run = forecast.train_and_select(spark, forecast_training_rows(t), params, split)
         store = new_work_dir(spark, "forecast-models")
         forecast.save_selected(run, store)

@@ -1,14 +1,16 @@
 """Landed ad-group-day rows -> the clean ad fact.
 
 Grain of the fact: (Date, CampaignId, AdGroupId).  A grain may be fetched many times;
-the row with the latest ``fetched_at`` is the true one.  The choice is a single
-hash aggregation with map-side partial aggregation (``max`` of a struct led by the
-fetch time), so it needs no sort and no window and is not hurt by a hot campaign:
-one grain is one ad group on one day.
+the row with the latest ``fetched_at`` is the true one.  The choice is an
+aggregation (``max`` of a struct led by the fetch time) that combines repeated fetches
+before the shuffle, and is not hurt by a hot campaign: one grain is one ad group on one day.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
@@ -138,33 +140,57 @@ def write_fact(fact: DataFrame, path: str, buckets: int = DEFAULT_FACT_BUCKETS)
      .option("partitionOverwriteMode", "dynamic").partitionBy("Date", "Bucket").parquet(path))
 
 
-def upsert_into_stored_fact(spark, fact_path: str, batch_raw: DataFrame,
-                            quarantine_path: str | None = None, buckets: int = DEFAULT_FACT_BUCKETS) -> None:
-    """Apply a batch to a stored fact, rewriting only the (Date, Bucket) leaves it touches.
+def stored_table(spark, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if no complete table was ever written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
-    Safe to rerun after a failure: the merge is idempotent and each leaf is replaced
-    as a whole by the dynamic partition overwrite.  The touched-leaf table is small
-    (bounded by days x buckets), so the semi-join lets Spark prune stored partitions.
-    """
-    from pyspark.errors import AnalysisException
 
-    from budgetlens.session import cut_lineage
+def apply_merge(spark, fact_path: str, buckets: int) -> None:
+    """Put the last written merge into the fact, unless that was completed before.
 
+    Replacing a leaf first deletes it, so a crash can leave the fact without it.  The merge
+    beside the fact still has its rows, and is applied again before the fact is next read.
+    """
+    merge, applied = (stored_table(spark, f"{fact_path.rstrip('/')}.merge/{part}") for part in ("rows", "applied"))
+    if merge is None or merge.isEmpty():
+        return
+    number = merge.select("MergeId").first()
+    if applied is not None and applied.first() == number:
+        return
+    write_fact(merge.drop("MergeId"), fact_path, buckets)
+    done = spark.createDataFrame([number], "MergeId string").coalesce(1)
+    done.write.mode("overwrite").parquet(f"{fact_path.rstrip('/')}.merge/applied")
+
+
+def upsert_into_stored_fact(spark, fact_path: str, batch_raw: DataFrame, quarantine_path: str | None = None,
+                            buckets: int = DEFAULT_FACT_BUCKETS, batch_id: str | None = None) -> None:
+    """Apply a batch to a stored fact, rewriting only the (Date, Bucket) leaves it touches.
+
+    Safe to rerun after a failure at any point: an unfinished merge is completed first, and
+    merging is idempotent.  Quarantined rows of a batch with ``batch_id`` replace those that an
+    earlier attempt wrote.  The touched-leaf table is small (bounded by days x buckets), so the
+    semi-join lets Spark prune stored partitions.
+    """
     if quarantine_path:
-        quarantine_ad_rows(batch_raw).write.mode("append").parquet(quarantine_path)
+        target = f"{quarantine_path.rstrip('/')}/batch={batch_id or uuid.uuid4().hex}"
+        quarantine_ad_rows(batch_raw).write.mode("overwrite").parquet(target)
+    apply_merge(spark, fact_path, buckets)
     touched = touched_partitions(batch_raw, buckets)
-    try:
-        stored = spark.read.parquet(fact_path)
-    except AnalysisException:  # first load: nothing stored yet
-        stored = None
+    stored = stored_table(spark, fact_path)
     if stored is None:
         merged = ads_fact_with_fetch_time(batch_raw)
     else:
         stored = stored.withColumn("Date", F.col("Date").cast("date")).join(touched, ["Date", "Bucket"], "left_semi")
         merged = ads_fact_upsert(stored.drop("Bucket"), batch_raw)
     # The merge reads the leaves it rewrites, so it is written out before the overwrite.
-    merged = cut_lineage(merged, "fact-merge")
-    write_fact(merged, fact_path, buckets)
+    merged = merged.withColumn("MergeId", F.lit(uuid.uuid4().hex))
+    merged.write.mode("overwrite").parquet(f"{fact_path.rstrip('/')}.merge/rows")
+    apply_merge(spark, fact_path, buckets)
 
 
 # --- Validation report --------------------------------------------------------------

@@ -29,7 +29,7 @@ def start_ingest(spark: SparkSession, landing_dir: str, fact_dir: str, checkpoin
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        upsert_into_stored_fact(batch.sparkSession, fact_dir, batch, quarantine_dir, buckets)
+        upsert_into_stored_fact(batch.sparkSession, fact_dir, batch, quarantine_dir, buckets, str(batch_id))
 
     writer = (ad_rows_stream(spark, landing_dir, max_files_per_trigger).writeStream
               .foreachBatch(merge).option("checkpointLocation", checkpoint_dir))
