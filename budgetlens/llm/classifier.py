@@ -116,7 +116,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weights[used])], names=["slot", "weight"])
 
     hashed = labelled.mapInArrow(features, "label double, slots array<int>, counts array<int>")
-    found = (hashed.repartitionByRange(1, F.xxhash64("slots")).sortWithinPartitions(F.xxhash64("slots"), "label")
+    found = (hashed.repartition(1).sortWithinPartitions(F.xxhash64("slots"), "label")
              .mapInArrow(learn, "slot long, weight double").toPandas())
     weights = np.zeros(SLOTS + 1)
     weights[found["slot"]] = found["weight"]
