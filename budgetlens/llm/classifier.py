@@ -56,7 +56,7 @@ def ngram_slots(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return slots, np.concatenate([owner, owner[1:][same_text]])
 
 
-def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, passes: int = 3, alpha: float = 1.0,
+def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, passes: int = 6, alpha: float = 1.0,
           beta: float = 1.0, l1: float = 1e-3, l2: float = 1e-3) -> np.ndarray:
     """Weights (the last is the bias) after ``passes`` of follow-the-regularised-leader updates.
 
