@@ -77,7 +77,7 @@ class _Memo:
 class TextEncoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` of the file at ``path``."""
 
-    def __init__(self, path: str, remembered: int = 600_000) -> None:
+    def __init__(self, path: str, remembered: int = 400_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
