@@ -96,17 +96,20 @@ def open_ends(chunk: bytes) -> tuple[bytes, bytes | None, bytes | None]:
     return chunk[:first.start()], chunk[first.start():last], chunk[last + 1:]
 
 
-def join_parts(parts: list[tuple[bytes, bytes | None, bytes | None]], encode: TextEncoder) -> np.ndarray:
-    """Ids of a text from its chunks' (head, ids, tail): words cut apart are put together and encoded."""
-    words, runs = [b""], []
-    for head, ids, tail in parts:
-        words[-1] += head
-        if ids is not None:
-            runs.append(np.frombuffer(ids, "<u4"))
-            words.append(tail)
+def join_parts(texts: list[list[tuple]], encode: TextEncoder) -> list[np.ndarray]:
+    """Ids of texts from their chunks' (head, ids, tail): words cut apart are put together and encoded."""
+    words, runs = [], []
+    for parts in texts:
+        words.append(b"")
+        runs.append([])
+        for head, ids, tail in parts:
+            words[-1] += head
+            if ids is not None:
+                runs[-1].append(np.frombuffer(ids, "<u4"))
+                words.append(tail)
     joined, ends = encode.encode(words)
-    between = np.split(joined, ends[:-1])
-    return np.concatenate([x for pair in zip(between, [*runs, joined[:0]]) for x in pair])
+    between = iter(np.split(joined, ends[:-1]))
+    return [np.concatenate([x for run in [*own, joined[:0]] for x in (next(between), run)]) for own in runs]
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, columns: str = "token_ids binary",
@@ -157,34 +160,39 @@ def encode_texts(docs: DataFrame, tokenizer: str, columns: str = "token_ids bina
         """Rows come by digest, one that carries the chunk first."""
         encode, digest, found = encoder(tokenizer), None, {}
         for batch in batches:
-            rows = batch.to_pylist()
+            rows, fresh = batch.to_pylist(), {}
             for row in rows:
-                if row["digest"] is not None:
-                    if row["digest"] != digest:
-                        digest = row["digest"]
-                        head, inner, tail = open_ends(row["body"])
-                        ids = None if inner is None else encode.encode([inner])[0].astype("<u4").tobytes()
-                        found = {"head": head, "ids": ids, "tail": tail}
-                    row |= found | {"body": None}
-            yield batch_of(rows)
+                if row["digest"] is not None and row["digest"] != digest:
+                    digest = row["digest"]
+                    fresh[digest] = open_ends(row["body"])
+            ids, ends = encode.encode([inner or b"" for _, inner, _ in fresh.values()])
+            for (key, (head, inner, tail)), own in zip(fresh.items(), np.split(ids, ends[:-1])):
+                found[key] = {"head": head, "ids": None if inner is None else own.astype("<u4").tobytes(), "tail": tail}
+            yield batch_of([row | found.get(row["digest"], {}) | {"body": None} for row in rows])
+            found = {digest: found[digest]} if digest else {}  # it may go on in the next batch
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come by text and part; copies of a text may have sent their parts more than once."""
         encode = encoder(tokenizer)
         rows = (row for batch in batches for row in batch.to_pylist())
-        done = []
+        done, waiting = [], {}
+
+        def joined() -> pa.RecordBatch:
+            texts = join_parts(list(waiting.values()), encode)
+            ready = [{"text_key": key} | dict(zip(names, result(ids, encode))) for key, ids in zip(waiting, texts)]
+            return pa.RecordBatch.from_pylist(done + ready, short)
+
         for key, own in groupby(rows, lambda row: row["text_key"]):
             first = next(own)
             if first["digest"] is None:
                 done.append({"text_key": key} | {name: first[name] for name in names})
             else:
                 parts = {first["part"]: first} | {row["part"]: row for row in own}
-                ids = join_parts([(p["head"], p["ids"], p["tail"]) for p in parts.values()], encode)
-                done.append({"text_key": key} | dict(zip(names, result(ids, encode))))
-            if len(done) == 256:
-                yield pa.RecordBatch.from_pylist(done, short)
-                done = []
-        yield pa.RecordBatch.from_pylist(done, short)
+                waiting[key] = [(p["head"], p["ids"], p["tail"]) for p in parts.values()]
+            if len(done) + len(waiting) == 512:
+                yield joined()
+                done, waiting = [], {}
+        yield joined()
 
     short = to_arrow_schema(StructType.fromDDL(f"text_key string, {columns}"))
     met = (docs.select(F.col("text").cast("string")).mapInArrow(route, schema)
