@@ -73,10 +73,10 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str, cache: str | None = None, limit: int = 2048) -> DataFrame:
     """Bytes and tokens of every document; counts are kept in ``cache``, or a new folder of the run."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes")
+    docs = table(spark, folder, "documents").select("doc_id", "text", n_bytes)
     counted = token_counts.count_tokens(docs, tokenizer_file(), cache or new_work_dir(spark, "token-counts"))
-    return counted.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "n_tokens",
-                          (F.col("n_tokens") > limit).alias("over_limit"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
 def document_shards(spark: SparkSession, folder: str, count: int = 64) -> DataFrame:
