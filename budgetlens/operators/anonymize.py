@@ -1,19 +1,20 @@
 """Pseudonymisation of published outputs and checks that no original name leaks.
 
 Finding which campaign names occur inside free text is a substring search of many
-texts against many names.  Neither side is broadcast (both grow with the data):
-every name is indexed by its first ``KEY_CHARS`` characters, every text is exploded
-into its positions, and an equi-join on that key yields candidate matches that are
-verified with one substring comparison.
+texts against many names.  Neither side is broadcast (both grow with the data), and each
+distinct text is searched once.  A first join on short beginnings of names tells how long a
+name at a position may be; a second one compares exactly that piece of text with the names.
+So a position meets at most one candidate per name length, however many names begin alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from budgetlens.functions.columns import strip_ws
 from budgetlens.operators.ordering import ranked_within
+from budgetlens.session import cut_lineage
 
 KIND_PREFIX = {"Campaign": "Demo Campaign", "Category": "Demo Category", "Channel": "Demo Channel",
                "Product": "Demo Product"}
@@ -54,79 +55,86 @@ def apply_pseudonyms(df: DataFrame, mapping: DataFrame, columns: dict[str, str])
     return out
 
 
-def find_occurrences(texts: DataFrame, id_col: str, text_col: str, names: DataFrame) -> DataFrame:
-    """Every (id, position, Value) where a name occurs in the text (1-based position).
+def text_id(column: str) -> Column:
+    return F.sha2(F.col(column), 256)
 
-    Each name is indexed by its first min(length, KEY_CHARS) characters; every text
-    position yields one key per key length in use (at most KEY_CHARS lengths, read back
-    as a handful of integers to plan the job).  Keys are nearly unique, so the equi-join
-    produces few candidates, each verified in full.
+
+def distinct_texts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``_text_id, _text``: every text in ``columns`` once; nulls are left out."""
+    texts = df.select(F.explode(F.array(*columns)).alias("_text")).filter(F.col("_text").isNotNull()).distinct()
+    return texts.select(text_id("_text").alias("_text_id"), "_text")
+
+
+def find_occurrences(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """``_text_id``, ``_pos`` (from 1) and the columns of ``names`` wherever a name occurs in ``texts``.
+
+    Rows per position carry no text but the few characters of their key.
     """
     names = names.filter(F.length("Value") > 0)
-    idx = names.select("*", F.least(F.length("Value"), F.lit(KEY_CHARS)).alias("_klen"))
-    idx = idx.withColumn("_key", F.substring("Value", 1, KEY_CHARS))
-    klens = sorted(r[0] for r in idx.select("_klen").distinct().collect())
-    if not klens:
-        return texts.sparkSession.createDataFrame([], f"{id_col} long, _pos int, Value string")
-    pos = (texts.filter(F.length(text_col) >= klens[0])
-           .select(id_col, text_col, F.explode(F.sequence(F.lit(1), F.length(text_col) - klens[0] + 1)).alias("_pos"))
-           .select("*", F.explode(F.array(*[F.lit(k) for k in klens])).alias("_klen"))
-           .filter(F.col("_pos") + F.col("_klen") - 1 <= F.length(text_col))
-           .withColumn("_key", F.substring(F.col(text_col), F.col("_pos"), F.col("_klen"))))
-    cand = pos.join(idx, ["_klen", "_key"])
-    hit = F.substring(F.col(text_col), F.col("_pos"), F.length("Value")) == F.col("Value")
-    return cand.filter(hit).drop("_key", "_klen")
-
-
-def scrub_texts(texts: DataFrame, id_col: str, text_col: str, names: DataFrame) -> DataFrame:
-    """Replace every occurrence of a name (Value -> Pseudonym) in the texts.
+    lengths = (names.groupBy(F.substring("Value", 1, KEY_CHARS).alias("_start"))
+               .agg(F.collect_set(F.length("Value")).alias("_lengths")))
+    # At most KEY_CHARS integers: how long the beginnings are.
+    sizes = [r[0] for r in names.select(F.least(F.length("Value"), F.lit(KEY_CHARS))).distinct().collect()]
+    sized = (texts.withColumn("_size", F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")))
+             .filter(F.length("_text") >= F.col("_size")))
+    starts = F.transform(F.sequence(F.lit(1), F.length("_text") - F.col("_size") + 1), lambda p: F.struct(
+        p.alias("_pos"), F.substring(F.col("_text"), p, F.col("_size")).alias("_start")))
+    places = sized.select("_text_id", F.explode(starts).alias("_at")).select("_text_id", "_at.*")
+    sought = places.join(lengths, "_start").select("_text_id", "_pos", F.explode("_lengths").alias("_length"))
+    pieces = (sought.join(texts, "_text_id").filter(F.col("_pos") + F.col("_length") - 1 <= F.length("_text"))
+              .select("_text_id", "_pos", F.substring(F.col("_text"), F.col("_pos"), F.col("_length")).alias("Value")))
+    return pieces.join(names, "Value")
+
+
+def replacements(df: DataFrame, columns: list[str], names: DataFrame) -> DataFrame:
+    """``_text_id, _scrubbed, _count`` of the texts in ``columns`` that hold a name (Value -> Pseudonym).
 
     Left to right, the longest name starting at a position wins and scanning resumes
     after it.  The greedy scan is a SQL ``aggregate`` over the text's matches sorted
     by (position, length desc), so it runs in the JVM; a text's matches are bounded
     by its length.
     """
-    occ = find_occurrences(texts, id_col, text_col, names.select("Value", "Pseudonym"))
-    per_text = occ.groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct(
-        F.col("_pos").alias("p"), (-F.length("Value")).alias("nl"), F.col("Pseudonym").alias("s")))).alias("_m"))
-    j = texts.join(per_text, id_col, "left")
-    scan = F.expr(f"""
-      aggregate(coalesce(_m, array()),
-        named_struct('at', 1, 'out', '', 'n', 0),
+    texts = distinct_texts(df, columns)
+    matches = find_occurrences(texts, names.select("Value", "Pseudonym")).groupBy("_text_id").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_pos").alias("p"), (-F.length("Value")).alias("nl"),
+                                             F.col("Pseudonym").alias("s")))).alias("_m"))
+    scan = F.expr("""
+      aggregate(_m, named_struct('at', 1, 'out', '', 'n', 0),
         (acc, m) -> IF(m.p >= acc.at,
             named_struct('at', m.p - m.nl,
-                         'out', concat(acc.out, substring({text_col}, acc.at, m.p - acc.at), m.s),
+                         'out', concat(acc.out, substring(_text, acc.at, m.p - acc.at), m.s),
                          'n', acc.n + 1),
             acc),
-        acc -> named_struct('text', concat(acc.out, substring({text_col}, acc.at)), 'n', acc.n))""")
-    j = j.withColumn("_r", scan)
-    return j.select(*[c for c in texts.columns if c != text_col],
-                    F.when(F.col(text_col).isNull(), F.lit(None)).otherwise(F.col("_r.text")).alias("ScrubbedText"),
-                    F.when(F.col(text_col).isNull(), F.lit(0)).otherwise(F.col("_r.n")).cast("int")
-                    .alias("Replacements"))
+        acc -> named_struct('_scrubbed', concat(acc.out, substring(_text, acc.at)), '_count', acc.n))""")
+    return texts.join(matches, "_text_id").select("_text_id", scan.alias("_r")).select("_text_id", "_r.*")
+
+
+def scrub_texts(texts: DataFrame, text_col: str, names: DataFrame) -> DataFrame:
+    """Replace every name in ``text_col`` by its pseudonym: ``ScrubbedText`` and ``Replacements``."""
+    found = texts.withColumn("_text_id", text_id(text_col)).join(replacements(texts, [text_col], names), "_text_id", "left")
+    return found.select(*[c for c in texts.columns if c != text_col],
+                        F.coalesce("_scrubbed", text_col).alias("ScrubbedText"),
+                        F.coalesce("_count", F.lit(0)).cast("int").alias("Replacements"))
 
 
 def question_scrub(questions: DataFrame, mapping: DataFrame) -> DataFrame:
     names = mapping.filter(F.col("Kind") == "Campaign").select("Value", "Pseudonym")
-    out = scrub_texts(questions.select("question_id", "question_text"), "question_id", "question_text", names)
-    return out.select("question_id", "ScrubbedText", "Replacements")
+    return scrub_texts(questions.select("question_id", "question_text"), "question_text", names)
 
 
 def leaking_rows(df: DataFrame, names: DataFrame, min_chars: int = 4) -> DataFrame:
     """One row with the count of rows of ``df`` in which any string column contains a name.
 
-    Rows get an id after a reliable checkpoint (so ids are stable), every string cell
-    is exploded into (id, text), and occurrences are found by the indexed join.
+    Rows are written out with an id first, so that ids are stable.
     """
-    from budgetlens.session import cut_lineage
-
     text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     rows = cut_lineage(df.select(F.monotonically_increasing_id().alias("_rid"), *text_cols))
     if not text_cols:
         return rows.agg(F.lit(0).cast("long").alias("LeakingRows"))
-    cells = rows.select("_rid", F.explode(F.array(*[F.col(c) for c in text_cols])).alias("_t"))
-    occ = find_occurrences(cells, "_rid", "_t", names.filter(F.length("Value") >= min_chars).select("Value"))
-    return occ.agg(F.countDistinct("_rid").alias("LeakingRows"))
+    known = names.filter(F.length("Value") >= min_chars).select("Value")
+    leaking = find_occurrences(distinct_texts(rows, text_cols), known).select("_text_id").distinct()
+    cells = rows.select("_rid", F.explode(F.array(*map(text_id, text_cols))).alias("_text_id"))
+    return cells.join(leaking, "_text_id", "left_semi").agg(F.countDistinct("_rid").alias("LeakingRows"))
 
 
 def anonymize_table(df: DataFrame, mapping: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -136,18 +144,16 @@ def anonymize_table(df: DataFrame, mapping: DataFrame, columns: dict[str, str])
     other string column is scrubbed of campaign-name occurrences, so names embedded in
     free text (a source label, a note) do not survive either.
     """
-    from budgetlens.session import cut_lineage
-
     mapped = apply_pseudonyms(df, mapping, columns)
     others = [f.name for f in mapped.schema.fields
               if f.dataType.simpleString() == "string" and f.name not in columns]
     if not others:
         return mapped
     names = mapping.filter(F.col("Kind") == "Campaign").select("Value", "Pseudonym")
-    rows = cut_lineage(mapped.withColumn("_rid", F.monotonically_increasing_id()))
-    out = rows
+    out = cut_lineage(mapped, "pseudonyms")
+    found = cut_lineage(replacements(out, others, names), "scrubbed")
     for c in others:
-        scrubbed = scrub_texts(rows.select("_rid", c), "_rid", c, names).select(
-            "_rid", F.col("ScrubbedText").alias(f"_s_{c}"))
-        out = out.join(scrubbed, "_rid", "left").withColumn(c, F.col(f"_s_{c}")).drop(f"_s_{c}")
+        own = found.select(F.col("_text_id").alias("_id"), F.col("_scrubbed").alias("_new"))
+        out = (out.join(own, text_id(c) == F.col("_id"), "left").withColumn(c, F.coalesce("_new", c))
+               .drop("_id", "_new"))
     return out.select(*df.columns)

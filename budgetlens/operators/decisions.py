@@ -42,7 +42,7 @@ def model_confidence(fact: DataFrame, history: DataFrame, r2_conversions: float,
 
     ``history`` has CampaignId and HistoryRows (training rows of the campaign).
     """
-    clip = lambda x: max(-1.0, min(1.0, x))
+    clip = lambda x: max(-1.0, min(1.0, x))
     model_r2 = (clip(r2_conversions) + clip(r2_revenue)) / 2.0
     ids = fact.select("CampaignId").distinct()
     j = ids.join(history.select("CampaignId", F.col("HistoryRows").alias("_h")), "CampaignId", "left")
@@ -188,7 +188,7 @@ def decision_rows(guardrail: DataFrame, actions: DataFrame, uplift: DataFrame, s
 def recommendation_classes(rows: DataFrame, target: float = T) -> DataFrame:
     a = F.lower(F.coalesce(F.col("RecommendedAction"), F.lit("")))
     c = F.coalesce(F.col("BudgetChangePct"), F.lit(0.0))
-    has = lambda w: F.instr(a, w) > 0
+    has = lambda w: F.instr(a, w) > 0
     safe = (F.col("PredictedROAS") >= target) & F.lit(target > 0)
     cls = (F.when(has("review"), "review").when(has("reduce"), "decrease").when(has("maintain"), "maintain")
            .when(has("increase") | (c > 0), F.when(F.coalesce(safe, F.lit(False)), "safe").otherwise("risky"))
@@ -260,7 +260,7 @@ CLASS_ORDER = ["safe", "risky", "maintain", "decrease", "review"]
 
 def class_totals(classes: DataFrame) -> DataFrame:
     """``classes`` carries Class and the uplift columns (null counts as 0)."""
-    z = lambda c: F.coalesce(F.col(c), F.lit(0.0))
+    z = lambda c: F.coalesce(F.col(c), F.lit(0.0))
     return classes.groupBy("Class").agg(
         F.count("*").alias("Campaigns"), F.sum(z("RevenueUplift")).alias("RevenueUplift"),
         F.sum(z("ProfitUplift")).alias("ProfitUplift"), F.sum(z("ConversionUplift")).alias("ConversionUplift"))

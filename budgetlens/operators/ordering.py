@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from budgetlens.session import cut_lineage
+
 
 def ranked_within(df: DataFrame, group: str, order: str, name: str = "Position",
                   partitions: int | None = None) -> DataFrame:
@@ -13,10 +15,11 @@ def ranked_within(df: DataFrame, group: str, order: str, name: str = "Position",
     Rows are range-partitioned on (group, order), so every range holds consecutive
     values; they are numbered inside each range, and each range is offset by the row
     counts of the earlier ranges of the same group.  The offsets table has one row per
-    (range, group) and is broadcast; no task ever holds a whole group.
+    (range, group) and is broadcast; no task ever holds a whole group.  Range bounds are
+    sampled, so the ranges are written once and both branches read the same ones.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, group, order).withColumn("_range", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(n, group, order).withColumn("_range", F.spark_partition_id()), "ranges")
     counts = ranged.groupBy("_range", group).count()
     before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_range", group, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_off"))

@@ -216,32 +216,31 @@ def in_period(df: DataFrame, start, end) -> DataFrame:
     return df.filter(F.col("Date").between(F.least(s, e), F.greatest(s, e)))
 
 
-def period_coverage(fact: DataFrame, start, end) -> DataFrame:
-    """One row: distinct data days in the period / days in the period, clamped to [0, 1]."""
-    s, e = _d(start), _d(end)
-    days = days_between(F.least(s, e), F.greatest(s, e))
-    return in_period(fact, start, end).agg(
-        F.least(F.greatest(F.countDistinct("Date") / days, F.lit(0.0)), F.lit(1.0)).alias("Coverage"))
-
-
-def campaign_comparison(fact: DataFrame, current: tuple, previous: tuple,
-                        target: float = DEFAULT_ROAS_TARGET) -> DataFrame:
-    """Campaign totals of the current period next to the comparison period, coverage-gated."""
-    cur = campaign_aggregate(in_period(fact, *current), target).select("Campaign", "Spend", "Revenue", "ROAS")
-    prev = campaign_aggregate(in_period(fact, *previous), target).select(
-        "Campaign", F.col("Spend").alias("PreviousSpend"), F.col("Revenue").alias("PreviousRevenue"),
-        F.col("ROAS").alias("PreviousROAS"))
-    gate = (period_coverage(fact, *current).select(F.col("Coverage").alias("_cc"))
-            .crossJoin(period_coverage(fact, *previous).select(F.col("Coverage").alias("_pc")))
-            .select(((F.col("_cc") >= COVERAGE_THRESHOLD) & (F.col("_pc") >= COVERAGE_THRESHOLD)).alias("_ok")))
-    j = cur.join(prev, "Campaign", "left").crossJoin(F.broadcast(gate))
-    ok = F.col("_ok")
-    return j.select("Campaign", "Spend", "Revenue", "ROAS",
-                    F.when(ok, F.col("PreviousSpend")).alias("PreviousSpend"),
-                    F.when(ok, F.col("PreviousRevenue")).alias("PreviousRevenue"),
-                    F.when(ok, F.col("PreviousROAS")).alias("PreviousROAS"),
-                    F.when(ok, pct_change("Spend", "PreviousSpend")).alias("SpendChangePct"),
-                    F.when(ok, pct_change("Revenue", "PreviousRevenue")).alias("RevenueChangePct"))
+def campaign_comparison(fact: DataFrame, current: tuple, previous: tuple) -> DataFrame:
+    """Campaign totals of the current period next to the comparison period, coverage-gated.
+
+    Both periods are summed in one pass over their rows.
+    """
+    bounds = [tuple(map(_d, sorted(period))) for period in (current, previous)]
+    is_cur, is_prev = (F.col("Date").between(*b) for b in bounds)
+    rows = fact.filter(is_cur | is_prev)
+    sums = [F.sum(F.when(inside, F.col(c))).alias(name + label) for inside, name in ((is_cur, ""), (is_prev, "Previous"))
+            for c, label in (("Spend", "Spend"), ("ConversionValue", "Revenue"))]
+    totals = rows.groupBy("Campaign").agg(F.count_if(is_cur).alias("_n"), *sums).filter(F.col("_n") > 0)
+    covered = [F.count_if(inside) / days_between(*b) >= COVERAGE_THRESHOLD for inside, b in zip((is_cur, is_prev), bounds)]
+    gate = rows.select("Date").distinct().agg((covered[0] & covered[1]).alias("_ok"))
+    j = totals.crossJoin(F.broadcast(gate))  # one row
+
+    def gated(column) -> F.Column:
+        return F.when(F.col("_ok"), column)
+
+    return j.select("Campaign", "Spend", "Revenue", ratio("Revenue", "Spend").alias("ROAS"),
+                    gated(F.col("PreviousSpend")).alias("PreviousSpend"),
+                    gated(F.col("PreviousRevenue")).alias("PreviousRevenue"),
+                    gated(F.when(F.col("PreviousSpend").isNotNull(), ratio("PreviousRevenue", "PreviousSpend")))
+                    .alias("PreviousROAS"),
+                    gated(pct_change("Spend", "PreviousSpend")).alias("SpendChangePct"),
+                    gated(pct_change("Revenue", "PreviousRevenue")).alias("RevenueChangePct"))
 
 
 def data_coverage(fact: DataFrame, start, end, today) -> DataFrame:

@@ -66,7 +66,7 @@ def stamp_period(df: DataFrame, start: str | None = None, end: str | None = None
     """Add AnalysisStartDate / AnalysisEndDate, from literals or from a one-row period frame."""
     if period is not None:
         return df.crossJoin(F.broadcast(period))
-    return df.withColumns({"AnalysisStartDate": F.lit(start), "AnalysisEndDate": F.lit(end)})
+    return df.withColumns({"AnalysisStartDate": F.lit(start).cast("string"), "AnalysisEndDate": F.lit(end).cast("string")})
 
 
 def daily_report(fact: DataFrame, holiday_dim: DataFrame,

@@ -23,11 +23,15 @@ from budgetlens.streaming.ingest import read_stored_fact
 
 # --- Loading ----------------------------------------------------------------------------
 
-def ads_fact_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the ad fact: quarantine rows with invalid dates (with the reason), write the fact
-    partitioned by Date (a rerun replaces only the Dates it carries) and return the stored fact."""
-    t = Tables(spark, folder)
-    work = new_work_dir(spark, "ads-fact")
+def ads_fact_load_job(spark: SparkSession, folder: str, target: str | None = None,
+                      periods: tuple[tuple[str, str], ...] = ()) -> DataFrame:
+    """Load the ad fact into ``target`` (or a new work folder) and return the stored fact.
+
+    Rows with invalid dates are quarantined with the reason.  The fact is partitioned by Date;
+    a rerun, for some ``periods`` or all days, replaces only the Dates it carries.
+    """
+    t = Tables(spark, folder, periods=periods)
+    work = target or new_work_dir(spark, "ads-fact")
     ads.quarantine_ad_rows(t.ad_rows).write.mode("overwrite").parquet(f"{work}/quarantine")
     return store_and_read(t.fact, f"{work}/fact", ["Date"])
 
@@ -36,10 +40,11 @@ def ad_rows_quality_job(spark: SparkSession, folder: str) -> DataFrame:
     return ads.ad_rows_quality(Tables(spark, folder).ad_rows)
 
 
-def web_analytics_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily web-analytics totals, written partitioned by Date; returns the stored rows."""
-    t = Tables(spark, folder)
-    return store_and_read(t.web, f"{new_work_dir(spark, 'web-analytics')}/daily", ["Date"])
+def web_analytics_load_job(spark: SparkSession, folder: str, target: str | None = None,
+                           periods: tuple[tuple[str, str], ...] = ()) -> DataFrame:
+    """Daily web-analytics totals, written partitioned by Date as the ad fact is; returns the stored rows."""
+    t = Tables(spark, folder, periods=periods)
+    return store_and_read(t.web, f"{target or new_work_dir(spark, 'web-analytics')}/daily", ["Date"])
 
 
 def holiday_calendar_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +183,8 @@ def campaign_aggregate_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def campaign_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
-    return periods.campaign_comparison(Tables(spark, folder).fact, ANALYSIS_MONTH, PREVIOUS_MONTH)
+    t = Tables(spark, folder, periods=(ANALYSIS_MONTH, PREVIOUS_MONTH))
+    return periods.campaign_comparison(t.fact, ANALYSIS_MONTH, PREVIOUS_MONTH)
 
 
 def data_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +192,8 @@ def data_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def campaign_period_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
-    return periods.campaign_period_comparison(Tables(spark, folder).fact, CURRENT_QUARTER, PREVIOUS_QUARTER)
+    t = Tables(spark, folder, periods=(CURRENT_QUARTER, PREVIOUS_QUARTER))
+    return periods.campaign_period_comparison(t.fact, CURRENT_QUARTER, PREVIOUS_QUARTER)
 
 
 def campaign_top_lists_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,10 +380,11 @@ def input_files(df: DataFrame) -> tuple:
 
 
 def forecast_run(spark: SparkSession, folder: str, split: str = "hash",
-                 params: forecast.ForecastParams = forecast.ForecastParams()) -> forecast.ForecastRun:
-    """Train and select once per input files, split and params in this process; later jobs reuse it."""
-    t = Tables(spark, folder)
-    key = (input_files(t.ad_rows), input_files(t.raw("holidays")), split, params)
+                 params: forecast.ForecastParams = forecast.ForecastParams(),
+                 periods: tuple[tuple[str, str], ...] = ()) -> forecast.ForecastRun:
+    """Train and select once per input files, periods, split and params in this process; later jobs reuse it."""
+    t = Tables(spark, folder, periods=periods)
+    key = (input_files(t.ad_rows), input_files(t.raw("holidays")), periods, split, params)
     if key not in _FORECAST_RUNS:
         run = forecast.train_and_select(spark, forecast_training_rows(t), params, split)
         store = new_work_dir(spark, "forecast-models")
@@ -418,12 +426,15 @@ def budget_scenarios_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scenario_attributions_job(spark: SparkSession, folder: str) -> DataFrame:
-    run = forecast_run(spark, folder)
-    t = Tables(spark, folder)
+    return attributions(spark, forecast_run(spark, folder), _scenario_features(Tables(spark, folder)))
+
+
+def attributions(spark: SparkSession, run: forecast.ForecastRun, rows: DataFrame) -> DataFrame:
+    """The features that moved the forecasts of scenario feature ``rows`` most."""
     work = new_work_dir(spark, "attribution-trees")
     models = {target: attribution.load_trees(spark, run.selected_model(target).stages[-1], f"{work}/{target}")
               for target in forecast.TARGETS}
-    return attribution.top_attributions(_scenario_features(t), features.FEATURE_COLUMNS, models)
+    return attribution.top_attributions(rows, features.FEATURE_COLUMNS, models)
 
 
 # --- Anonymisation and questions ----------------------------------------------------------
@@ -431,11 +442,16 @@ def scenario_attributions_job(spark: SparkSession, folder: str) -> DataFrame:
 def anonymize_outputs_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the shared pseudonym map and write anonymised copies of the published tables
     (the originals are never touched); returns the map."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder).keep_fact()
     mapping = cut_lineage(anonymize.pseudonym_map(t.fact, t.web))
     work = new_work_dir(spark, "anonymised")
+    d = Decisions(t)
     named = {"Campaign": "Campaign", "Category": "Category", "Channel": "Channel", "ProductGroup": "Product"}
-    tables = {**report_outputs(t), "web_analytics_load": t.web}
+    tables = report_outputs(t) | {
+        "web_analytics_load": t.web, "budget_scenarios": d.scenarios,
+        "recommendation_summary": text.recommendation_summary(d.best, d.rows, d.allocation),
+        "new_campaign_proposals": proposals.new_campaign_proposals(t.fact),
+    }
     for name, df in tables.items():
         cols = {c: k for c, k in named.items() if c in df.columns}
         anonymize.anonymize_table(df, mapping, cols).write.mode("overwrite").parquet(f"{work}/{name}")
@@ -544,7 +560,7 @@ def report_outputs(t: Tables) -> dict[str, DataFrame]:
 
 
 def csv_export_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
+    t = Tables(spark, folder).keep_fact()
     return export.export_csv(spark, report_outputs(t), new_work_dir(spark, "csv-export"))
 
 
@@ -553,7 +569,7 @@ LOCAL_JDBC_URL = "jdbc:derby:memory:budgetlens;create=true"
 
 
 def jdbc_export_job(spark: SparkSession, folder: str, url: str = LOCAL_JDBC_URL, mode: str = "replace") -> DataFrame:
-    t = Tables(spark, folder)
+    t = Tables(spark, folder).keep_fact()
     return export.export_jdbc(spark, report_outputs(t), url, mode,
                               {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"} if "derby" in url else None)
 
@@ -561,37 +577,52 @@ def jdbc_export_job(spark: SparkSession, folder: str, url: str = LOCAL_JDBC_URL,
 PUBLISH_PERIOD = ("2025-01-01", "2025-03-31")
 
 
-def period_analysis_publish_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    start, end = PUBLISH_PERIOD
-    fact = periods.in_period(t.fact, start, end)
+def period_analysis_publish_job(spark: SparkSession, folder: str, target: str | None = None,
+                                period: tuple[str, str] = PUBLISH_PERIOD) -> DataFrame:
+    """Publish a period's analysis in ``target`` (or a new work folder), beside the periods already there."""
+    t = Tables(spark, folder, periods=(period,)).keep_fact()
+    start, end = period
     outputs = {
-        "daily": reports.daily_report(fact, t.holiday_dim, start, end),
-        "fallback": reports.stamp_period(reports.rule_based_fallback(fact), start, end),
+        "daily": reports.daily_report(t.fact, t.holiday_dim, start, end),
+        "fallback": reports.stamp_period(reports.rule_based_fallback(t.fact), start, end),
     }
-    return publish.publish_period(spark, outputs, start, end, new_work_dir(spark, "published"), folder,
+    return publish.publish_period(spark, outputs, start, end, target or new_work_dir(spark, "published"), folder,
                                   dated={"daily"})
 
 
 MIN_MODEL_ROWS = 20
 
 
-def full_budget_run_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole batch run: reports, forecasts (or the rule-based fallback), decisions, allocation,
-    summary and export of every output; returns the final recommendation summary."""
-    t = Tables(spark, folder)
-    out_dir = new_work_dir(spark, "full-run")
-    outputs = report_outputs(t)
+def full_budget_run_job(spark: SparkSession, folder: str, period: tuple[str, str] | None = None,
+                        target: str | None = None) -> DataFrame:
+    """Whole batch run over ``period`` (or all days): reports, web totals, forecasts (or the
+    rule-based fallback), decisions, allocation and summary; returns the final summary.
+
+    Every output is exported to ``target`` (or a new work folder), stamped with the period.
+    """
+    chosen = (period,) if period else ()
+    t = Tables(spark, folder, periods=chosen).keep_fact()
+    start, end = period or reports.analysis_period(t.fact).first()
+    out_dir = target or new_work_dir(spark, "full-run")
+    outputs = report_outputs(t) | {"web_analytics": t.web}
+
+    def export_outputs() -> None:
+        export.export_csv(spark, {name: reports.stamp_period(df.drop(*publish.PERIOD_COLS), start, end)
+                                  for name, df in outputs.items()}, out_dir)
+
     n_train = decisions.training_history(t.fact).agg(F.sum("HistoryRows")).first()[0] or 0
     if n_train < MIN_MODEL_ROWS:
         summary = reports.rule_based_fallback(t.fact)
         outputs["recommendation_summary"] = summary
-        export.export_csv(spark, outputs, out_dir)
+        export_outputs()
         return summary
-    run = forecast_run(spark, folder)
+    run = forecast_run(spark, folder, periods=chosen)
     conv, rev = run.selected_model("Conversions"), run.selected_model("Revenue")
-    scen = cut_lineage(scenarios.model_budget_scenarios(_scenario_features(t), conv, rev))
-    best = scenarios.best_scenario(scen.drop("Channel", "ExpectedROASMultiplier"))
+    rows = cut_lineage(_scenario_features(t), "scenario-features")
+    scen = cut_lineage(scenarios.model_budget_scenarios(rows, conv, rev))
+    best = cut_lineage(scenarios.best_scenario(scen.drop("ExpectedROASMultiplier")))
+    chosen_rows = rows.join(best, ["CampaignId", "Campaign", "Channel", "ScenarioFactor"], "left_semi")
+    drivers = cut_lineage(attributions(spark, run, chosen_rows), "drivers")
     uplift = scenarios.baseline_uplift(best, scen)
     actions = decisions.budget_actions(best)
     r2 = {r["Model"]: r["R2"] for r in run.metrics if r["Selected"]}
@@ -603,16 +634,17 @@ def full_budget_run_job(spark: SparkSession, folder: str) -> DataFrame:
     recs = guardrail.select("CampaignId", "RecommendedBudget").join(actions.select("CampaignId", "CurrentSpend"),
                                                                     "CampaignId")
     allocation = decisions.portfolio_allocation(recs)
-    summary = text.recommendation_summary(best, rows, allocation)
+    summary = cut_lineage(text.recommendation_summary(best, rows, allocation, drivers=drivers), "summary")
     totals = decisions.portfolio_totals(allocation, actions, guardrail, spikes, best,
                                               reports.category_summary(t.fact, t.holiday_dim))
     export.write_text(text.portfolio_commentary(totals), f"{out_dir}/portfolio_commentary", "Commentary")
     outputs.update({
         "portfolio_totals": totals, "budget_scenarios": scen, "model_metrics": forecast.metrics_frame(spark, run),
         "feature_importance": forecast.feature_importance(spark, run), "recommendation_summary": summary,
-        "new_campaign_proposals": proposals.new_campaign_proposals(t.fact),
+        "new_campaign_proposals": proposals.new_campaign_proposals(t.fact), "portfolio_allocation": allocation,
+        "scenario_attributions": drivers,
     })
-    export.export_csv(spark, outputs, out_dir)
+    export_outputs()
     return summary
 
 
@@ -624,4 +656,6 @@ def top_opportunities_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def campaign_proposal_names_job(spark: SparkSession, folder: str) -> DataFrame:
-    return proposals.proposal_names(proposals.new_campaign_proposals(Tables(spark, folder).fact))
+    """Name, risk, dates and holiday strategy of the test that each proposal asks for."""
+    t = Tables(spark, folder).keep_fact()
+    return proposals.proposal_tests(proposals.new_campaign_proposals(t.fact), t.fact, t.holiday_dim)

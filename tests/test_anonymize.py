@@ -19,13 +19,21 @@ def test_scrub_is_leftmost_longest_and_counts(spark):
                                   "Value string, Pseudonym string")
     texts = spark.createDataFrame([(1, "Brand Max and Brand, Max!"), (2, None), (3, "nothing"), (4, "aax")],
                                   "id long, t string")
-    got = {r.id: (r.ScrubbedText, r.Replacements) for r in anonymize.scrub_texts(texts, "id", "t", names).collect()}
+    got = {r.id: (r.ScrubbedText, r.Replacements) for r in anonymize.scrub_texts(texts, "t", names).collect()}
     assert got[1] == ("N2 and N1, N3!", 3)
     assert got[2] == (None, 0)
     assert got[3] == ("nothing", 0)
     assert got[4] == ("aN4", 1)
 
 
+def test_names_with_a_long_common_beginning(spark):
+    values = [f"Performance Max - Brand {n}" for n in range(3000)]
+    names = spark.createDataFrame([(v, f"<{v[24:]}>") for v in values], "Value string, Pseudonym string")
+    texts = spark.createDataFrame([(f"see {values[7]}, {values[2999]} and Performance Max",)] * 2, "t string")
+    got = [tuple(r) for r in anonymize.scrub_texts(texts, "t", names).collect()]
+    assert got == [("see <7>, <2999> and Performance Max", 2)] * 2
+
+
 def test_leaking_rows_ignores_short_names(spark):
     names = spark.createDataFrame([("Alpha",), ("Abc",)], "Value string")
     df = spark.createDataFrame([("x Alpha y", "z"), ("Abc", "q"), ("none", "Alpha")], "a string, b string")

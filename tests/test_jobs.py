@@ -64,7 +64,7 @@ def test_jdbc_export_modes(spark, small):
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     outputs = {"zero_activity_report": jobs.report_outputs(Tables(spark, small))["zero_activity_report"]}
     first = export.export_jdbc(spark, outputs, url, "replace", props).first()
-    read = lambda: spark.read.format("jdbc").options(url=url, dbtable="zero_activity_report", **props).load()
+    read = lambda: spark.read.format("jdbc").options(url=url, dbtable="zero_activity_report", **props).load()
     assert read().count() == first.RowCount
     export.export_jdbc(spark, outputs, url, "append", props)
     assert read().count() == 2 * first.RowCount
@@ -80,6 +80,36 @@ def test_period_publish_validates_and_promotes(spark, small):
     assert str(rows["daily"].MinDate) >= "2025-01-01" and str(rows["daily"].MaxDate) <= "2025-03-31"
 
 
+def test_publishing_a_period_keeps_the_others(spark, small):
+    root = jobs.new_work_dir(spark, "test-published")
+    for period in (("2025-01-01", "2025-01-31"), ("2025-02-01", "2025-02-28")):
+        jobs.period_analysis_publish_job(spark, small, root, period)
+    kept = spark.read.parquet(f"{root}/current/daily").groupBy("AnalysisStartDate").count().collect()
+    assert len(kept) == 2 and all(r["count"] > 0 for r in kept)
+
+
+def test_loading_one_day_again_leaves_the_others(spark, small):
+    target = jobs.new_work_dir(spark, "test-fact")
+    days = ("2025-03-01", "2025-03-05")
+    files = lambda df: set(df.select("_metadata.file_path", "Date").distinct().collect())
+    first = jobs.ads_fact_load_job(spark, small, target, (days,))
+    rows, before = first.count(), files(spark.read.parquet(f"{target}/fact"))
+    again = jobs.ads_fact_load_job(spark, small, target, (("2025-03-02", "2025-03-02"),))
+    changed = before ^ files(spark.read.parquet(f"{target}/fact"))
+    assert again.count() == rows > 0 and {str(r.Date) for r in changed} == {"2025-03-02"}
+
+
+def test_full_run_stamps_outputs_and_names_drivers(spark, small):
+    target = jobs.new_work_dir(spark, "test-full-run")
+    period = ("2025-07-01", "2025-12-31")
+    summary = jobs.full_budget_run_job(spark, small, period, target)
+    assert summary.count() > 0 and summary.filter("ModelDrivers is null or Channel is null").isEmpty()
+    for name in ("daily_report", "web_analytics", "recommendation_summary", "scenario_attributions"):
+        stamps = spark.read.options(**export.CSV_OPTIONS).csv(f"{target}/{name}").select(
+            "AnalysisStartDate", "AnalysisEndDate").distinct().collect()
+        assert [tuple(r) for r in stamps] == [period]
+
+
 def test_model_r2_summary_is_the_stated_function(spark):
     metrics = spark.createDataFrame([("Conversions", True, 0.4), ("Conversions", False, -0.5), ("Revenue", True, 1.2),
                                      ("Revenue", False, 0.1)], "Model string, Selected boolean, R2 double")

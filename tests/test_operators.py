@@ -87,7 +87,7 @@ def test_upsert_laws(spark):
     new = ad_row(TS(2025, 2, 2), "2025-01-01", 1, "A", "SEARCH", 10, "C | P", 300, 30, 3.0, 90.0, 9_000_000)
     stale = ad_row(TS(2024, 12, 31), "2025-01-01", 1, "A", "SEARCH", 10, "C | P", 1, 1, 1.0, 1.0, 1)
     added = ad_row(TS(2025, 2, 2), "2025-01-05", 1, "A", "SEARCH", 11, "C | P", 7, 1, 0.0, 0.0, 0)
-    df = lambda rs: spark.createDataFrame(rs, schemas.AD_ROWS)
+    df = lambda rs: spark.createDataFrame(rs, schemas.AD_ROWS)
     stored = ads_fact.ads_fact_with_fetch_time(df([old]))
     merged = ads_fact.ads_fact_upsert(stored, df([new, stale, added]))
     assert sorted(r.Impressions for r in merged.collect()) == [7, 300]
@@ -290,7 +290,9 @@ def test_ranked_within_equals_ordered_numbering(spark):
 
     vals = [("a", f"v{i:03d}") for i in range(50)] + [("b", "ÿ"), ("b", "Z"), ("b", " z"), ("c", "x")]
     df = spark.createDataFrame(vals, "g string, v string")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
     got = {(r.g, r.v): r.Position for r in ranked_within(df, "g", "v", partitions=5).collect()}
+    spark.conf.unset("spark.sql.exchange.reuse")
     want = {}
     for g in {g for g, _ in vals}:
         for i, v in enumerate(sorted((v for gg, v in vals if gg == g), key=lambda s: s.encode()), start=1):
@@ -306,8 +308,8 @@ def test_slug_names_and_helpers(spark):
     df = spark.createDataFrame([("PERFORMANCE_MAX", "Bebek Ürünleri", "Çay & Kahve", 1), ("İzmir", "", None, 2)],
                                "Channel string, Category string, ProductGroup string, ProposalId int")
     got = {r.ProposalId: r.ProposalName for r in proposal_names(df).collect()}
-    assert got[1] == "new-performance-max-bebek-urunleri-cay-kahve-test"
-    assert got[2] == "new-izmir-genel-genel-test"
+    assert got[1] == "new-performance-max-bebek-urunleri-cay-kahve-test-1"
+    assert got[2] == "new-izmir-genel-genel-test-2"
     assert first_column(df, ["opportunity score", "proposal_id"]) == "ProposalId"
     assert validate_date_range("2026-01-01", "2026-01-31")[1] == D(2026, 1, 31)
     with pytest.raises(ValueError):
