@@ -11,23 +11,30 @@ from pyspark.sql import functions as F
 
 from budgetlens import DEFAULT_ROAS_TARGET
 from budgetlens.functions.columns import action_canonical
+from budgetlens.operators.ordering import ranked_within
 
 T = DEFAULT_ROAS_TARGET
+SLACK = 1e-9  # budget ratios this close to a limit count as equal to it, so rounding decides nothing
 
 
-def budget_actions(best: DataFrame, target: float = T) -> DataFrame:
+def scenario_action(target: float = T) -> F.Column:
+    """The action that a chosen scenario row stands for."""
     cs, rb = F.col("CurrentSpend"), F.col("ScenarioSpend")
     r = F.try_divide(rb, cs)
-    action = (F.when(cs <= 0, "Review")
-              .when((F.col("PredictedConversions") <= 0) & (rb < cs), "Pause / Review")
-              .when((r >= 1.15) & (F.col("PredictedROAS") >= 0.9 * target), "Increase Budget")
-              .when(r >= 1.15, "Increase Budget With ROAS Risk")
-              .when(r <= 0.85, "Reduce Budget")
-              .otherwise("Maintain"))
+    return (F.when(cs <= 0, "Review")
+            .when((F.col("PredictedConversions") <= 0) & (rb < cs), "Pause / Review")
+            .when((r >= 1.15 - SLACK) & (F.col("PredictedROAS") >= 0.9 * target), "Increase Budget")
+            .when(r >= 1.15 - SLACK, "Increase Budget With ROAS Risk")
+            .when(r <= 0.85 + SLACK, "Reduce Budget")
+            .otherwise("Maintain"))
+
+
+def budget_actions(best: DataFrame, target: float = T) -> DataFrame:
+    cs, rb = F.col("CurrentSpend"), F.col("ScenarioSpend")
     change = rb - cs
     return best.select(
         "CampaignId", "CurrentSpend", rb.alias("RecommendedBudget"), "PredictedROAS", "PredictedConversions",
-        action.alias("RecommendedAction"), change.alias("BudgetChange"),
+        scenario_action(target).alias("RecommendedAction"), change.alias("BudgetChange"),
         F.when(cs > 0, change / cs * 100).otherwise(0.0).alias("BudgetChangePct"))
 
 
@@ -62,7 +69,7 @@ def confidence_guardrail(actions: DataFrame, confidence: DataFrame, target: floa
                .when(a == "Reduce Budget", a)
                .when(a.isin("Maintain", "Pause / Review", "Review"), a)
                .when(a.startswith("Increase"),
-                     F.when((F.col("PredictedROAS") >= 1.10 * target) & (F.try_divide(rb, cs) <= 1.25),
+                     F.when((F.col("PredictedROAS") >= 1.10 * target) & (F.try_divide(rb, cs) <= 1.25 + SLACK),
                             "Increase Budget").otherwise("Maintain"))
                .otherwise("Review"))
     low = F.coalesce(F.col("ConfidenceLevel") == "Low", F.lit(False))
@@ -74,7 +81,7 @@ def confidence_guardrail(actions: DataFrame, confidence: DataFrame, target: floa
 def budget_spike_flag(actions: DataFrame, threshold: float = 0.50) -> DataFrame:
     cs, rb = F.col("CurrentSpend"), F.col("RecommendedBudget")
     r = F.when(cs > 0, (rb - cs) / cs).otherwise(0.0)
-    return actions.select("CampaignId", r.alias("BudgetChangeRatio"), (r > threshold).alias("BudgetSpike"))
+    return actions.select("CampaignId", r.alias("BudgetChangeRatio"), (r > threshold + SLACK).alias("BudgetSpike"))
 
 
 def budget_clamp(actions: DataFrame, max_decrease: float = 0.5, max_increase: float = 0.5) -> DataFrame:
@@ -255,6 +262,18 @@ def metric_ranking(rows: DataFrame, n: int = 10) -> DataFrame:
     return out
 
 
+def metric_ranking_by_class(classes: DataFrame) -> DataFrame:
+    """Every recommendation's place within its class, per metric; values equal to six decimals tie by CampaignId."""
+    metrics = F.array(*[
+        F.struct(F.lit(name).alias("Metric"), F.coalesce(F.col(column), F.lit(0.0)).alias("Value"),
+                 F.lit(-1.0 if desc else 1.0).alias("Sign")) for name, column, desc in RANKING_METRICS])
+    rows = classes.select("Class", "CampaignId", F.inline(metrics))
+    # Adding zero turns a negative zero into a plain one.
+    place = F.struct((F.round("Value", 6) * F.col("Sign") + 0.0).alias("Value"), "CampaignId")
+    rows = rows.select(F.struct("Class", "Metric").alias("List"), place.alias("Place"), "CampaignId", "Value")
+    return ranked_within(rows, "List", "Place", "Rank").select("List.*", "Rank", "CampaignId", "Value")
+
+
 CLASS_ORDER = ["safe", "risky", "maintain", "decrease", "review"]
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def budget_plan(requests: DataFrame, allocation: DataFrame) -> DataFrame:
     """Per (request, campaign in its filter): the planned budget of its mode.
 
@@ -73,8 +72,11 @@ END
 """
 
 
-def plan_interpolation(plan: DataFrame, curves: DataFrame) -> DataFrame:
-    """Predicted revenue, conversions and ROAS of each planned budget on its campaign's curve."""
+def plan_interpolation(plan: DataFrame, curves: DataFrame, carried: tuple[str, ...] = ("request_id",)) -> DataFrame:
+    """Predicted revenue, conversions and ROAS of each planned budget on its campaign's curve.
+
+    The columns ``carried`` of the plan are kept.
+    """
     j = plan.join(curves, "CampaignId", "left").withColumn("p", F.col("PlannedBudget"))
     j = j.withColumn("_v", F.expr(_INTERP))
     has = F.col("Curve").isNotNull() & (F.size("Curve") > 0)
@@ -82,7 +84,7 @@ def plan_interpolation(plan: DataFrame, curves: DataFrame) -> DataFrame:
     hi = F.element_at("Curve", -1)["s"]
     live = F.col("p") > 0
     rev = F.when(live, F.col("_v.r")).otherwise(0.0)
-    return j.select("request_id", "CampaignId", "PlannedBudget", rev.alias("PlannedRevenue"),
+    return j.select(*carried, "CampaignId", "PlannedBudget", rev.alias("PlannedRevenue"),
                     F.when(live, F.col("_v.c")).otherwise(0.0).alias("PlannedConversions"),
                     F.when(live, rev / F.col("p")).otherwise(0.0).alias("PlannedROAS"),
                     F.when(has, (F.col("p") < 0.9 * lo) | (F.col("p") > 1.1 * hi)).otherwise(False)
@@ -104,3 +106,13 @@ def plan_totals(interpolated: DataFrame, plan: DataFrame) -> DataFrame:
                     "OutsideCount")
 
 
+def plan_curve(interpolated: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Each planned budget next to every point of its campaign's scenario curve.
+
+    ``interpolated`` carries CurrentSpend.  A curve has one point per budget factor (five).
+    """
+    points = scenarios.select("CampaignId", "ScenarioFactor", "ScenarioSpend", "PredictedConversions",
+                              "PredictedRevenue", "PredictedProfit", "PredictedROAS")
+    return interpolated.join(points, "CampaignId").select(
+        "request_id", *points.columns, "CurrentSpend", "PlannedBudget", "PlannedConversions", "PlannedRevenue",
+        (F.col("PlannedRevenue") - F.col("PlannedBudget")).alias("PlannedProfit"), "PlannedROAS", "OutsideRange")

@@ -62,17 +62,18 @@ def scenario_score() -> F.Column:
     return 0.45 * F.col("PredictedRevenue") + 0.35 * F.col("PredictedProfit") + 20 * F.col("PredictedROAS")
 
 
-def best_scenario(scenarios: DataFrame, key: str = "CampaignId") -> DataFrame:
-    """Per campaign the scenario with the highest score; ties keep the lowest factor.
+def best_scenario(scenarios: DataFrame, *keys: str) -> DataFrame:
+    """Per campaign (or other ``keys``) the scenario with the highest score; ties keep the lowest factor.
 
     An aggregation (max of a struct led by the score) instead of a ranking window.
     """
+    keys = keys or ("CampaignId",)
     scored = scenarios.withColumn("Score", scenario_score())
-    others = [c for c in scored.columns if c not in (key, "Score", "ScenarioFactor")]
+    others = [c for c in scored.columns if c not in (*keys, "Score", "ScenarioFactor")]
     best = F.max(F.struct("Score", (-F.col("ScenarioFactor")).alias("_nf"), "ScenarioFactor", *others))
-    agg = scored.groupBy(key).agg(best.alias("_b"))
-    cols = [c for c in scored.columns if c != key]
-    return agg.select(key, *[F.col(f"_b.{c}").alias(c) for c in cols])
+    agg = scored.groupBy(*keys).agg(best.alias("_b"))
+    cols = [c for c in scored.columns if c not in keys]
+    return agg.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in cols])
 
 
 def baseline_uplift(best: DataFrame, scenarios: DataFrame) -> DataFrame:

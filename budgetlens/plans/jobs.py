@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from budgetlens.operators import (
-    anonymize, attribution, calendar, decisions, features, forecast, periods, planning, proposals, questions,
-    reports, scenarios, text,
+    answers, anonymize, attribution, calendar, decisions, features, forecast, monthly, periods, planning, proposals,
+    questions, reconciliation, reports, request_reports, scenarios, text,
 )
 from budgetlens.plans import export, publish
 from budgetlens.plans.tables import Tables
@@ -659,3 +659,71 @@ def campaign_proposal_names_job(spark: SparkSession, folder: str) -> DataFrame:
     """Name, risk, dates and holiday strategy of the test that each proposal asks for."""
     t = Tables(spark, folder).keep_fact()
     return proposals.proposal_tests(proposals.new_campaign_proposals(t.fact), t.fact, t.holiday_dim)
+
+
+def campaign_test_plan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The test plan of the new campaign proposals."""
+    t = Tables(spark, folder).keep_fact()
+    return proposals.campaign_test_plan(proposals.new_campaign_proposals(t.fact), t.fact, t.holiday_dim)
+
+
+def metric_ranking_by_class_job(spark: SparkSession, folder: str) -> DataFrame:
+    return decisions.metric_ranking_by_class(Decisions(Tables(spark, folder)).classes)
+
+
+def budget_request_plan_curve_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every planned budget next to the points of its campaign's scenario curve."""
+    d, plan = _plan(Tables(spark, folder))
+    planned = planning.plan_interpolation(plan, planning.scenario_curves(d.scenarios), ("request_id", "CurrentSpend"))
+    return planning.plan_curve(planned, d.scenarios)
+
+
+def recommendation_history_job(spark: SparkSession, folder: str, target: str | None = None,
+                               periods: tuple[tuple[str, str], ...] = ()) -> DataFrame:
+    """Recommendations of every calendar month, stored in ``target`` (or a new work folder).
+
+    They are partitioned by analysis period: a rerun with ``periods`` of whole months replaces
+    only those months.  Returns all stored rows.
+    """
+    t = Tables(spark, folder, periods=periods)
+    t.fact = monthly.by_month(t.fact)
+    history = monthly.recommendation_history(Decisions(t).rows)
+    return store_and_read(history, f"{target or new_work_dir(spark, 'monthly')}/recommendations",
+                          ["AnalysisStartDate", "AnalysisEndDate"])
+
+
+def recommendation_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly.recommendation_backtest(Tables(spark, folder).fact)
+
+
+def request_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
+    return request_reports.request_recommendations(Tables(spark, folder).requests, recommendation_history_job(spark, folder))
+
+
+def request_top_campaigns_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return request_reports.request_top_campaigns(t.fact, t.requests)
+
+
+def ads_web_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reconciliation.ads_web_reconciliation(t.fact, t.web)
+
+
+def assistant_answers_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    d = Decisions(t)
+    rows = decisions.recommendation_risk_points(d.classes).join(d.best.select("CampaignId", "Campaign"), "CampaignId")
+    return answers.assistant_answers(t.questions, cut_lineage(rows, "answers"))
+
+
+def explained_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The selected forecasts' recommendation per campaign, with what moved each forecast most."""
+    t = Tables(spark, folder)
+    run = forecast_run(spark, folder)
+    rows = cut_lineage(_scenario_features(t), "scenario-features")
+    scored = cut_lineage(scenarios.model_budget_scenarios(rows, run.selected_model("Conversions"), run.selected_model("Revenue")))
+    best = cut_lineage(scenarios.best_scenario(scored, "CampaignId", "Campaign", "Channel"))
+    chosen = rows.join(best, attribution.SCENARIO_KEY, "left_semi")
+    models = {m["Model"]: (m["Algorithm"], m["R2"]) for m in run.metrics if m["Selected"]}
+    return text.explained_recommendations(best, scored, chosen, attributions(spark, run, chosen), models)

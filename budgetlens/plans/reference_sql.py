@@ -415,7 +415,7 @@ BEST_SCENARIO_SQL = _with(AD_FACT_CTE, _NAIVE) + " SELECT * FROM best"
 BUDGET_ACTIONS_SQL = _with(AD_FACT_CTE, _NAIVE) + " SELECT * FROM actions"
 
 BUDGET_SPIKE_FLAG_SQL = _with(AD_FACT_CTE, _NAIVE) + """
-SELECT CampaignId, r AS BudgetChangeRatio, r > 0.50 AS BudgetSpike
+SELECT CampaignId, r AS BudgetChangeRatio, r > 0.50 + 1e-9 AS BudgetSpike
 FROM (SELECT CampaignId, CASE WHEN CurrentSpend > 0 THEN (RecommendedBudget - CurrentSpend) / CurrentSpend ELSE 0.0
         END AS r FROM actions)"""
 
@@ -690,7 +690,7 @@ BY_QUERY.update({
 
 _RISK = _DECISIONS + """,
 spk AS (SELECT CampaignId, CASE WHEN CurrentSpend > 0 THEN (RecommendedBudget - CurrentSpend) / CurrentSpend
-          ELSE 0.0 END > 0.50 AS BudgetSpike FROM actions),
+          ELSE 0.0 END > 0.50 + 1e-9 AS BudgetSpike FROM actions),
 risk0 AS (SELECT g.CampaignId, g.RecommendedAction, g.ConfidenceLevel, a.PredictedROAS, a.CurrentSpend, s.BudgetSpike,
     c.HistoryRows, CASE g.ConfidenceLevel WHEN 'High' THEN 0.90 WHEN 'Medium' THEN 0.65 WHEN 'Low' THEN 0.35 END
       AS Confidence,
@@ -869,3 +869,61 @@ REPORT_EXPORT_SQL = " UNION ALL ".join(
     for name in _EXPORTED)
 
 BY_QUERY.update({"csv_export": REPORT_EXPORT_SQL, "jdbc_export": REPORT_EXPORT_SQL})
+
+REQUEST_TOP_CAMPAIGNS_SQL = _with(AD_FACT_CTE, _PERIODS) + """,
+sums AS (SELECT p.request_id, f.Campaign, sum(f.ConversionValue) AS Revenue, sum(f.Spend) AS Spend,
+    sum(f.ConversionValue) - sum(f.Spend) AS Profit,
+    CASE WHEN sum(f.Spend) = 0 THEN 0.0 ELSE sum(f.ConversionValue) / sum(f.Spend) END AS ROAS,
+    sum(f.Conversions) AS Conversions
+  FROM pp p JOIN fact f ON f.Date BETWEEN p.StartDate AND p.EndDate
+   AND (len(p.campaign_filter) = 0 OR list_contains(p.campaign_filter, f.Campaign))
+   AND (len(p.channel_filter) = 0 OR list_contains(p.channel_filter, f.Channel))
+  GROUP BY ALL),
+long AS (SELECT request_id, Campaign, ROAS, unnest(['Revenue', 'Spend', 'Profit', 'ROAS', 'Conversions']) AS Metric,
+    unnest([Revenue, Spend, Profit, ROAS, Conversions]) AS Value FROM sums)
+SELECT request_id, Metric, row_number() OVER (PARTITION BY request_id, Metric ORDER BY round(Value, 6) DESC, Campaign) AS Rank,
+  Campaign, Value, ROAS FROM long QUALIFY Rank <= 12"""
+
+ADS_WEB_RECONCILIATION_SQL = _with(AD_FACT_CTE) + f""",
+web AS ({WEB_ANALYTICS_LOAD_SQL}),
+ad_days AS (SELECT Date, lower(upper(trim(Campaign))) AS k, sum(Spend) AS s, sum(Conversions) AS c, sum(ConversionValue) AS r
+  FROM fact GROUP BY ALL),
+web_days AS (SELECT Date, lower(upper(trim(Campaign))) AS k, sum(Sessions) AS s, sum(Purchases) AS c, sum(PurchaseRevenue) AS r
+  FROM web GROUP BY ALL)
+SELECT Date, k AS CampaignKey, CASE WHEN k = 'unknown' THEN 'unattributed' WHEN w.s IS NULL THEN 'ads_only'
+    WHEN a.s IS NULL THEN 'web_only' ELSE 'both' END AS Status,
+  coalesce(a.s, 0.0) AS AdSpend, coalesce(a.c, 0.0) AS AdConversions, coalesce(a.r, 0.0) AS AdRevenue,
+  coalesce(w.s, 0.0) AS Sessions, coalesce(w.c, 0.0) AS Purchases, coalesce(w.r, 0.0) AS WebRevenue,
+  CASE WHEN coalesce(a.s, 0.0) = 0 THEN 0.0 ELSE coalesce(w.r, 0.0) / a.s END AS WebROAS
+FROM ad_days a FULL JOIN web_days w USING (Date, k)"""
+
+METRIC_RANKING_BY_CLASS_SQL = f"""
+WITH classes AS ({RECOMMENDATION_CLASSES_SQL}), uplifts AS ({BASELINE_UPLIFT_SQL}), acts AS ({BUDGET_ACTIONS_SQL}),
+long AS (SELECT Class, CampaignId,
+    unnest(['revenue_uplift', 'profit_uplift', 'conversion_uplift', 'roas_best', 'roas_worst']) AS Metric,
+    unnest([RevenueUplift, ProfitUplift, ConversionUplift, PredictedROAS, PredictedROAS]) AS v
+  FROM classes JOIN uplifts USING (CampaignId) JOIN acts USING (CampaignId))
+SELECT Class, Metric, row_number() OVER (PARTITION BY Class, Metric
+    ORDER BY round(coalesce(v, 0.0), 6) * CASE Metric WHEN 'roas_worst' THEN 1 ELSE -1 END, CampaignId) AS Rank,
+  CampaignId, coalesce(v, 0.0) AS Value FROM long"""
+
+BUDGET_REQUEST_PLAN_CURVE_SQL = f"""
+WITH planned AS ({PLAN_INTERPOLATION_SQL}), plans AS ({BUDGET_PLAN_SQL}), points AS ({NAIVE_BUDGET_SCENARIOS_SQL})
+SELECT p.request_id, p.CampaignId, s.ScenarioFactor, s.ScenarioSpend, s.PredictedConversions, s.PredictedRevenue,
+  s.PredictedProfit, s.PredictedROAS, b.CurrentSpend, p.PlannedBudget, p.PlannedConversions, p.PlannedRevenue,
+  p.PlannedRevenue - p.PlannedBudget AS PlannedProfit, p.PlannedROAS, p.OutsideRange
+FROM planned p JOIN plans b USING (request_id, CampaignId) JOIN points s USING (CampaignId)"""
+
+SPEND_ALERTS_SQL = _with(AD_FACT_CTE) + """,
+spent AS (SELECT CampaignId, Date, sum(CAST(round(Spend * 1e6) AS BIGINT)) AS m FROM fact GROUP BY ALL),
+usual AS (SELECT *, sum(m) OVER w AS s, count(*) OVER w AS n FROM spent
+  WINDOW w AS (PARTITION BY CampaignId ORDER BY Date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT CampaignId, Date, m / 1e6 AS Spend, s / n / 1e6 AS UsualSpend FROM usual WHERE s > 0 AND 2 * m * n > 3 * s"""
+
+BY_QUERY.update({
+    "request_top_campaigns": REQUEST_TOP_CAMPAIGNS_SQL,
+    "ads_web_reconciliation": ADS_WEB_RECONCILIATION_SQL,
+    "metric_ranking_by_class": METRIC_RANKING_BY_CLASS_SQL,
+    "budget_request_plan_curve": BUDGET_REQUEST_PLAN_CURVE_SQL,
+    "live_spend_alerts": SPEND_ALERTS_SQL,
+})

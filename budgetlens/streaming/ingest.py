@@ -10,6 +10,8 @@ changes nothing: no row is lost or applied twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from budgetlens import schemas
@@ -24,12 +26,18 @@ def ad_rows_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 def start_ingest(spark: SparkSession, landing_dir: str, fact_dir: str, checkpoint_dir: str,
                  quarantine_dir: str | None = None, max_files_per_trigger: int = 1,
-                 available_now: bool = True, buckets: int = DEFAULT_FACT_BUCKETS):
-    """Start the ingest query; returns the ``StreamingQuery``."""
+                 available_now: bool = True, buckets: int = DEFAULT_FACT_BUCKETS,
+                 then: Callable[[DataFrame, int], None] | None = None):
+    """Start the ingest query; returns the ``StreamingQuery``.
+
+    ``then`` is called with each merged batch and its number, again if the batch is replayed.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         upsert_into_stored_fact(batch.sparkSession, fact_dir, batch, quarantine_dir, buckets, str(batch_id))
+        if then:
+            then(batch, batch_id)
 
     writer = (ad_rows_stream(spark, landing_dir, max_files_per_trigger).writeStream
               .foreachBatch(merge).option("checkpointLocation", checkpoint_dir))

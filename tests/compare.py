@@ -42,6 +42,9 @@ KEYS = {
     "recommendation_risk_points": ["CampaignId"], "risk_ranking": ["Rank"], "portfolio_totals": [],
     "ads_fact_upsert": ["Date", "CampaignId", "AdGroupId"], "ads_stream_ingest": ["Date", "CampaignId", "AdGroupId"],
     "csv_export": ["TableName"], "jdbc_export": ["TableName"],
+    "request_top_campaigns": ["request_id", "Metric", "Rank"], "ads_web_reconciliation": ["Date", "CampaignKey"],
+    "metric_ranking_by_class": ["Class", "Metric", "Rank"], "live_spend_alerts": ["CampaignId", "Date"],
+    "budget_request_plan_curve": ["request_id", "CampaignId", "ScenarioFactor"],
     "date_presets": ["request_id"], "comparison_ranges": ["request_id"], "request_period_kpis": ["request_id"],
 }
 

@@ -308,8 +308,8 @@ def test_slug_names_and_helpers(spark):
     df = spark.createDataFrame([("PERFORMANCE_MAX", "Bebek Ürünleri", "Çay & Kahve", 1), ("İzmir", "", None, 2)],
                                "Channel string, Category string, ProductGroup string, ProposalId int")
     got = {r.ProposalId: r.ProposalName for r in proposal_names(df).collect()}
-    assert got[1] == "new-performance-max-bebek-urunleri-cay-kahve-test-1"
-    assert got[2] == "new-izmir-genel-genel-test-2"
+    assert got[1] == "new-performance-max-bebek-urunleri-cay-kahve-1-test"
+    assert got[2] == "new-izmir-genel-genel-2-test"
     assert first_column(df, ["opportunity score", "proposal_id"]) == "ProposalId"
     assert validate_date_range("2026-01-01", "2026-01-31")[1] == D(2026, 1, 31)
     with pytest.raises(ValueError):

@@ -8,7 +8,7 @@ from budgetlens.plans import jobs, reference_sql
 from tests.compare import KEYS, differences, duckdb_result
 
 
-@pytest.mark.parametrize("name", sorted(set(reference_sql.BY_QUERY) - {"ads_stream_ingest"}))
+@pytest.mark.parametrize("name", sorted(set(reference_sql.BY_QUERY) - {"ads_stream_ingest", "live_spend_alerts"}))
 def test_matches_reference_sql(spark, sf001, name):
     got = getattr(jobs, f"{name}_job")(spark, sf001).toPandas()
     ref = duckdb_result(reference_sql.BY_QUERY[name], sf001)
@@ -16,7 +16,8 @@ def test_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["ads_fact_load", "ad_rows_quality", "web_analytics_load", "daily_report",
-                                  "lag_features", "best_scenario", "question_language"])
+                                  "lag_features", "best_scenario", "question_language",
+                                  "request_top_campaigns", "ads_web_reconciliation"])
 def test_matches_reference_sql_on_dirty_rows(spark, data_dir, name):
     folder = os.path.join(data_dir, "odd")
     if not os.path.isdir(folder):
