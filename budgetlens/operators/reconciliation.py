@@ -13,7 +13,8 @@ WEB_MEASURES = {"Sessions": "Sessions", "Purchases": "Purchases", "WebRevenue":
 
 def campaign_key(name: str) -> Column:
     """A campaign name without case and padding; upper-casing first makes dotless and dotted i agree."""
-    key = F.lower(F.upper(strip_ws(name)))
+    # Trimmed in between, because Spark reduces lower(upper(x)) to lower(x), which tells the two apart.
+    key = F.lower(strip_ws(F.upper(name)))
     return F.when(key == "", UNKNOWN.lower()).otherwise(key)
 
 

@@ -884,11 +884,14 @@ long AS (SELECT request_id, Campaign, ROAS, unnest(['Revenue', 'Spend', 'Profit'
 SELECT request_id, Metric, row_number() OVER (PARTITION BY request_id, Metric ORDER BY round(Value, 6) DESC, Campaign) AS Rank,
   Campaign, Value, ROAS FROM long QUALIFY Rank <= 12"""
 
+# DuckDB drops the dot of a lower-cased capital I with dot; full Unicode case mapping keeps it.
+_CAMPAIGN_KEY = r"""coalesce(nullif(lower(replace(regexp_replace(upper(Campaign), '^\s+|\s+$', '', 'g'), 'İ', 'i̇')), ''), 'unknown')"""
+
 ADS_WEB_RECONCILIATION_SQL = _with(AD_FACT_CTE) + f""",
 web AS ({WEB_ANALYTICS_LOAD_SQL}),
-ad_days AS (SELECT Date, lower(upper(trim(Campaign))) AS k, sum(Spend) AS s, sum(Conversions) AS c, sum(ConversionValue) AS r
+ad_days AS (SELECT Date, {_CAMPAIGN_KEY} AS k, sum(Spend) AS s, sum(Conversions) AS c, sum(ConversionValue) AS r
   FROM fact GROUP BY ALL),
-web_days AS (SELECT Date, lower(upper(trim(Campaign))) AS k, sum(Sessions) AS s, sum(Purchases) AS c, sum(PurchaseRevenue) AS r
+web_days AS (SELECT Date, {_CAMPAIGN_KEY} AS k, sum(Sessions) AS s, sum(Purchases) AS c, sum(PurchaseRevenue) AS r
   FROM web GROUP BY ALL)
 SELECT Date, k AS CampaignKey, CASE WHEN k = 'unknown' THEN 'unattributed' WHEN w.s IS NULL THEN 'ads_only'
     WHEN a.s IS NULL THEN 'web_only' ELSE 'both' END AS Status,
