@@ -54,8 +54,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
                     pa.array(counts(texts))], names=["content", "tokenizer", "n_tokens"])
 
     known = cached_counts(spark, cache).where(F.col("tokenizer") == version)
-    misses = (docs.select(F.col("_content").alias("content"), "text")
-              .join(known, "content", "left_anti").dropDuplicates(["content"]))
+    # Copies are merged before the join, within each task first, so that many copies of a text don't meet in one task.
+    misses = (docs.select(F.col("_content").alias("content"), "text").dropDuplicates(["content"])
+              .join(known, "content", "left_anti"))
     misses.mapInArrow(count, CACHE).write.mode("append").parquet(cache)
     counts = cached_counts(spark, cache).where(F.col("tokenizer") == version)
     return (docs.join(counts.select(F.col("content").alias("_content"), "n_tokens"), "_content", "left")
