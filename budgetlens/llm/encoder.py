@@ -36,6 +36,8 @@ LETTERS = "a-zß-öø-ÿ"
 PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|\n|[^\\s{LETTERS}0-9]+")
 END_OF_WORD = "</w>"
 BREAK = 2**32 - 1
+PER_KEY = 120  # bytes that a remembered key takes beside its own
+MEMORY = 48 << 20  # bytes that a process spends on remembered words
 
 
 def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -44,14 +46,18 @@ def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
     return values[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))]
 
 
-class _Memo:
-    """Runs of ids by key: ``compute`` gets each new key once, all runs lie in one flat array."""
+class Memo:
+    """Runs of ids by key: ``compute`` gets each new key once, all runs lie in one flat array.
+
+    Keys are texts or bytes.  When keys and runs take about ``limit`` bytes, all are forgotten.
+    """
 
     def __init__(self, compute: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int) -> None:
         self.compute, self.limit = compute, limit
         self._clear()
 
     def _clear(self) -> None:
+        self.held = 0
         self.numbers: dict = defaultdict(counter().__next__)  # numbers keys in order of arrival
         self.starts = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
@@ -59,11 +65,13 @@ class _Memo:
 
     def sizes_of(self, keys: Iterable, count: int) -> tuple[np.ndarray, np.ndarray]:
         """For each key its number and how many ids it has."""
-        if len(self.numbers) > self.limit:  # bounds memory; forgotten keys are computed again
+        if self.held > self.limit:  # bounds memory; forgotten keys are computed again
             self._clear()
         at = np.fromiter(map(self.numbers.__getitem__, keys), np.int64, count)
         if len(self.numbers) > len(self.sizes):
-            ids, sizes = self.compute(list(islice(self.numbers, len(self.sizes), None)))
+            fresh = list(islice(self.numbers, len(self.sizes), None))
+            ids, sizes = self.compute(fresh)
+            self.held += PER_KEY * len(fresh) + sum(map(len, fresh)) + 4 * len(ids)
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
             self.ids = np.concatenate([self.ids, ids])
@@ -77,7 +85,7 @@ class _Memo:
 class TextEncoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` of the file at ``path``."""
 
-    def __init__(self, path: str, remembered: int = 400_000) -> None:
+    def __init__(self, path: str, remembered: int = MEMORY) -> None:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
@@ -112,8 +120,8 @@ class TextEncoder:
         self.pieces.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.ends = np.array([t.endswith(END_OF_WORD) for t in self.tokens])
-        self.piece_ids = _Memo(self._encode_pieces, remembered)
-        self.word_ids = _Memo(self._encode_words, remembered)
+        self.piece_ids = Memo(self._encode_pieces, remembered)
+        self.word_ids = Memo(self._encode_words, remembered)
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of lower-case pieces; the line break between words is the single id ``BREAK``."""

@@ -9,12 +9,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from budgetlens.llm import (chunked_encoding, classifier, packing, quality_rules, shards, simhash, token_counts,
-                            url_filter, vector_search, warc)
+from budgetlens.llm import (byte_pairs, chunked_encoding, classifier, importance, packing, prefix_trie, quality_rules,
+                            shards, simhash, token_counts, url_filter, vector_search, warc)
 from budgetlens.llm.encoder import TextEncoder
 from budgetlens.session import cut_lineage, new_work_dir, ship_package
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 LEAST_SCORE = 0.3  # of quality: texts below are rejected
 URL_RULES = [
     ("net", "/", "block"),
@@ -130,3 +131,21 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by the address rules."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.judge_urls(table(spark, folder, "pages"), rules)
+
+
+def recoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document into byte-level tokens and decode them; digests of both."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = byte_pairs.recode(docs, tokenizer_file(BYTE_RANKS))
+    return found.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def conversation_beginnings(spark: SparkSession, folder: str) -> DataFrame:
+    """The beginnings that conversations share, as a trie with subtree totals."""
+    return prefix_trie.prefix_trie(table(spark, folder, "conversations"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of the documents, those more like the benchmark texts first."""
+    return importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
