@@ -9,8 +9,8 @@ from budgetlens.session import cut_lineage
 
 
 def ranked_within(df: DataFrame, group: str, order: str, name: str = "Position",
-                  partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1-based position of ``order`` within ``group`` (values assumed distinct).
+                  partitions: int | None = None, kind: str = "int") -> DataFrame:
+    """Add ``name`` (of type ``kind``) = 1-based position of ``order`` within ``group`` (values assumed distinct).
 
     Rows are range-partitioned on (group, order), so every range holds consecutive
     values; they are numbered inside each range, and each range is offset by the row
@@ -26,5 +26,5 @@ def ranked_within(df: DataFrame, group: str, order: str, name: str = "Position",
     local = Window.partitionBy("_range", group).orderBy(order)
     return (ranged.withColumn("_local", F.row_number().over(local))
             .join(F.broadcast(offsets), ["_range", group])
-            .withColumn(name, (F.col("_off") + F.col("_local")).cast("int"))
+            .withColumn(name, (F.col("_off") + F.col("_local")).cast(kind))
             .drop("_range", "_local", "_off"))
