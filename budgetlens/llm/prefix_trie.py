@@ -34,7 +34,8 @@ def numbered_turns(conversations: DataFrame) -> DataFrame:
     turns = conversations.select(
         F.col("conv_id").cast("long"), F.md5(F.concat(F.length(role).cast("string"), F.lit(":"), role, text).cast("binary")).alias("key"),
         F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("words"), F.col("turn").cast("long"))
-    turns = turns.select("conv_id", "key", "words", F.struct("turn", "key").alias("order"))
+    # Written first, since placing the ranges reads the turns twice.
+    turns = cut_lineage(turns, "digests").select("conv_id", "key", "words", F.struct("turn", "key").alias("order"))
     return cut_lineage(ranked_within(turns, "conv_id", "order", "n", kind="long").drop("order"), "turns")
 
 
