@@ -14,11 +14,10 @@ from budgetlens.operators import (
     questions, reconciliation, reports, request_reports, scenarios, text,
 )
 from budgetlens.plans import export, publish
-from budgetlens.plans.tables import Tables
+from budgetlens.plans.tables import Tables, within
 from budgetlens.session import cut_lineage, new_work_dir, store_and_read
 from budgetlens.sources import ads_fact as ads
 from budgetlens.sources.holidays import holiday_calendar
-from budgetlens.streaming.ingest import read_stored_fact
 
 
 # --- Loading ----------------------------------------------------------------------------
@@ -33,7 +32,9 @@ def ads_fact_load_job(spark: SparkSession, folder: str, target: str | None = Non
     t = Tables(spark, folder, periods=periods)
     work = target or new_work_dir(spark, "ads-fact")
     ads.quarantine_ad_rows(t.ad_rows).write.mode("overwrite").parquet(f"{work}/quarantine")
-    return store_and_read(t.fact, f"{work}/fact", ["Date"])
+    raw = t.ad_rows.filter(within("segment_date", periods))
+    ads.store_fact(spark, ads.ads_fact_with_fetch_time(raw), f"{work}/fact")
+    return ads.read_stored_fact(spark, f"{work}/fact")
 
 
 def ad_rows_quality_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -539,10 +540,10 @@ def ads_fact_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = Tables(spark, folder).ad_rows
     cutoff = F.lit(UPSERT_CUTOFF).cast("timestamp_ntz")
     work = new_work_dir(spark, "ads-fact-upsert")
-    ads.write_fact(ads.ads_fact_with_fetch_time(raw.filter(F.col("fetched_at") < cutoff)), f"{work}/fact")
+    ads.store_fact(spark, ads.ads_fact_with_fetch_time(raw.filter(F.col("fetched_at") < cutoff)), f"{work}/fact")
     ads.upsert_into_stored_fact(spark, f"{work}/fact", raw.filter(F.col("fetched_at") >= cutoff),
                                 f"{work}/quarantine")
-    return read_stored_fact(spark, f"{work}/fact")
+    return ads.read_stored_fact(spark, f"{work}/fact")
 
 
 # --- Exports, publication and the full run ------------------------------------------------

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from budgetlens.session import cut_lineage
 from budgetlens.sources import landed
-from budgetlens.sources.ads_fact import FACT_COLUMNS, FACT_SCHEMA, ads_fact_load
+from budgetlens.sources.ads_fact import ads_fact_load, read_stored_fact
 from budgetlens.sources.holidays import holiday_calendar
 from budgetlens.sources.web_analytics import web_analytics_load
 
@@ -25,8 +25,8 @@ def within(column: str, periods: tuple[tuple[str, str], ...]) -> Column:
 class Tables:
     """Lazily read tables of ``folder`` and the clean inputs derived from them.
 
-    ``fact_path`` points at a stored ad fact (written partitioned by Date by the load
-    job).  Jobs then read it instead of re-deriving the fact from the landed rows, and
+    ``fact_path`` points at a stored ad fact (written by the load job, the upserts or the
+    stream).  Jobs then read it instead of re-deriving the fact from the landed rows, and
     Date filters prune partitions at the scan.  ``periods`` limit the fact and the web
     totals to some days; ISO dates sort as text, so the scan of landed rows skips the rest.
     """
@@ -48,8 +48,7 @@ class Tables:
     @cached_property
     def fact(self) -> DataFrame:
         if self.fact_path:
-            stored = self.spark.read.schema(FACT_SCHEMA).parquet(self.fact_path).select(*FACT_COLUMNS)
-            return stored.filter(within("Date", self.periods))
+            return read_stored_fact(self.spark, self.fact_path).filter(within("Date", self.periods))
         return ads_fact_load(self.ad_rows.filter(within("segment_date", self.periods)))
 
     def keep_fact(self) -> Tables:

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from budgetlens.functions.columns import (
     adgroup_category, adgroup_product, blank_to, campaign_type,
 )
+from budgetlens.sources.releases import Releases
 
 GRAIN = ["Date", "CampaignId", "AdGroupId"]
 
@@ -34,6 +34,9 @@ FACT_SCHEMA = StructType([
     StructField("ProductGroup", StringType()), StructField("CampaignType", StringType()),
 ])
 
+# The stored fact also keeps each row's fetch time, for later upserts, and its hash bucket.
+STORED_SCHEMA = StructType([*FACT_SCHEMA, StructField("FetchedAt", TimestampNTZType()), StructField("Bucket", IntegerType())])
+
 _PAYLOAD = ["Campaign", "Channel", "AdGroup", "Impressions", "Clicks", "Conversions",
             "ConversionValue", "Spend"]
 
@@ -133,64 +136,38 @@ def touched_partitions(batch_raw: DataFrame, buckets: int = DEFAULT_FACT_BUCKETS
             .select("Date", fact_bucket(buckets).alias("Bucket")).distinct())
 
 
-def write_fact(fact: DataFrame, path: str, buckets: int = DEFAULT_FACT_BUCKETS) -> None:
-    """Write the fact partitioned by Date (and hash Bucket); only leaves present in ``fact`` are replaced."""
-    out = fact.withColumn("Bucket", fact_bucket(buckets))
-    (out.hint("rebalance", "Date", "Bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("Date", "Bucket").parquet(path))
+def store_fact(spark: SparkSession, fact: DataFrame, path: str, buckets: int = DEFAULT_FACT_BUCKETS) -> None:
+    """Store a fact with its ``FetchedAt`` by Date and hash Bucket; only leaves present in ``fact`` are replaced."""
+    store = Releases(spark, path)
+    staged = store.stage({"fact": fact.withColumn("Bucket", fact_bucket(buckets)).select(*STORED_SCHEMA.names)}, ["Date", "Bucket"])
+    store.release(staged, ["fact"])
 
 
-def stored_table(spark, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if no complete table was ever written there."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
+def stored_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The stored fact with ``FetchedAt`` and ``Bucket``; no rows if none was stored yet."""
+    return Releases(spark, path).read("fact", STORED_SCHEMA)
 
 
-def apply_merge(spark, fact_path: str, buckets: int) -> None:
-    """Put the last written merge into the fact, unless that was completed before.
+def read_stored_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The stored fact in the loader's columns."""
+    return stored_fact(spark, path).select(*FACT_COLUMNS)
 
-    Replacing a leaf first deletes it, so a crash can leave the fact without it.  The merge
-    beside the fact still has its rows, and is applied again before the fact is next read.
-    """
-    merge, applied = (stored_table(spark, f"{fact_path.rstrip('/')}.merge/{part}") for part in ("rows", "applied"))
-    if merge is None or merge.isEmpty():
-        return
-    number = merge.select("MergeId").first()
-    if applied is not None and applied.first() == number:
-        return
-    write_fact(merge.drop("MergeId"), fact_path, buckets)
-    done = spark.createDataFrame([number], "MergeId string").coalesce(1)
-    done.write.mode("overwrite").parquet(f"{fact_path.rstrip('/')}.merge/applied")
-
-
-def upsert_into_stored_fact(spark, fact_path: str, batch_raw: DataFrame, quarantine_path: str | None = None,
+
+def upsert_into_stored_fact(spark: SparkSession, fact_path: str, batch_raw: DataFrame, quarantine_path: str | None = None,
                             buckets: int = DEFAULT_FACT_BUCKETS, batch_id: str | None = None) -> None:
-    """Apply a batch to a stored fact, rewriting only the (Date, Bucket) leaves it touches.
+    """Apply a batch to a stored fact, writing anew only the (Date, Bucket) leaves it touches.
 
-    Safe to rerun after a failure at any point: an unfinished merge is completed first, and
-    merging is idempotent.  Quarantined rows of a batch with ``batch_id`` replace those that an
-    earlier attempt wrote.  The touched-leaf table is small (bounded by days x buckets), so the
-    semi-join lets Spark prune stored partitions.
+    Readers see the fact before or after the batch, never between.  Merging is idempotent, so a
+    batch can be applied again after a failure at any point.  Quarantined rows of a batch with
+    ``batch_id`` replace those that an earlier attempt wrote.
     """
     if quarantine_path:
         target = f"{quarantine_path.rstrip('/')}/batch={batch_id or uuid.uuid4().hex}"
         quarantine_ad_rows(batch_raw).write.mode("overwrite").parquet(target)
-    apply_merge(spark, fact_path, buckets)
-    touched = touched_partitions(batch_raw, buckets)
-    stored = stored_table(spark, fact_path)
-    if stored is None:
-        merged = ads_fact_with_fetch_time(batch_raw)
-    else:
-        stored = stored.withColumn("Date", F.col("Date").cast("date")).join(touched, ["Date", "Bucket"], "left_semi")
-        merged = ads_fact_upsert(stored.drop("Bucket"), batch_raw)
-    # The merge reads the leaves it rewrites, so it is written out before the overwrite.
-    merged = merged.withColumn("MergeId", F.lit(uuid.uuid4().hex))
-    merged.write.mode("overwrite").parquet(f"{fact_path.rstrip('/')}.merge/rows")
-    apply_merge(spark, fact_path, buckets)
+    # One row per leaf, bounded by days and buckets; broadcasting them prunes the partitions read.
+    touched = F.broadcast(touched_partitions(batch_raw, buckets))
+    stored = stored_fact(spark, fact_path).join(touched, ["Date", "Bucket"], "left_semi")
+    store_fact(spark, ads_fact_upsert(stored, batch_raw), fact_path, buckets)
 
 
 # --- Validation report --------------------------------------------------------------

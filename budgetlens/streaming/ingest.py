@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from budgetlens import schemas
-from budgetlens.sources.ads_fact import DEFAULT_FACT_BUCKETS, FACT_COLUMNS, upsert_into_stored_fact
+from budgetlens.sources.ads_fact import DEFAULT_FACT_BUCKETS, upsert_into_stored_fact
 
 
 def ad_rows_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -43,9 +43,3 @@ def start_ingest(spark: SparkSession, landing_dir: str, fact_dir: str, checkpoin
               .foreachBatch(merge).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def read_stored_fact(spark: SparkSession, fact_dir: str) -> DataFrame:
-    """The stored fact in the loader's column order (FetchedAt dropped)."""
-    df = spark.read.parquet(fact_dir)
-    return df.withColumn("Date", df["Date"].cast("date")).select(*FACT_COLUMNS)  # FetchedAt, Bucket dropped

@@ -1,9 +1,9 @@
 """Spend alerts kept current from the feed of fetched ad rows.
 
-Each micro-batch is merged into the stored ad fact.  Then the daily spend of the dates it
-touched is renewed, and the alerts of the campaigns it touched are written anew; the latest
-list of a campaign counts.  So later fetches add alerts and withdraw those they disprove,
-and a batch that is replayed after a failure replaces what it wrote before.
+Each micro-batch is merged into the stored ad fact.  Then the daily spend of the campaign days
+it touched is renewed, and the alerts of those campaigns are reckoned anew.  Daily spend and
+alerts lie in buckets of campaigns and change together in one release, so a later fetch adds
+alerts and withdraws those it disproves, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -13,41 +13,41 @@ from pyspark.sql import functions as F
 
 from budgetlens.operators.alerts import daily_spend, spend_alerts
 from budgetlens.session import cut_lineage
-from budgetlens.sources.ads_fact import clean_ad_rows, stored_table
-from budgetlens.streaming.ingest import read_stored_fact, start_ingest
+from budgetlens.sources.ads_fact import clean_ad_rows, read_stored_fact
+from budgetlens.sources.releases import Releases
+from budgetlens.streaming.ingest import start_ingest
 
-ALERTS = "CampaignId long, Date date, Spend double, UsualSpend double"
+DAYS = "CampaignId long, Date date, Micros long, Campaigns int"
+ALERTS = "CampaignId long, Date date, Spend double, UsualSpend double, Campaigns int"
+BUCKETS = 64
 
 
-def renew_alerts(batch: DataFrame, batch_id: int, store: str) -> None:
+def renew_alerts(batch: DataFrame, store: str, buckets: int = BUCKETS) -> None:
     """Bring the stored alerts of the batch's campaigns up to date with the stored fact."""
     spark = batch.sparkSession
-    touched = cut_lineage(clean_ad_rows(batch).where("Date is not null").select("CampaignId", "Date").distinct(), "touched")
-    if touched.isEmpty():
+    bucket = F.pmod(F.xxhash64("CampaignId"), F.lit(buckets)).cast("int").alias("Campaigns")
+    touched = cut_lineage(clean_ad_rows(batch).where("Date is not null").select("CampaignId", "Date", bucket).distinct(), "touched")
+    numbers = [row[0] for row in touched.select("Campaigns").distinct().collect()]  # at most ``buckets``
+    if not numbers:
         return
-    dates, campaigns = touched.select("Date").distinct(), touched.select("CampaignId").distinct()
     # Dates are bounded by the calendar; broadcasting them prunes the partitions read.
-    changed = read_stored_fact(spark, f"{store}/fact").join(F.broadcast(dates), "Date", "left_semi")
-    (daily_spend(changed).hint("rebalance", "Date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("Date").parquet(f"{store}/days"))
-    days = spark.read.schema("CampaignId long, Micros long, Date date").parquet(f"{store}/days")
-    found = spend_alerts(days.join(campaigns, "CampaignId", "left_semi"))
-    found = found.groupBy("CampaignId").agg(F.collect_list(F.struct("Date", "Spend", "UsualSpend")).alias("Alerts"))
-    campaigns.join(found, "CampaignId", "left").write.mode("overwrite").parquet(f"{store}/alerts/batch={batch_id}")
+    fact = read_stored_fact(spark, f"{store}/fact").join(F.broadcast(touched.select("Date").distinct()), "Date", "left_semi")
+    changed = daily_spend(fact.join(touched, ["CampaignId", "Date"], "left_semi"))
+    alerts = Releases(spark, f"{store}/alerts")
+    kept = (alerts.read("days", DAYS).where(F.col("Campaigns").isin(numbers))
+            .join(touched, ["CampaignId", "Date"], "left_anti").select("CampaignId", "Date", "Micros"))
+    days = cut_lineage(kept.unionByName(changed), "days").withColumn("Campaigns", bucket)
+    staged = alerts.stage({"days": days, "alerts": spend_alerts(days).withColumn("Campaigns", bucket)}, ["Campaigns"])
+    alerts.release(staged, ["days", "alerts"], [("alerts", f"Campaigns={n}") for n in numbers])
 
 
 def start_alerts(spark: SparkSession, landing_dir: str, store: str, max_files_per_trigger: int = 1,
                  available_now: bool = True):
     """Start the query that keeps fact and alerts below ``store`` current; returns the ``StreamingQuery``."""
     return start_ingest(spark, landing_dir, f"{store}/fact", f"{store}/checkpoint", f"{store}/quarantine",
-                        max_files_per_trigger, available_now, then=lambda batch, n: renew_alerts(batch, n, store))
+                        max_files_per_trigger, available_now, then=lambda batch, _: renew_alerts(batch, store))
 
 
 def read_alerts(spark: SparkSession, store: str) -> DataFrame:
     """The alerts that hold after all batches so far."""
-    written = stored_table(spark, f"{store}/alerts")
-    if written is None:
-        return spark.createDataFrame([], ALERTS)
-    # A campaign without alerts has a null list, which still replaces an earlier one.
-    latest = written.groupBy("CampaignId").agg(F.max_by(F.struct("Alerts"), "batch").alias("_last"))
-    return latest.select("CampaignId", F.inline("_last.Alerts"))
+    return Releases(spark, f"{store}/alerts").read("alerts", ALERTS).drop("Campaigns")

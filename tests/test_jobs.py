@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from budgetlens.operators import anonymize, decisions, features, forecast, scenarios
-from budgetlens.plans import export, jobs
+from budgetlens.plans import export, jobs, publish
 from budgetlens.plans.tables import Tables
 
 
@@ -84,19 +84,22 @@ def test_publishing_a_period_keeps_the_others(spark, small):
     root = jobs.new_work_dir(spark, "test-published")
     for period in (("2025-01-01", "2025-01-31"), ("2025-02-01", "2025-02-28")):
         jobs.period_analysis_publish_job(spark, small, root, period)
-    kept = spark.read.parquet(f"{root}/current/daily").groupBy("AnalysisStartDate").count().collect()
+    daily = "Date date, Campaign string, Spend double, AnalysisStartDate string, AnalysisEndDate string"
+    kept = publish.published(spark, root, "daily", daily).groupBy("AnalysisStartDate").count().collect()
     assert len(kept) == 2 and all(r["count"] > 0 for r in kept)
+    archive = publish.published(spark, root, "daily", daily, ("2025-01-01", "2025-01-31"))
+    assert {r["month"] for r in archive.select(F.month("Date").alias("month")).distinct().collect()} == {1}
+    assert publish.published(spark, root, "manifest", publish.MANIFEST).where("CompletedAt is not null and Source is not null").count() == 2
 
 
 def test_loading_one_day_again_leaves_the_others(spark, small):
     target = jobs.new_work_dir(spark, "test-fact")
     days = ("2025-03-01", "2025-03-05")
-    files = lambda df: set(df.select("_metadata.file_path", "Date").distinct().collect())
     first = jobs.ads_fact_load_job(spark, small, target, (days,))
-    rows, before = first.count(), files(spark.read.parquet(f"{target}/fact"))
+    rows, before = first.count(), set(first.inputFiles())
     again = jobs.ads_fact_load_job(spark, small, target, (("2025-03-02", "2025-03-02"),))
-    changed = before ^ files(spark.read.parquet(f"{target}/fact"))
-    assert again.count() == rows > 0 and {str(r.Date) for r in changed} == {"2025-03-02"}
+    changed = before ^ set(again.inputFiles())
+    assert again.count() == rows > 0 and {file.split("Date=")[1][:10] for file in changed} == {"2025-03-02"}
 
 
 def test_full_run_stamps_outputs_and_names_drivers(spark, small):

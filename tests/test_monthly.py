@@ -84,7 +84,7 @@ def test_later_fetches_withdraw_alerts(spark):
         batch = spark.createDataFrame(rows, schemas.AD_ROWS)
         for _ in range(2):  # a replayed batch changes nothing
             upsert_into_stored_fact(spark, f"{store}/fact", batch, batch_id=str(number))
-            renew_alerts(batch, number, store)
+            renew_alerts(batch, store)
         found.append([(r.Date.day, r.Spend, r.UsualSpend) for r in read_alerts(spark, store).collect()])
     assert found == [[(3, 0.0002, 0.0001)], []]
 

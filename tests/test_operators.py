@@ -267,7 +267,7 @@ def test_reports_drop_nothing_and_label_zero_activity(spark):
 
 def test_stored_fact_upsert_with_buckets_rewrites_only_touched_leaves(spark):
     from budgetlens.session import new_work_dir
-    from budgetlens.streaming.ingest import read_stored_fact
+    from budgetlens.sources.ads_fact import read_stored_fact
 
     def rows(*rs):
         return spark.createDataFrame(list(rs), schemas.AD_ROWS)

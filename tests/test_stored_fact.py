@@ -1,35 +1,70 @@
-"""The stored ad fact survives a crash between deleting a leaf and writing it anew; CSV keeps values."""
+"""Stored tables survive writers that break off; CSV keeps values."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from budgetlens import schemas
 from budgetlens.plans.export import CSV_OPTIONS, export_csv
+from budgetlens.plans.publish import publish_period, published, stamped
 from budgetlens.session import new_work_dir
 from budgetlens.sources import ads_fact
-from budgetlens.streaming.ingest import read_stored_fact
+from budgetlens.sources.releases import Releases
 
 
-def test_upsert_after_a_crash_loses_nothing(spark, sf001, monkeypatch):
-    raw = spark.read.schema(schemas.AD_ROWS).parquet(f"{sf001}/ad_rows.parquet").where("segment_date like '2026-05-0%'")
+@pytest.fixture(scope="module")
+def raw(spark, sf001):
+    return spark.read.schema(schemas.AD_ROWS).parquet(f"{sf001}/ad_rows.parquet").where("segment_date like '2026-05-0%'")
+
+
+def crash(*_, **__):
+    raise RuntimeError("executor lost")
+
+
+@pytest.mark.parametrize("step", ["_leaves", "release"])
+def test_upsert_after_a_crash_loses_nothing(spark, raw, monkeypatch, step):
+    """The writer breaks off after some or all of its files; readers keep the old rows until a rerun."""
     early, late = raw.where("ad_group_id % 2 = 0"), raw.where("coalesce(ad_group_id, 1) % 2 <> 0")
     path = new_work_dir(spark, "fact")
     ads_fact.upsert_into_stored_fact(spark, path, early, f"{path}-bad", batch_id="1")
-    write = ads_fact.write_fact
-
-    def crash(fact, *rest):  # the overwrite got as far as emptying the leaves
-        write(fact.withColumn("Spend", fact["Spend"] * 0), *rest)
-        raise RuntimeError("executor lost")
-
-    monkeypatch.setattr(ads_fact, "write_fact", crash)
-    with pytest.raises(RuntimeError):
-        ads_fact.upsert_into_stored_fact(spark, path, late, f"{path}-bad", batch_id="2")
-    monkeypatch.setattr(ads_fact, "write_fact", write)
+    before = ads_fact.read_stored_fact(spark, path).count()
+    with monkeypatch.context() as broken:
+        broken.setattr(Releases, step, crash)
+        with pytest.raises(RuntimeError):
+            ads_fact.upsert_into_stored_fact(spark, path, late, f"{path}-bad", batch_id="2")
+    assert ads_fact.read_stored_fact(spark, path).count() == before
     ads_fact.upsert_into_stored_fact(spark, path, late, f"{path}-bad", batch_id="2")
-    stored, whole = read_stored_fact(spark, path), ads_fact.ads_fact_load(raw)
-    assert stored.count() == whole.count() > 0
+    stored, whole = ads_fact.read_stored_fact(spark, path), ads_fact.ads_fact_load(raw)
+    assert stored.count() == whole.count() > before
     assert stored.exceptAll(whole).isEmpty()
 
 
+def test_tables_are_published_together_or_not_at_all(spark, monkeypatch):
+    root = new_work_dir(spark, "published")
+    schema = "Value int, AnalysisStartDate string, AnalysisEndDate string"
+    period = ("2025-01-01", "2025-01-31")
+
+    def publish_value(value):
+        table = stamped(spark.createDataFrame([(value,)], "Value int"), *period)
+        return publish_period(spark, {"a": table, "b": table}, *period, root, "test", dated=set())
+
+    def values():
+        return [[r["Value"] for r in published(spark, root, name, schema).collect()] for name in ("a", "b")]
+
+    publish_value(1)
+    write = DataFrameWriter.parquet
+
+    def second_table_fails(writer, path, *rest, **options):
+        return crash() if "table=b" in path else write(writer, path, *rest, **options)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(DataFrameWriter, "parquet", second_table_fails)
+        with pytest.raises(RuntimeError):
+            publish_value(2)
+    assert values() == [[1], [1]]
+    publish_value(2)
+    assert values() == [[2], [2]]
+
+
 def test_csv_keeps_blanks_quotes_and_breaks(spark):
     values = ["  Brand A ", " ", 'say "hi"', "back\\slash", "two\nlines", "a,b", "Ünü"]
     folder = new_work_dir(spark, "csv")
