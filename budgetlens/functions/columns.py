@@ -213,9 +213,13 @@ SLUG_FROM = "çğıöşüàáâãäåèéêëìíîïòóôõùúûýÿñßæø
 SLUG_TO = "cgiosu" "aaaaaa" "eeee" "iiii" "oooo" "uuu" "yy" "n"
 
 
-def slug(c, max_len: int = 42, default: str = "genel") -> Column:
-    """Lower-case ASCII slug: letters folded, other runs of characters become '-'."""
+def slug(c, default: str = "genel") -> Column:
+    """Lower-case ASCII slug of a whole text: letters folded, other runs of characters become '-'.
+
+    A letter without an ASCII form, as in Greek or Chinese, is told by its code: ``u3b1`` for alpha.
+    """
     t = F.translate(F.lower(strip_ws(F.coalesce(col(c), F.lit("")))), SLUG_FROM, SLUG_TO)
-    t = F.regexp_replace(F.regexp_replace(t, "[^a-z0-9]+", "-"), "^-+|-+$", "")
-    t = F.substring(t, 1, max_len)
+    spelled = F.transform(F.split(t, ""), lambda letter: F.when(
+        letter.rlike(r"[\p{L}\p{N}&&[^a-z0-9]]"), F.concat(F.lit("u"), F.lower(F.hex(F.ascii(letter))))).otherwise(letter))
+    t = F.regexp_replace(F.regexp_replace(F.array_join(spelled, ""), "[^a-z0-9]+", "-"), "^-+|-+$", "")
     return F.when(t == "", F.lit(default)).otherwise(t)

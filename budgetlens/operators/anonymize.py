@@ -2,13 +2,16 @@
 
 Finding which campaign names occur inside free text is a substring search of many
 texts against many names.  Neither side is broadcast (both grow with the data), and each
-distinct text is searched once.  A first join on short beginnings of names tells how long a
-name at a position may be; a second one compares exactly that piece of text with the names.
-So a position meets at most one candidate per name length, however many names begin alike.
+distinct text is searched once.  A table of fixed size tells for nearly every position that no
+name begins there, so only the few others are shuffled.  A first join on short beginnings of
+names tells how long a name at a position may be; a second one compares exactly that piece of
+text with the names.  So a position meets at most one candidate per name length, however many
+names begin alike.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from budgetlens.session import cut_lineage
 KIND_PREFIX = {"Campaign": "Demo Campaign", "Category": "Demo Category", "Channel": "Demo Channel",
                "Product": "Demo Product"}
 KEY_CHARS = 8
+SLOTS = 1 << 20  # bytes of the table of name beginnings, whatever the number of names
 
 
 def pseudonym_map(fact: DataFrame, web: DataFrame) -> DataFrame:
@@ -65,6 +69,23 @@ def distinct_texts(df: DataFrame, columns: list[str]) -> DataFrame:
     return texts.select(text_id("_text").alias("_text_id"), "_text")
 
 
+def slot(start: Column) -> Column:
+    """The place of a name's beginning in the table of beginnings, from 1 on."""
+    return F.pmod(F.xxhash64(start), F.lit(SLOTS)) + 1
+
+
+def beginnings_table(starts: DataFrame) -> bytes:
+    """A byte per slot: 1 where at least one ``_start`` falls, else 0.  The driver gets ``SLOTS`` bits at most."""
+    place = slot(F.col("_start"))
+    bitmaps = (starts.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    table = np.zeros(SLOTS, np.uint8)
+    for bucket, bits in bitmaps:
+        found = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
+        table[(bucket - 1) * len(found):bucket * len(found)] = found
+    return table.tobytes()
+
+
 def find_occurrences(texts: DataFrame, names: DataFrame) -> DataFrame:
     """``_text_id``, ``_pos`` (from 1) and the columns of ``names`` wherever a name occurs in ``texts``.
 
@@ -79,7 +100,9 @@ def find_occurrences(texts: DataFrame, names: DataFrame) -> DataFrame:
              .filter(F.length("_text") >= F.col("_size")))
     starts = F.transform(F.sequence(F.lit(1), F.length("_text") - F.col("_size") + 1), lambda p: F.struct(
         p.alias("_pos"), F.substring(F.col("_text"), p, F.col("_size")).alias("_start")))
-    places = sized.select("_text_id", F.explode(starts).alias("_at")).select("_text_id", "_at.*")
+    table = F.lit(beginnings_table(lengths))
+    begins = lambda at: F.substr(table, slot(at["_start"]).cast("int"), F.lit(1)) == F.lit(b"\x01")
+    places = sized.select("_text_id", F.inline(F.filter(starts, begins)))
     sought = places.join(lengths, "_start").select("_text_id", "_pos", F.explode("_lengths").alias("_length"))
     pieces = (sought.join(texts, "_text_id").filter(F.col("_pos") + F.col("_length") - 1 <= F.length("_text"))
               .select("_text_id", "_pos", F.substring(F.col("_text"), F.col("_pos"), F.col("_length")).alias("Value")))

@@ -18,65 +18,52 @@ CALENDAR_COLUMNS = ["Date", "DayOfWeek", "DayOfMonth", "MonthNum", "WeekOfYear",
                     "SeasonROASMultiplier", "ExpectedROASMultiplier"]
 
 
-def holiday_proximity(holiday_dim: DataFrame, pre_days: int = PRE_HOLIDAY_DAYS,
-                      post_days: int = POST_HOLIDAY_DAYS) -> DataFrame:
-    """Per date near a holiday: days to the nearest later and since the nearest earlier holiday.
+def holiday_context(holiday_dim: DataFrame, pre_days: int = PRE_HOLIDAY_DAYS,
+                    post_days: int = POST_HOLIDAY_DAYS) -> DataFrame:
+    """``Date, _name, _to, _after`` for holidays and the days near them.
 
-    The range condition "a holiday within k days" is turned into an equi-join key by
-    exploding every holiday into the dates before and after it; the result is keyed
-    by date and bounded by the calendar length.
+    ``_to`` counts the days to the nearest later holiday, ``_after`` those since the nearest
+    earlier one.  The range condition "a holiday within k days" becomes a join on the Date,
+    as every holiday is listed with the days around it; the calendar bounds the result.
     """
-    h = holiday_dim.select(F.col("HolidayDate").alias("h"))
-    before = h.select(F.explode(F.sequence(F.lit(1), F.lit(pre_days))).alias("k"), "h").select(
-        F.date_sub("h", F.col("k")).alias("Date"), F.col("k").alias("to"), F.lit(None).cast("int").alias("after"))
-    after = h.select(F.explode(F.sequence(F.lit(1), F.lit(post_days))).alias("k"), "h").select(
-        F.date_add("h", F.col("k")).alias("Date"), F.lit(None).cast("int").alias("to"), F.col("k").alias("after"))
-    return (before.unionByName(after).groupBy("Date")
-            .agg(F.min("to").alias("_to"), F.min("after").alias("_after")))
+    near = F.explode(F.sequence(F.lit(-pre_days), F.lit(post_days))).alias("k")
+    days = holiday_dim.select("HolidayDate", "HolidayName", near).withColumn("Date", F.date_add("HolidayDate", F.col("k")))
+    return days.groupBy("Date").agg(
+        F.max(F.when(F.col("k") == 0, F.col("HolidayName"))).alias("_name"),
+        F.min(F.when(F.col("k") < 0, -F.col("k"))).alias("_to"), F.min(F.when(F.col("k") > 0, F.col("k"))).alias("_after"))
 
 
-def calendar_features(dates: DataFrame, holiday_dim: DataFrame,
-                      pre_days: int = PRE_HOLIDAY_DAYS, post_days: int = POST_HOLIDAY_DAYS) -> DataFrame:
-    """One row per distinct Date of ``dates`` with its calendar and holiday context."""
-    d = dates.select("Date").filter(F.col("Date").isNotNull()).distinct()
-    hol = holiday_dim.select(F.col("HolidayDate").alias("Date"), "HolidayName")
-    near = holiday_proximity(holiday_dim, pre_days, post_days)
-    # Both dimensions hold at most one row per calendar day: safe to broadcast.
-    j = d.join(F.broadcast(hol), "Date", "left").join(F.broadcast(near), "Date", "left")
-    is_hol = F.col("HolidayName").isNotNull()
-    to = F.when(is_hol, 0).otherwise(F.coalesce(F.col("_to"), F.lit(0)))
-    aft = F.when(is_hol, 0).otherwise(F.coalesce(F.col("_after"), F.lit(0)))
-    out = j.select(
-        "Date",
-        F.weekday("Date").alias("DayOfWeek"),
-        F.dayofmonth("Date").alias("DayOfMonth"),
-        F.month("Date").alias("MonthNum"),
-        F.weekofyear("Date").alias("WeekOfYear"),
-        F.when(F.weekday("Date") >= 5, 1).otherwise(0).alias("IsWeekend"),
-        F.quarter("Date").alias("Quarter"),
-        F.year("Date").alias("Year"),
-        is_hol.cast("int").alias("IsHoliday"),
-        F.coalesce(F.col("HolidayName"), F.lit("")).alias("HolidayName"),
-        to.cast("int").alias("DaysToHoliday"),
-        aft.cast("int").alias("DaysAfterHoliday"),
-        (to > 0).cast("int").alias("IsPreHoliday"),
-        (aft > 0).cast("int").alias("IsPostHoliday"),
-        season("Date").alias("Season"),
-    )
-    out = out.withColumn("SeasonROASMultiplier", season_multiplier("Season"))
-    event = (F.when(F.col("IsHoliday") == 1, HOLIDAY_MULTIPLIER)
-             .when(F.col("IsPreHoliday") == 1, PRE_HOLIDAY_MULTIPLIER)
-             .when(F.col("IsPostHoliday") == 1, POST_HOLIDAY_MULTIPLIER).otherwise(1.0))
-    return out.withColumn("ExpectedROASMultiplier", F.col("SeasonROASMultiplier") * event)
+def calendar_columns() -> dict[str, F.Column]:
+    """The calendar columns of a row with ``Date`` and its ``holiday_context``."""
+    holiday = F.col("_name").isNotNull()
+    to, after = (F.when(holiday, 0).otherwise(F.coalesce(c, F.lit(0))) for c in ("_to", "_after"))
+    event = (F.when(holiday, HOLIDAY_MULTIPLIER).when(to > 0, PRE_HOLIDAY_MULTIPLIER)
+             .when(after > 0, POST_HOLIDAY_MULTIPLIER).otherwise(1.0))
+    return {
+        "DayOfWeek": F.weekday("Date"), "DayOfMonth": F.dayofmonth("Date"), "MonthNum": F.month("Date"),
+        "WeekOfYear": F.weekofyear("Date"), "IsWeekend": F.when(F.weekday("Date") >= 5, 1).otherwise(0),
+        "Quarter": F.quarter("Date"), "Year": F.year("Date"), "IsHoliday": holiday.cast("int"),
+        "HolidayName": F.coalesce("_name", F.lit("")), "DaysToHoliday": to.cast("int"), "DaysAfterHoliday": after.cast("int"),
+        "IsPreHoliday": (to > 0).cast("int"), "IsPostHoliday": (after > 0).cast("int"), "Season": season("Date"),
+        "SeasonROASMultiplier": season_multiplier(season("Date")),
+        "ExpectedROASMultiplier": season_multiplier(season("Date")) * event,
+    }
 
 
-def with_calendar(fact: DataFrame, holiday_dim: DataFrame, columns=None) -> DataFrame:
-    """Attach calendar columns to fact rows by Date (a broadcast of the per-day table).
+def with_calendar(rows: DataFrame, holiday_dim: DataFrame, columns: list[str] | None = None,
+                  pre_days: int = PRE_HOLIDAY_DAYS, post_days: int = POST_HOLIDAY_DAYS) -> DataFrame:
+    """Add calendar ``columns`` (all if not given) to every row by its ``Date``.
 
-    The per-day table is derived from the fact's distinct Dates, one row per day, so
-    its size is bounded by the number of calendar days whatever the fact size.
+    They are expressions over the Date and a broadcast of the few days near holidays, so
+    ``rows`` are read once.
     """
-    cal = calendar_features(fact, holiday_dim)
-    if columns is not None:
-        cal = cal.select("Date", *columns)
-    return fact.join(F.broadcast(cal), "Date", "left")
+    near = F.broadcast(holiday_context(holiday_dim, pre_days, post_days))
+    wanted = calendar_columns()
+    return rows.join(near, "Date", "left").select(*rows.columns, *[wanted[c].alias(c) for c in columns or wanted])
+
+
+def calendar_features(dates: DataFrame, holiday_dim: DataFrame,
+                      pre_days: int = PRE_HOLIDAY_DAYS, post_days: int = POST_HOLIDAY_DAYS) -> DataFrame:
+    """One row per distinct Date of ``dates`` with its calendar and holiday context."""
+    days = dates.select("Date").filter(F.col("Date").isNotNull()).distinct()
+    return with_calendar(days, holiday_dim, None, pre_days, post_days).select(*CALENDAR_COLUMNS)

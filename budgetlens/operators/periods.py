@@ -51,45 +51,57 @@ def comparison_ranges(requests: DataFrame) -> DataFrame:
     return out.select("request_id", "CompareStart", "CompareEnd", F.coalesce(same, F.lit(False)).alias("SameLength"))
 
 
+KEY = ["_level", "_campaign", "_channel"]  # what a request filters by, and the values
+TOTALS = {"Spend": "Spend", "Revenue": "ConversionValue", "Conversions": "Conversions"}
+
+
+def daily_totals(fact: DataFrame) -> DataFrame:
+    """Totals in whole millionths per ``KEY`` and Date: of all rows, per campaign, per channel and per both."""
+    per_day = fact.groupBy("Date", "Campaign", "Channel").agg(
+        *[F.sum(F.round(F.col(measure) * 1e6).cast("long")).alias(name) for name, measure in TOTALS.items()])
+    none, campaign, channel = F.lit(""), F.col("Campaign"), F.col("Channel")
+    levels = F.array(*[F.struct(*[c.alias(name) for c, name in zip((F.lit(level), *values), KEY)]) for level, values in enumerate(
+        [(none, none), (campaign, none), (none, channel), (campaign, channel)])])
+    return (per_day.select("Date", *TOTALS, F.inline(levels)).groupBy(*KEY, "Date")
+            .agg(*[F.sum(name).alias(name) for name in TOTALS]))
+
+
 def filtered_period_totals(fact: DataFrame, periods: DataFrame) -> DataFrame:
     """Spend, Revenue, Conversions and distinct data days per (request_id, Period).
 
-    ``periods`` has request_id, Period, Start, End, campaign_filter, channel_filter.
-    The band join "fact Date within the request's range, Campaign and Channel in its
-    filters" is rewritten as equi-joins: every request is exploded into its days and
-    its filter values, and joined to the fact pre-aggregated at the matching level
-    (Date; Date x Campaign; Date x Channel; Date x Campaign x Channel).  No request
-    ever meets fact rows it does not need, and the aggregated side is bounded by
-    days x campaigns x channels rather than by fact rows.
+    ``periods`` has request_id, Period, Start, End, campaign_filter, channel_filter.  A period's
+    totals are the difference of two running totals, those up to its last day and those up to the
+    day before it, so each filter value of a request costs two lookups however long the period is.
+    Sums are exact in millionths.  Data days are bits of 64-day words: those of several filter
+    values are joined before they are counted.
     """
-    sums = [F.sum("Spend").alias("Spend"), F.sum("ConversionValue").alias("Revenue"),
-            F.sum("Conversions").alias("Conversions")]
-    levels = []
-    for level, keys in enumerate([[], ["Campaign"], ["Channel"], ["Campaign", "Channel"]]):
-        g = fact.groupBy("Date", *keys).agg(*sums)
-        levels.append(g.select(
-            "Date", F.lit(level).alias("_level"),
-            (F.col("Campaign") if "Campaign" in keys else F.lit("")).alias("_ck"),
-            (F.col("Channel") if "Channel" in keys else F.lit("")).alias("_hk"),
-            "Spend", "Revenue", "Conversions"))
-    agg = levels[0].unionByName(levels[1]).unionByName(levels[2]).unionByName(levels[3])
-
     has_c = F.size(F.coalesce("campaign_filter", F.array())) > 0
     has_h = F.size(F.coalesce("channel_filter", F.array())) > 0
-    keyed = (periods.filter(F.col("Start").isNotNull() & F.col("End").isNotNull())
-             .select("request_id", "Period", "Start", "End",
-                     (has_c.cast("int") + 2 * has_h.cast("int")).alias("_level"),
-                     F.when(has_c, F.array_distinct("campaign_filter")).otherwise(F.array(F.lit(""))).alias("_cs"),
-                     F.when(has_h, F.array_distinct("channel_filter")).otherwise(F.array(F.lit(""))).alias("_hs")))
-    # One generator per step: filter campaigns, filter channels, then the days of the period.
-    days = (keyed.select("request_id", "Period", "Start", "End", "_level", "_hs", F.explode("_cs").alias("_ck"))
-            .select("request_id", "Period", "Start", "End", "_level", "_ck", F.explode("_hs").alias("_hk"))
-            .select("request_id", "Period", "_level", "_ck", "_hk",
-                    F.explode(F.sequence("Start", "End")).alias("Date")))
-    matched = days.join(agg, ["Date", "_level", "_ck", "_hk"])
-    return matched.groupBy("request_id", "Period").agg(
-        F.sum("Spend").alias("Spend"), F.sum("Revenue").alias("Revenue"),
-        F.sum("Conversions").alias("Conversions"), F.countDistinct("Date").alias("DataDays"))
+    chosen = (periods.filter(F.col("Start").isNotNull() & F.col("End").isNotNull())
+              .select("*", F.explode(F.when(has_c, F.array_distinct("campaign_filter")).otherwise(F.array(F.lit("")))).alias("_campaign"))
+              .select("request_id", "Period", "Start", "End", (has_c.cast("int") + 2 * has_h.cast("int")).alias("_level"), "_campaign",
+                      F.explode(F.when(has_h, F.array_distinct("channel_filter")).otherwise(F.array(F.lit("")))).alias("_channel")))
+    daily = daily_totals(fact)
+
+    bounds = chosen.select("request_id", "Period", *KEY, F.inline(F.array(
+        F.struct(F.col("End").alias("Date"), F.lit(1).alias("_sign")), F.struct(F.date_sub("Start", 1).alias("Date"), F.lit(-1).alias("_sign")))))
+    asked = bounds.select(*KEY, "Date").distinct().select("*", *[F.lit(0).cast("long").alias(name) for name in TOTALS])
+    # A window holds the days of one filter value, which the calendar bounds.
+    until = Window.partitionBy(*KEY).orderBy("Date")
+    running = daily.unionByName(asked).select(*KEY, "Date", *[F.sum(name).over(until).alias(name) for name in TOTALS]).distinct()
+    sums = bounds.join(running, [*KEY, "Date"]).groupBy("request_id", "Period").agg(
+        *[(F.sum(F.col("_sign") * F.col(name)) / 1e6).alias(name) for name in TOTALS])
+
+    words = daily.withColumn("_day", F.unix_date("Date")).groupBy(*KEY, F.expr("_day div 64").alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(pmod(_day, 64) as int))")).alias("_bits"))
+    spans = chosen.withColumns({"_first": F.unix_date("Start"), "_last": F.unix_date("End")}).withColumn(
+        "_word", F.explode(F.expr("sequence(_first div 64, _last div 64)")))
+    inside = F.expr("""shiftleft(shiftrightunsigned(-1L, cast(63 - least(_last - 64 * _word, 63) + greatest(_first - 64 * _word, 0) as int)),
+                                 cast(greatest(_first - 64 * _word, 0) as int))""")
+    days = (spans.join(words, [*KEY, "_word"]).groupBy("request_id", "Period", "_word")
+            .agg(F.bit_or(F.col("_bits").bitwiseAND(inside)).alias("_bits"))
+            .groupBy("request_id", "Period").agg(F.sum(F.bit_count("_bits")).alias("DataDays")))
+    return sums.join(days, ["request_id", "Period"], "left")
 
 
 def request_period_kpis(fact: DataFrame, requests: DataFrame) -> DataFrame:
@@ -186,19 +198,14 @@ def daily_trend(fact: DataFrame) -> DataFrame:
 
 def campaign_aggregate(fact: DataFrame, target: float = DEFAULT_ROAS_TARGET) -> DataFrame:
     """Per campaign name: totals, dominant channel and category by spend, ratios, status."""
-    base = fact.groupBy("Campaign", "Channel", "Category").agg(
-        F.sum("Spend").alias("Spend"), F.sum("ConversionValue").alias("Revenue"),
-        F.sum("Conversions").alias("Conversions"), F.sum("Clicks").alias("Clicks"),
-        F.sum("Impressions").alias("Impressions"))
-    totals = base.groupBy("Campaign").agg(*[F.sum(c).alias(c) for c in
-                                            ["Spend", "Revenue", "Conversions", "Clicks", "Impressions"]])
-
-    def dominant(dim):
-        per = base.groupBy("Campaign", dim).agg(F.sum("Spend").alias("_s"))
-        return per.groupBy("Campaign").agg(F.min(F.struct((-F.col("_s")).alias("s"), F.col(dim).alias("v")))
-                                           .alias("_m")).select("Campaign", F.col("_m.v").alias(dim))
-
-    j = totals.join(dominant("Channel"), "Campaign").join(dominant("Category"), "Campaign")
+    sums = {"Spend": "Spend", "Revenue": "ConversionValue", "Conversions": "Conversions", "Clicks": "Clicks", "Impressions": "Impressions"}
+    # One pass sums by channel and by category; the next finds the leaders of both and the totals.
+    parts = fact.groupingSets([["Campaign", "Channel"], ["Campaign", "Category"]], "Campaign", "Channel", "Category").agg(
+        F.grouping("Category").alias("_by_channel"), *[F.sum(measure).alias(name) for name, measure in sums.items()])
+    of = lambda by_channel, value: F.when(F.col("_by_channel") == by_channel, value)
+    leader = lambda dim, by_channel: F.min(of(by_channel, F.struct((-F.col("Spend")).alias("s"), F.col(dim).alias("v"))))["v"]
+    j = parts.groupBy("Campaign").agg(*[F.sum(of(1, F.col(name))).alias(name) for name in sums],
+                                      leader("Channel", 1).alias("Channel"), leader("Category", 0).alias("Category"))
     j = j.withColumns({
         "Profit": F.col("Revenue") - F.col("Spend"),
         "ROAS": ratio("Revenue", "Spend"), "CPA": ratio("Spend", "Conversions"),
@@ -210,12 +217,6 @@ def campaign_aggregate(fact: DataFrame, target: float = DEFAULT_ROAS_TARGET) ->
                     roas_status("ROAS", target, strict_above=True).alias("TargetStatus"))
 
 
-def in_period(df: DataFrame, start, end) -> DataFrame:
-    """Rows with Date inside an inclusive range (reversed bounds are swapped)."""
-    s, e = _d(start), _d(end)
-    return df.filter(F.col("Date").between(F.least(s, e), F.greatest(s, e)))
-
-
 def campaign_comparison(fact: DataFrame, current: tuple, previous: tuple) -> DataFrame:
     """Campaign totals of the current period next to the comparison period, coverage-gated.
 
@@ -307,19 +308,9 @@ def campaign_top_lists(aggregate: DataFrame, target: float = DEFAULT_ROAS_TARGET
                   ).unionByName(ranked(risk, "risk", by_gap))
 
 
-def apply_dimension_filters(df: DataFrame, campaigns=None, categories=None, channels=None) -> DataFrame:
-    """Keep rows whose Campaign / Category / Channel is in the given lists; an empty list keeps all.
-
-    Long lists become a keyed semi-join instead of a huge IN predicate.
-    """
-    out = df
+def apply_dimension_filters(df: DataFrame, campaigns=(), categories=(), channels=()) -> DataFrame:
+    """Keep rows whose Campaign, Category and Channel are in the given lists; an empty list keeps all."""
     for column, values in (("Campaign", campaigns), ("Category", categories), ("Channel", channels)):
-        values = sorted(set(values or []))
-        if not values:
-            continue
-        if len(values) <= 1000:
-            out = out.filter(F.col(column).isin(values))
-        else:
-            keys = df.sparkSession.createDataFrame([(v,) for v in values], f"{column} string")
-            out = out.join(keys, column, "left_semi")
-    return out
+        if values:
+            df = df.filter(F.col(column).isin(*values))
+    return df

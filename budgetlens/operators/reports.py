@@ -17,6 +17,7 @@ from budgetlens.functions.columns import (
 )
 from budgetlens.operators.calendar import with_calendar
 from budgetlens.operators.ordering import ranked_within
+from budgetlens.session import cut_lineage
 
 MEASURE_SUMS = ["Impressions", "Clicks", "Spend", "Conversions", "ConversionValue"]
 KPI_NAMES = ["CTR", "CPC", "ConvRate", "CPA", "ROAS", "Profit"]
@@ -73,13 +74,15 @@ def daily_report(fact: DataFrame, holiday_dim: DataFrame,
                  start: str | None = None, end: str | None = None) -> DataFrame:
     """Daily fact per campaign, channel and category with holiday and season context.
 
-    The period stamp is the fact's own Date range unless ``start``/``end`` are given.
+    The period stamp is the fact's own Date range unless ``start``/``end`` are given; the report
+    is then written first, so that its range is read from it and not from the fact again.
     """
     df = with_calendar(fact, holiday_dim, ["IsHoliday", "HolidayName", "Season"])
     keys = ["Date", "Campaign", "Channel", "Category", "IsHoliday", "HolidayName", "Season"]
     out = summarise(df, keys)
     if start is None:
-        return stamp_period(out, period=analysis_period(fact))
+        out = cut_lineage(out, "daily-report")
+        return stamp_period(out, period=analysis_period(out))
     return stamp_period(out, start, end)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from budgetlens.functions.dates import validate_date_range
 from budgetlens.operators import (
     answers, anonymize, attribution, calendar, decisions, features, forecast, monthly, periods, planning, proposals,
     questions, reconciliation, reports, request_reports, scenarios, text,
@@ -86,7 +87,7 @@ def latest_campaign_state_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_features_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
+    t = Tables(spark, folder).keep_fact()  # rows and their positions both come from it
     return features.daily_features(t.fact, t.holiday_dim)
 
 
@@ -183,9 +184,10 @@ def campaign_aggregate_job(spark: SparkSession, folder: str) -> DataFrame:
     return periods.campaign_aggregate(Tables(spark, folder).fact)
 
 
-def campaign_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_comparison_job(spark: SparkSession, folder: str, **filters: list[str]) -> DataFrame:
+    """The month's campaigns next to the month before; ``filters`` are those of ``apply_dimension_filters``."""
     t = Tables(spark, folder, periods=(ANALYSIS_MONTH, PREVIOUS_MONTH))
-    return periods.campaign_comparison(t.fact, ANALYSIS_MONTH, PREVIOUS_MONTH)
+    return periods.campaign_comparison(periods.apply_dimension_filters(t.fact, **filters), ANALYSIS_MONTH, PREVIOUS_MONTH)
 
 
 def data_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,9 +377,11 @@ def forecast_training_rows(t: Tables) -> DataFrame:
 
 
 def input_files(df: DataFrame) -> tuple:
-    """Names, sizes and change times of the files behind ``df``."""
-    found = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    return tuple(sorted(map(tuple, found.collect())))
+    """Names, sizes and change times of the files behind ``df``; no row is read."""
+    spark = df.sparkSession
+    paths = [spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(name)) for name in df.inputFiles()]
+    found = [path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path) for path in paths]
+    return tuple(sorted((str(f.getPath()), f.getLen(), f.getModificationTime()) for f in found))
 
 
 def forecast_run(spark: SparkSession, folder: str, split: str = "hash",
@@ -581,6 +585,7 @@ PUBLISH_PERIOD = ("2025-01-01", "2025-03-31")
 def period_analysis_publish_job(spark: SparkSession, folder: str, target: str | None = None,
                                 period: tuple[str, str] = PUBLISH_PERIOD) -> DataFrame:
     """Publish a period's analysis in ``target`` (or a new work folder), beside the periods already there."""
+    validate_date_range(*period)
     t = Tables(spark, folder, periods=(period,)).keep_fact()
     start, end = period
     outputs = {
@@ -595,13 +600,14 @@ MIN_MODEL_ROWS = 20
 
 
 def full_budget_run_job(spark: SparkSession, folder: str, period: tuple[str, str] | None = None,
-                        target: str | None = None) -> DataFrame:
+                        target: str | None = None,
+                        params: forecast.ForecastParams = forecast.ForecastParams()) -> DataFrame:
     """Whole batch run over ``period`` (or all days): reports, web totals, forecasts (or the
     rule-based fallback), decisions, allocation and summary; returns the final summary.
 
     Every output is exported to ``target`` (or a new work folder), stamped with the period.
     """
-    chosen = (period,) if period else ()
+    chosen = (validate_date_range(*period) and period,) if period else ()
     t = Tables(spark, folder, periods=chosen).keep_fact()
     start, end = period or reports.analysis_period(t.fact).first()
     out_dir = target or new_work_dir(spark, "full-run")
@@ -617,7 +623,7 @@ def full_budget_run_job(spark: SparkSession, folder: str, period: tuple[str, str
         outputs["recommendation_summary"] = summary
         export_outputs()
         return summary
-    run = forecast_run(spark, folder, periods=chosen)
+    run = forecast_run(spark, folder, params=params, periods=chosen)
     conv, rev = run.selected_model("Conversions"), run.selected_model("Revenue")
     rows = cut_lineage(_scenario_features(t), "scenario-features")
     scen = cut_lineage(scenarios.model_budget_scenarios(rows, conv, rev))

@@ -73,6 +73,26 @@ def test_jdbc_export_modes(spark, small):
     assert read().count() == 2 * first.RowCount
 
 
+def test_a_task_that_runs_twice_adds_no_row_twice(spark, monkeypatch):
+    url = "jdbc:derby:memory:test_repeats;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    table = spark.createDataFrame([(i, f"name {i}", None) for i in range(5)], "id long, name string, spend double")
+    write, runs = export.Database.write, []
+
+    def repeated(database, df, name):
+        write(database, df, name)
+        if not df.isEmpty() and not runs:  # the first time, one task's rows arrive once more
+            runs.append(name)
+            write(database, df.limit(2), name)
+
+    monkeypatch.setattr(export.Database, "write", repeated)
+    for mode, wanted in (("replace", 5), ("append", 10), ("replace", 5)):
+        export.export_jdbc(spark, {"repeats": table}, url, mode, props)
+        stored = export.Database(spark, url, props).table("repeats")
+        assert stored.count() == wanted and stored.distinct().count() == 5
+    assert runs
+
+
 def test_period_publish_validates_and_promotes(spark, small):
     rows = {r.TableName: r for r in jobs.period_analysis_publish_job(spark, small).collect()}
     assert set(rows) == {"daily", "fallback"}

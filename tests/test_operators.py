@@ -305,11 +305,15 @@ def test_slug_names_and_helpers(spark):
     from budgetlens.functions.dates import validate_date_range
     from budgetlens.operators.proposals import proposal_names
 
-    df = spark.createDataFrame([("PERFORMANCE_MAX", "Bebek Ürünleri", "Çay & Kahve", 1), ("İzmir", "", None, 2)],
+    long = ["c" * 60, "ab " * 20, "p" * 60]
+    df = spark.createDataFrame([("PERFORMANCE_MAX", "Bebek Ürünleri", "Çay & Kahve", 1), ("İzmir", "", None, 2), (*long, 3),
+                                ("SEARCH", "αβ", "茶 𝒳", 4)],
                                "Channel string, Category string, ProductGroup string, ProposalId int")
     got = {r.ProposalId: r.ProposalName for r in proposal_names(df).collect()}
     assert got[1] == "new-performance-max-bebek-urunleri-cay-kahve-1-test"
     assert got[2] == "new-izmir-genel-genel-2-test"
+    assert got[3] == f"new-{long[0]}-{'-'.join(['ab'] * 20)}-{long[2]}-3-test"
+    assert got[4] == "new-search-u3b1u3b2-u8336-u1d4b3-4-test"
     assert first_column(df, ["opportunity score", "proposal_id"]) == "ProposalId"
     assert validate_date_range("2026-01-01", "2026-01-31")[1] == D(2026, 1, 31)
     with pytest.raises(ValueError):
