@@ -6,6 +6,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def clipped(column: str) -> F.Column:
+    return F.greatest(F.coalesce(F.col(column), F.lit(0.0)), F.lit(0.0))
+
+
+def plan_sums() -> dict[str, F.Column]:
+    """What ``planned`` needs to know of all campaigns that a plan covers."""
+    return {"_budgets": F.sum(clipped("OptimizedPortfolioBudget")), "_spend": F.sum(clipped("CurrentSpend")), "_n": F.count("*")}
+
+
+def planned(rows: DataFrame) -> DataFrame:
+    """Add ``PlannedBudget`` and ``Weight``, which the plan mode goes by, to campaigns of a request.
+
+    Mode ``model`` plans the recommended budget and ``portfolio`` the allocated one.  Any other
+    shares ``total_budget`` by allocated budgets, or by current spend, or else evenly.
+    """
+    by_budget, by_spend = F.col("_budgets") > 0, F.col("_spend") > 0
+    weight = (F.when(by_budget, clipped("OptimizedPortfolioBudget")).when(by_spend, clipped("CurrentSpend")).otherwise(F.lit(1.0)))
+    whole = F.when(by_budget, F.col("_budgets")).when(by_spend, F.col("_spend")).otherwise(F.col("_n").cast("double"))
+    of_mode = lambda other: (F.when(F.col("plan_mode") == "model", clipped("RecommendedBudget"))
+                             .when(F.col("plan_mode") == "portfolio", clipped("OptimizedPortfolioBudget")).otherwise(other))
+    return rows.withColumns({"Weight": of_mode(weight), "PlannedBudget": of_mode(weight / whole * clipped("total_budget"))})
+
+
+def request_top_budgets(requests: DataFrame, allocation: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` largest planned budgets of every request; a request without a filter plans all campaigns.
+
+    ``allocation`` is that of ``budget_plan``.  All requests without a filter rank the campaigns
+    alike within a plan mode, so those leaders are found once and never joined to other campaigns.
+    Weights equal to six decimals tie by CampaignId.
+    """
+    asked = requests.select("request_id", "plan_mode", "total_budget", F.coalesce("campaign_filter", F.array()).alias("_names"))
+    order = [F.round("Weight", 6).desc(), F.col("CampaignId")]
+    columns = ["request_id", "Rank", "CampaignId", "Campaign", "CurrentSpend", "PlannedBudget"]
+
+    per_request = Window.partitionBy("request_id")
+    named = asked.where(F.size("_names") > 0).withColumn("Campaign", F.explode(F.array_distinct("_names"))).join(allocation, "Campaign")
+    named = planned(named.withColumns({name: total.over(per_request) for name, total in plan_sums().items()}))
+    named = named.withColumn("Rank", F.row_number().over(per_request.orderBy(*order))).where(F.col("Rank") <= n)
+
+    every = allocation.crossJoin(F.broadcast(allocation.agg(*[total.alias(name) for name, total in plan_sums().items()])))  # one row
+    mode = lambda column: F.when(F.col(column).isin("model", "portfolio"), F.col(column)).otherwise("custom").alias("_mode")
+    leaders = None
+    for name in ("model", "portfolio", "custom"):
+        best = planned(every.withColumns({"plan_mode": F.lit(name), "total_budget": F.lit(0.0)})).orderBy(*order).limit(n)
+        best = best.withColumn("Rank", F.row_number().over(Window.orderBy(*order)))  # over at most n rows
+        leaders = best if leaders is None else leaders.unionByName(best)
+    leaders = leaders.select(mode("plan_mode"), "Rank", *allocation.columns, *plan_sums())
+    open_ = planned(asked.where(F.size("_names") == 0).withColumn("_mode", mode("plan_mode")).join(F.broadcast(leaders), "_mode"))
+    return named.select(*columns).unionByName(open_.select(*columns))
+
+
 def budget_plan(requests: DataFrame, allocation: DataFrame) -> DataFrame:
     """Per (request, campaign in its filter): the planned budget of its mode.
 
@@ -17,21 +68,9 @@ def budget_plan(requests: DataFrame, allocation: DataFrame) -> DataFrame:
     reqs = (requests.filter(F.size(F.coalesce("campaign_filter", F.array())) > 0)
             .select("request_id", "plan_mode", "total_budget",
                     F.explode(F.array_distinct("campaign_filter")).alias("Campaign")))
-    j = reqs.join(allocation, "Campaign")
-    per_req = Window.partitionBy("request_id")
-    opb = F.greatest(F.coalesce(F.col("OptimizedPortfolioBudget"), F.lit(0.0)), F.lit(0.0))
-    cur = F.greatest(F.coalesce(F.col("CurrentSpend"), F.lit(0.0)), F.lit(0.0))
-    j = j.withColumns({"_wo": opb, "_wc": cur})
-    j = j.withColumns({"_so": F.sum("_wo").over(per_req), "_sc": F.sum("_wc").over(per_req),
-                       "_n": F.count("*").over(per_req)})
-    weight = F.when(F.col("_so") > 0, F.col("_wo")).when(F.col("_sc") > 0, F.col("_wc")).otherwise(F.lit(1.0))
-    wsum = F.when(F.col("_so") > 0, F.col("_so")).when(F.col("_sc") > 0, F.col("_sc")).otherwise(
-        F.col("_n").cast("double"))
-    total = F.greatest(F.coalesce(F.col("total_budget"), F.lit(0.0)), F.lit(0.0))
-    planned = (F.when(F.col("plan_mode") == "model", F.col("RecommendedBudget"))
-               .when(F.col("plan_mode") == "portfolio", F.col("OptimizedPortfolioBudget"))
-               .otherwise(weight / wsum * total))
-    j = j.withColumn("PlannedBudget", F.greatest(F.coalesce(planned, F.lit(0.0)), F.lit(0.0)))
+    chosen = reqs.join(allocation, "Campaign")
+    per_request = Window.partitionBy("request_id")
+    j = planned(chosen.withColumns({name: total.over(per_request) for name, total in plan_sums().items()}))
     change = F.col("PlannedBudget") - F.col("CurrentSpend")
     return j.select("request_id", "CampaignId", "CurrentSpend", "PlannedBudget",
                     change.alias("PlannedBudgetChange"),

@@ -6,6 +6,8 @@ whole of its input tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -734,3 +736,30 @@ def explained_recommendations_job(spark: SparkSession, folder: str) -> DataFrame
     chosen = rows.join(best, attribution.SCENARIO_KEY, "left_semi")
     models = {m["Model"]: (m["Algorithm"], m["R2"]) for m in run.metrics if m["Selected"]}
     return text.explained_recommendations(best, scored, chosen, attributions(spark, run, chosen), models)
+
+
+def request_top_budgets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten campaigns that get most in every request's budget plan."""
+    t = Tables(spark, folder)
+    d = Decisions(t)
+    return planning.request_top_budgets(t.requests, cut_lineage(d.allocation.join(d.best.select("CampaignId", "Campaign"), "CampaignId")))
+
+
+def assistant_context_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What the assistant's commentary service is told: the latest days, recommendations, budgets and model figures."""
+    t = Tables(spark, folder).keep_fact()
+    d = Decisions(t)
+    run = forecast_run(spark, folder)
+    by_campaign = {"order": ["CampaignId"], "subject": "CampaignId"}
+    commentary = text.portfolio_commentary(_portfolio_totals(t, d))
+    parts = [
+        answers.extract(reports.daily_report(t.fact, t.holiday_dim), "daily_performance",
+                        ["Date", "Campaign", "Channel", "Category"], 30, "Campaign", "Date", last=True),
+        answers.extract(d.guardrail, "recommendations", n=100, **by_campaign),
+        answers.extract(d.allocation, "portfolio_allocation", n=50, **by_campaign),
+        answers.extract(text.recommendation_summary(d.best, d.rows, d.allocation), "recommendation_summary", n=30, **by_campaign),
+        answers.extract(forecast.metrics_frame(spark, run).drop("TrainingSeconds"), "model_validation", ["Model", "RMSE", "MAE"], 30),
+        answers.extract(forecast.feature_importance(spark, run), "feature_importance", ["-Importance", "Model", "Feature"], 20),
+        answers.extract(commentary, "executive_commentary", ["Commentary"], 1),
+    ]
+    return reduce(DataFrame.unionByName, parts)
