@@ -129,10 +129,10 @@ def sampled_labels(labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     return labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(min(1.0, share) * (1 << 20)))
 
 
-def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Add ``score``, the probability of label 1, to every row of ``docs``; only ``text`` is read.
+def score(docs: DataFrame, weights: np.ndarray, name: str = "score") -> DataFrame:
+    """Add ``name``, the probability of label 1, to every row of ``docs``; only ``text`` is read.
 
-    Empty and null texts get the score of the bias alone.  A column named ``score`` is replaced.
+    Empty and null texts get the score of the bias alone.  A column of that name is replaced.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,7 +146,7 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 dots = np.bincount(owner, weights[keys % SLOTS] * values_of(counts / total[owner]), minlength=len(texts))
                 scores.append(1 / (1 + np.exp(-np.clip(dots + weights[SLOTS], -35, 35))))
             column = pa.array(np.concatenate(scores) if scores else np.zeros(0))
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, name])
 
-    docs = docs.drop("score")
-    return docs.mapInArrow(run, f"{docs.schema.simpleString()[7:-1]},score:double")
+    docs = docs.drop(name)
+    return docs.mapInArrow(run, f"{docs.schema.simpleString()[7:-1]},{name}:double")

@@ -49,11 +49,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
                           page("refers_to").alias("refers_to"), "url")
 
 
-def packed_documents(spark: SparkSession, docs: DataFrame, capacity: int = 4096) -> DataFrame:
-    """Every token piece of ``docs`` with its place in a training sequence."""
+def packed_documents(spark: SparkSession, docs: DataFrame, capacity: int = 4096, keep_tokens: bool = False) -> DataFrame:
+    """Every token piece of ``docs`` with its place in a training sequence, and its ``token_ids`` if asked for."""
     ship_package(spark)
     pieces = packing.token_pieces(docs, tokenizer_file(), capacity)
-    pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+    if not keep_tokens:
+        pieces = pieces.drop("token_ids")
     return packing.pack(pieces, packing.lanes_for(docs.count()), capacity)
 
 
@@ -110,14 +112,14 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def quality_scored(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``score`` to ``docs``, from a model fitted on their labelled rows that are not held out."""
+def quality_scored(spark: SparkSession, docs: DataFrame, labels: DataFrame, name: str = "score") -> DataFrame:
+    """Add the quality score ``name`` to ``docs``, from a model fitted on their labelled rows that are not held out."""
     ship_package(spark)
     known = classifier.sampled_labels(labels.where("doc_id is not null and quality is not null").where(~held_out()))
     known = known.select("doc_id", F.col("quality").alias("label"))
     # The sample is bounded by classifier.SAMPLE, so it is safe to broadcast.
     weights = classifier.fit(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"))
-    return classifier.score(docs, weights)
+    return classifier.score(docs, weights, name)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

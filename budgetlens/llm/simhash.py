@@ -177,16 +177,18 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
 
     Fingerprints of at most ``distance`` differing bits link their documents, and
     ``component_id`` is the smallest ``doc_id`` that links reach.  Texts without words have
-    fingerprint zero and link like all others.  Repeated rows each give a row; a row without
-    ``doc_id`` links others but is no component's id, unless the component has no other.
+    fingerprint zero and link like all others.  Repeated rows each give a row; rows without
+    ``doc_id`` link nothing and get none, and an empty table gives no rows.
     """
     prints = cut_lineage(simhash(docs, words), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    roots = connect(links(distinct, distance)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    component = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    by_print = rooted.select("fingerprint", "root").join(component, "root").drop("root")
-    return prints.join(by_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    # Each fingerprint goes by its smallest doc_id, so a component's root is its component_id.
+    distinct = prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    edges = links(distinct, distance)
+    for side in ("a", "b"):
+        edges = edges.join(distinct.withColumnRenamed("fingerprint", side), side).drop(side).withColumnRenamed("node", side)
+    by_print = distinct.join(connect(edges), "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
+    found = prints.join(by_print, "fingerprint", "left")
+    return found.select("doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
 
 
 def one_per_group(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:

@@ -15,12 +15,13 @@ from budgetlens.llm.texts import byte_texts, slices
 CACHE = "content string, tokenizer string, n_tokens long"
 
 
-def content_digest(text: Column) -> Column:
-    """SHA-256 of the text without leading and trailing blanks; null counts as empty.
+def content_digest(text: Column, blanks_count: bool) -> Column:
+    """SHA-256 of the text; null counts as empty.
 
-    Only blanks are removed, because the tokenizers counted here ignore them at both ends.
+    Leading and trailing blanks are left out unless they make a difference to the tokenizer.
     """
-    return F.sha2(F.trim(F.coalesce(text, F.lit(""))), 256)
+    text = F.coalesce(text, F.lit(""))
+    return F.sha2(text if blanks_count else F.trim(text), 256)
 
 
 def cached_counts(spark: SparkSession, cache: str) -> DataFrame:
@@ -43,7 +44,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     """
     spark = docs.sparkSession
     version = tokenizer_version(tokenizer)
-    docs = docs.drop("n_tokens", "_content").withColumn("_content", content_digest(F.col("text")))
+    docs = docs.drop("n_tokens", "_content").withColumn("_content", content_digest(F.col("text"), not encoder(tokenizer).wordwise))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = encoder(tokenizer).count

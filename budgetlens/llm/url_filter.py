@@ -68,9 +68,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", range
     schema = "slot int, key string, kind int, page_id long, host string, path string, verdict string"
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"))
     order = F.xxhash64("page_id", "url")
-    sample = pages.orderBy(order).limit(SAMPLED * ranges).select("url").toPandas()["url"]
+    share = SAMPLED * ranges / max(1, pages.count())
+    sample = pages.where(F.pmod(order, F.lit(1 << 40)) <= int(min(1.0, share) * (1 << 40))).select("url").toPandas()["url"]
     keys = sorted(reversed_host(host) + path for host, path in map(host_and_path, sample))
-    cuts = keys[SAMPLED // 2::SAMPLED]
+    cuts = keys[SAMPLED // 2::SAMPLED]  # about ``ranges`` of them, however many pages and tasks there are
 
     def key_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

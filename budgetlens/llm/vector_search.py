@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from budgetlens.session import cut_lineage
+
 AXES, DEPTH = 8, 8  # projected dimensions and bits of each: keys of 64 bits
 
 
@@ -94,19 +96,22 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, orderings: int = 1
     side at least.  Embeddings without clear neighbourhoods need a wide reach and many
     orderings; the defaults find over 0.95 of the true neighbours there.
 
-    Only the projections and borders are fitted on a sample (of about ``sample`` rows).
+    Only the projections and borders are fitted on a sample (of about ``sample`` distinct vectors).
     Equal vectors are compared once, so a very common vector fills no range: of its ids the
-    ``k + 1`` smallest are kept, and no others can be among anybody's nearest.
+    ``k + 1`` smallest are kept, and no others can be among anybody's nearest.  Rows without
+    ``vec_id`` take no part, and a table without usable rows gives none.
     """
     schema = "ordering int, part int, vector_key long, asks boolean, vector array<double>"
-    rows = (vectors.where(usable("embedding"))
+    rows = (vectors.where(F.col("vec_id").isNotNull() & usable("embedding"))
             .select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("asks"))
             .withColumn("vector_key", F.xxhash64("vector")))
-    total = rows.count()
+    distinct = rows.groupBy("vector_key").agg(F.max("asks").alias("asks"), F.any_value("vector").alias("vector"))
+    distinct = cut_lineage(distinct, "vectors")
+    total = distinct.count()
     ranges = max(1, min(20, total // 64), -(-total // per_range))
     near = max(1, int(np.ceil(reach * ranges)))
     share = min(1.0, sample / max(1, total))
-    fitted_on = rows.where(F.pmod("vector_key", F.lit(1 << 20)) < int(share * (1 << 20)) + 1).select("vector").toPandas()["vector"]
+    fitted_on = distinct.where(F.pmod("vector_key", F.lit(1 << 20)) < int(share * (1 << 20)) + 1).select("vector").toPandas()["vector"]
     if not len(fitted_on):
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     fitted = fit_orderings(unit(np.stack(fitted_on)), orderings, ranges)
@@ -144,7 +149,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, orderings: int = 1
     order = Window.partitionBy("vector_key").orderBy("vec_id")
     holders = (rows.select("vector_key", "vec_id").distinct().withColumn("n", F.row_number().over(order))
                .where(F.col("n") <= k + 1).select(F.col("vector_key").alias("found"), "vec_id"))
-    distinct = rows.groupBy("vector_key").agg(F.max("asks").alias("asks"), F.any_value("vector").alias("vector"))
     columns = [field.split()[0] for field in schema.split(", ")]
     placed = distinct.mapInPandas(lambda batches: (b[columns] for b in place(batches)), schema)
     pairs = (placed.groupBy("ordering", "part").applyInPandas(compare, "query long, found long, score double")

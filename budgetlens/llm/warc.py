@@ -63,11 +63,11 @@ def parse_record(record: bytes) -> tuple:
 
 
 def inflated(source) -> Iterator[bytes]:
-    """The content of a gzip file in blocks, whether it has one member or many."""
+    """The content of a gzip file in blocks of bounded size, whether it has one member or many."""
     stream, data = zlib.decompressobj(31), source.read(BLOCK)
     while data:
-        yield stream.decompress(data)
-        data = stream.unused_data
+        yield stream.decompress(data, 8 * BLOCK)
+        data = stream.unconsumed_tail or stream.unused_data
         if stream.eof:
             stream = zlib.decompressobj(31)
         data = data or source.read(BLOCK)
@@ -121,7 +121,7 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
     """
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        for archive in (a for batch in batches for a in batch.column("archive").to_pylist()):
+        for archive, written in (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))):
             path, offset, lines = f"{root}/{uuid.uuid4().hex}.members.warc.gz", 0, []
             with store.open_input_stream(archive, compression=None) as source, \
                     store.open_output_stream(path, compression=None) as out:
@@ -132,11 +132,13 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
                     lines.append(f"{offset} {len(member)} {record_id}\n")
                     out.write(member)
                     offset += len(member)
+            if len(lines) != written:
+                raise ValueError(f"{archive} has {len(lines)} records, {written} were written")
             with store.open_output_stream(f"{path}.index", compression=None) as out:
                 out.write("".join(lines).encode())
             yield pa.RecordBatch.from_pydict({"archive": [path], "records": [len(lines)]})
 
-    return archives.mapInArrow(rewrite, FILES)
+    return archives.select("archive", "records").mapInArrow(rewrite, FILES)
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
