@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
-Each stage gets all rows that its predecessor kept, written as Parquet and read again.
+Each stage gets all rows that its predecessor kept, written as Parquet and read again.  Any
+table may be empty, have null texts and ids or repeated rows, and have more columns than
+``doc_id`` and ``text``, whatever their names; all stages but the last return them as they are.
 """
 
 from __future__ import annotations
@@ -12,25 +14,25 @@ from budgetlens.session import cut_lineage, ship_package
 
 
 def classify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    scored = jobs.quality_scored(spark, docs, jobs.table(spark, sf_dir, "labels"))
-    return scored.where(scored["score"] >= jobs.LEAST_SCORE).select(*docs.columns)
+    """Drop documents that the quality classifier rejects; null texts are judged as empty ones."""
+    scored = jobs.quality_scored(spark, docs, jobs.table(spark, sf_dir, "labels"), "_quality")
+    return scored.where(scored["_quality"] >= jobs.LEAST_SCORE).select(*docs.columns)
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject; those with null texts are among them."""
     return docs.where(quality_rules.judged(docs["text"])["kept"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
+    """Keep one document of each near-duplicate group, and every row without an id."""
     ship_package(spark)
     return simhash.one_per_group(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut what is left into token pieces and pack them into sequences."""
-    return jobs.packed_documents(spark, docs)
+    """Cut what is left into token pieces and pack them; ``packing.sequences`` joins the result's tokens."""
+    return jobs.packed_documents(spark, docs, keep_tokens=True)
 
 
 STAGES = [
