@@ -31,8 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut what is left into token pieces and pack them; ``packing.sequences`` joins the result's tokens."""
-    return jobs.packed_documents(spark, docs, keep_tokens=True)
+    """Cut what is left into token pieces and give each its place in a training sequence."""
+    return jobs.packed_documents(spark, docs)
 
 
 STAGES = [
