@@ -37,7 +37,7 @@ PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|\n|[^\\s{LETTER
 END_OF_WORD = "</w>"
 BREAK = 2**32 - 1
 PER_KEY = 120  # bytes that a remembered key takes beside its own
-MEMORY = 48 << 20  # bytes that a process spends on remembered words
+MEMORY = 32 << 20  # bytes that a process spends on remembered words
 
 
 def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

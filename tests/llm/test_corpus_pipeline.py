@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from budgetlens.llm import packing
+from budgetlens.llm import jobs, packing
 from budgetlens.session import new_work_dir
 
 RANDOM = np.random.default_rng(9)
@@ -37,7 +37,8 @@ def test_stages_keep_rows_and_columns(spark, folder):
             docs = after
         else:
             assert {r["doc_id"] for r in after.collect()} == {r["doc_id"] for r in docs.collect()}
-            sizes = {r["sequence_id"]: len(r["token_ids"]) // 4 for r in packing.sequences(after).collect()}
+            packed = jobs.packed_documents(spark, docs, keep_tokens=True)
+            sizes = {r["sequence_id"]: len(r["token_ids"]) // 4 for r in packing.sequences(packed).collect()}
             assert sum(sizes.values()) == after.agg(F.sum("length")).first()[0] and max(sizes.values()) <= 4096
     kept = [r["doc_id"] for r in docs.collect()]
     assert sorted(i for i in kept if i is not None) == [i for i in range(60) if i % 3] and kept.count(None) == 1
