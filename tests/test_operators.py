@@ -319,3 +319,36 @@ def test_slug_names_and_helpers(spark):
     with pytest.raises(ValueError):
         validate_date_range("2026-02-01", "2026-01-31")
     assert df.select(slug(F.lit("  --  "))).first()[0] == "genel"
+
+
+def test_reports_read_the_ad_rows_once(spark, sf001):
+    from budgetlens.plans.tables import Tables
+
+    t = Tables(spark, sf001)
+    for report in (reports.category_summary(t.fact, t.holiday_dim), reports.weekly_report(t.fact, t.holiday_dim),
+                   reports.daily_report(t.fact, t.holiday_dim, "2024-01-01", "2026-06-30")):
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ad_rows.parquet") == 1
+
+
+def test_dimension_filters_and_confidence_from_history(spark):
+    from budgetlens.operators.decisions import confidence_from_history
+    from budgetlens.operators.periods import apply_dimension_filters
+
+    rows = spark.createDataFrame([("a", "x", "1", 90, 0.6), ("a", "y", "2", 89, 0.9), ("b", "x", "1", 30, 0.29), (None, "x", "1", None, None)],
+                                 "Campaign string, Category string, Channel string, h int, r double")
+    assert apply_dimension_filters(rows).count() == 4
+    assert apply_dimension_filters(rows, ["a", "c"], ["x"]).count() == 1 and apply_dimension_filters(rows, channels=["1"]).count() == 3
+    assert [r[0] for r in rows.select(confidence_from_history("h", "r")).collect()] == ["High", "Medium", "Low", "Low"]
+
+
+def test_daily_features_of_a_short_history(spark):
+    """Two rows made up for the test: the second has the first as its previous row, three days before a holiday."""
+    rows = [ad_row(TS(2025, 6, 1), f"2025-05-{day}", 1, "Brand A", "SEARCH", 7, "Toys | Cars", 100 * n, 10 * n, n * 1.0, 40.0 * n, 10_000_000 * n)
+            for n, day in ((1, 15), (2, 16))]
+    holidays = spark.createDataFrame([(D(2025, 5, 19), "Youth Day")], "HolidayDate date, HolidayName string")
+    first, second = features.daily_features(ads_fact.ads_fact_load(spark.createDataFrame(rows, schemas.AD_ROWS)), holidays).orderBy("Date").collect()
+    assert (first.Spend_lag_1, second.Spend_lag_1, second.Spend_lag_7_avg, second.ROAS_lag_1) == (0.0, 10.0, 15.0, 4.0)
+    assert (first.Target_Revenue_Next, second.Target_Revenue_Next) == (80.0, None)
+    assert (second.DaysToHoliday, second.IsPreHoliday, second.IsHoliday, second.Season) == (3, 1, 0, "Spring")
+    assert second.ExpectedROASMultiplier == pytest.approx(1.05 * 1.2)
