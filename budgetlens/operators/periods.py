@@ -34,6 +34,13 @@ def date_presets(requests: DataFrame) -> DataFrame:
     return _parsed(requests).select("request_id", *[v.alias(k) for k, v in r.items()])
 
 
+def timed_periods(requests: DataFrame) -> DataFrame:
+    """Every request with its time, filters and resolved period."""
+    p = resolve_preset("preset", "as_of_date", "_cs", "_ce")
+    return _parsed(requests).select("request_id", "requested_at", "campaign_filter", "channel_filter",
+                                    p["StartDate"].alias("StartDate"), p["EndDate"].alias("EndDate"))
+
+
 def request_periods(requests: DataFrame) -> DataFrame:
     """request_id, filters and both resolved periods of every request (computed in two steps)."""
     p = resolve_preset("preset", "as_of_date", "_cs", "_ce")

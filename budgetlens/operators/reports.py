@@ -70,6 +70,12 @@ def stamp_period(df: DataFrame, start: str | None = None, end: str | None = None
     return df.withColumns({"AnalysisStartDate": F.lit(start).cast("string"), "AnalysisEndDate": F.lit(end).cast("string")})
 
 
+def daily_rows(fact: DataFrame, holiday_dim: DataFrame) -> DataFrame:
+    """The daily report without its period stamp."""
+    context = ["IsHoliday", "HolidayName", "Season"]
+    return summarise(with_calendar(fact, holiday_dim, context), ["Date", "Campaign", "Channel", "Category", *context])
+
+
 def daily_report(fact: DataFrame, holiday_dim: DataFrame,
                  start: str | None = None, end: str | None = None) -> DataFrame:
     """Daily fact per campaign, channel and category with holiday and season context.
@@ -77,9 +83,7 @@ def daily_report(fact: DataFrame, holiday_dim: DataFrame,
     The period stamp is the fact's own Date range unless ``start``/``end`` are given; the report
     is then written first, so that its range is read from it and not from the fact again.
     """
-    df = with_calendar(fact, holiday_dim, ["IsHoliday", "HolidayName", "Season"])
-    keys = ["Date", "Campaign", "Channel", "Category", "IsHoliday", "HolidayName", "Season"]
-    out = summarise(df, keys)
+    out = daily_rows(fact, holiday_dim)
     if start is None:
         out = cut_lineage(out, "daily-report")
         return stamp_period(out, period=analysis_period(out))

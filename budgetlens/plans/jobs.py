@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from budgetlens.functions.dates import validate_date_range
 from budgetlens.operators import (
-    answers, anonymize, attribution, calendar, decisions, features, forecast, monthly, periods, planning, proposals,
-    questions, reconciliation, reports, request_reports, scenarios, text,
+    answers, anonymize, attribution, calendar, campaign_names, decisions, features, forecast, monthly, periods, planning,
+    portfolio_optimum, proposals, questions, reconciliation, report_changes, reports, request_reports, restatements, scenarios, text,
 )
 from budgetlens.plans import export, publish
 from budgetlens.plans.tables import Tables, within
 from budgetlens.session import cut_lineage, new_work_dir, store_and_read
 from budgetlens.sources import ads_fact as ads
 from budgetlens.sources.holidays import holiday_calendar
+from budgetlens.sources.releases import Releases
 
 
 # --- Loading ----------------------------------------------------------------------------
@@ -763,3 +764,36 @@ def assistant_context_job(spark: SparkSession, folder: str) -> DataFrame:
         answers.extract(commentary, "executive_commentary", ["Commentary"], 1),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def campaign_name_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every campaign's names with the days they were valid, so that reports can follow it through renames."""
+    return campaign_names.campaign_name_history(Tables(spark, folder).fact)
+
+
+def daily_report_changes_job(spark: SparkSession, folder: str, target: str | None = None, since: str = UPSERT_CUTOFF) -> DataFrame:
+    """Bring the daily report stored in ``target`` (or a new work folder) up to date; returns the rows that changed.
+
+    A folder without a report first gets the one of all fetches before ``since``.  Running the
+    job again leaves the report as it is.
+    """
+    t = Tables(spark, folder)
+    path = target or new_work_dir(spark, "daily-report")
+    changes = cut_lineage(report_changes.daily_report_changes(t.ad_rows, since), "report-changes")
+    report = reports.daily_rows(ads.ads_fact_load(t.ad_rows.filter(F.col("fetched_at") < F.lit(since).cast("timestamp_ntz"))), t.holiday_dim)
+    store = Releases(spark, path)
+    if store.read("daily", report.schema).isEmpty():
+        store.release(store.stage({"daily": report}, ["Date"]), ["daily"])
+    report_changes.update_stored_report(spark, path, changes, t.holiday_dim)
+    return changes
+
+
+def portfolio_optimum_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The budgets that make the most of today's total spend."""
+    return portfolio_optimum.portfolio_optimum(cut_lineage(scenarios.naive_budget_scenarios(Tables(spark, folder).fact), "scenarios"))
+
+
+def request_restatements_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request's figures as the data stood when it was made, next to today's."""
+    t = Tables(spark, folder)
+    return restatements.request_restatements(t.ad_rows, t.requests)

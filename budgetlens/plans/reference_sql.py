@@ -930,3 +930,50 @@ BY_QUERY.update({
     "budget_request_plan_curve": BUDGET_REQUEST_PLAN_CURVE_SQL,
     "live_spend_alerts": SPEND_ALERTS_SQL,
 })
+
+CAMPAIGN_NAME_HISTORY_SQL = _with(AD_FACT_CTE) + r""",
+counted AS (SELECT CampaignId, Date, Campaign, CampaignType, count(*) AS n FROM fact
+  WHERE CampaignId <> 0 AND Campaign <> 'UNKNOWN' AND regexp_matches(Campaign, '\S') GROUP BY ALL),
+daily AS (SELECT * FROM counted QUALIFY row_number() OVER (PARTITION BY CampaignId, Date ORDER BY n DESC, Campaign) = 1),
+runs AS (SELECT * FROM daily QUALIFY lag(Campaign) OVER (PARTITION BY CampaignId ORDER BY Date) IS DISTINCT FROM Campaign)
+SELECT CampaignId, row_number() OVER w AS Version, Campaign, CampaignType, Date AS ValidFrom, lead(Date) OVER w - 1 AS ValidTo
+FROM runs WINDOW w AS (PARTITION BY CampaignId ORDER BY Date)"""
+
+_REPORT_SUMS = """ SELECT Date, Campaign, Channel, Category, sum(Impressions) AS Impressions, sum(Clicks) AS Clicks,
+  sum(Spend) AS Spend, sum(Conversions) AS Conversions, sum(ConversionValue) AS ConversionValue FROM fact GROUP BY ALL"""
+
+DAILY_REPORT_CHANGES_SQL = f"""
+WITH before AS (WITH ad_rows AS (SELECT * FROM main.ad_rows WHERE fetched_at < '2026-01-01'), {AD_FACT_CTE} {_REPORT_SUMS}),
+after AS (WITH {AD_FACT_CTE} {_REPORT_SUMS})
+SELECT Date, Campaign, Channel, Category,
+  CASE WHEN b.Spend IS NULL THEN 'added' WHEN a.Spend IS NULL THEN 'removed' ELSE 'changed' END AS Change,
+  a.Impressions, a.Clicks, a.Spend, a.Conversions, a.ConversionValue
+FROM before b FULL JOIN after a USING (Date, Campaign, Channel, Category)
+WHERE a.Spend IS NULL OR b.Spend IS NULL OR greatest(abs(a.Impressions - b.Impressions), abs(a.Clicks - b.Clicks),
+  abs(a.Spend - b.Spend), abs(a.Conversions - b.Conversions), abs(a.ConversionValue - b.ConversionValue)) > 1e-6"""
+
+REQUEST_RESTATEMENTS_SQL = _with(AD_FACT_CTE, _PERIODS) + """,
+seen AS (SELECT p.request_id, c.* FROM pp p JOIN cleaned c ON c.fetched_at <= p.requested_at AND c.Date BETWEEN p.StartDate AND p.EndDate
+  QUALIFY row_number() OVER (PARTITION BY request_id, Date, CampaignId, AdGroupId
+      ORDER BY fetched_at DESC, Campaign DESC, Channel DESC, AdGroup DESC, Impressions DESC, Clicks DESC,
+               Conversions DESC, ConversionValue DESC, Spend DESC) = 1),
+today AS (SELECT p.request_id, f.* FROM pp p JOIN fact f ON f.Date BETWEEN p.StartDate AND p.EndDate),
+both_states AS (SELECT request_id, s.Spend AS ss, s.ConversionValue AS sr, s.Conversions AS sc, n.Spend AS ns, n.ConversionValue AS nr,
+    n.Conversions AS nc, s.Spend IS NOT NULL AS was, n.Spend IS NOT NULL AS is_now,
+    coalesce((len(campaign_filter) = 0 OR list_contains(campaign_filter, s.Campaign))
+      AND (len(channel_filter) = 0 OR list_contains(channel_filter, s.Channel)) AND s.Spend IS NOT NULL, false) AS s_in,
+    coalesce((len(campaign_filter) = 0 OR list_contains(campaign_filter, n.Campaign))
+      AND (len(channel_filter) = 0 OR list_contains(channel_filter, n.Channel)) AND n.Spend IS NOT NULL, false) AS n_in
+  FROM today n FULL JOIN seen s USING (request_id, Date, CampaignId, AdGroupId) JOIN pp USING (request_id))
+SELECT p.request_id, coalesce(sum(ss) FILTER (s_in), 0.0) AS SeenSpend, coalesce(sum(sr) FILTER (s_in), 0.0) AS SeenRevenue,
+  coalesce(sum(sc) FILTER (s_in), 0.0) AS SeenConversions, coalesce(sum(ns) FILTER (n_in), 0.0) AS Spend,
+  coalesce(sum(nr) FILTER (n_in), 0.0) AS Revenue, coalesce(sum(nc) FILTER (n_in), 0.0) AS Conversions,
+  count(*) FILTER (n_in AND NOT was) AS LateRows,
+  count(*) FILTER (was AND is_now AND (s_in OR n_in) AND (ss <> ns OR sr <> nr OR sc <> nc)) AS RestatedRows
+FROM pp p LEFT JOIN both_states b USING (request_id) GROUP BY p.request_id"""
+
+BY_QUERY.update({
+    "campaign_name_history": CAMPAIGN_NAME_HISTORY_SQL,
+    "daily_report_changes": DAILY_REPORT_CHANGES_SQL,
+    "request_restatements": REQUEST_RESTATEMENTS_SQL,
+})

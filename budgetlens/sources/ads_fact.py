@@ -9,6 +9,7 @@ before the shuffle, and is not hurt by a hot campaign: one grain is one ad group
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +89,20 @@ def latest_per_grain(cleaned: DataFrame) -> DataFrame:
                       *[F.col(f"_best.{c}").alias(c) for c in _PAYLOAD])
 
 
+def before_and_after(raw: DataFrame, since: str) -> DataFrame:
+    """Per grain the latest row of the fetches before ``since`` (``Before``, null if none) and of all (``After``)."""
+    row = F.struct("FetchedAt", *_PAYLOAD)
+    early = F.col("FetchedAt") < F.lit(since).cast("timestamp_ntz")
+    return (clean_ad_rows(raw).filter(F.col("Date").isNotNull()).groupBy(*GRAIN)
+            .agg(F.max(F.when(early, row)).alias("Before"), F.max(row).alias("After")))
+
+
+def fact_versions(raw: DataFrame, dated: Callable[[DataFrame], DataFrame], column: str) -> DataFrame:
+    """Per grain its latest ``Row`` at every value of ``column``, which ``dated`` adds and which grows with the fetch time."""
+    rows = dated(clean_ad_rows(raw).filter(F.col("Date").isNotNull()))
+    return rows.groupBy(*GRAIN, column).agg(F.max(F.struct("FetchedAt", *_PAYLOAD)).alias("Row"))
+
+
 def add_derived_columns(fact: DataFrame) -> DataFrame:
     """Category and ProductGroup from the ad group name, CampaignType from the campaign name."""
     return fact.select(

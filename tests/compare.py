@@ -45,6 +45,8 @@ KEYS = {
     "request_top_campaigns": ["request_id", "Metric", "Rank"], "ads_web_reconciliation": ["Date", "CampaignKey"],
     "metric_ranking_by_class": ["Class", "Metric", "Rank"], "live_spend_alerts": ["CampaignId", "Date"],
     "budget_request_plan_curve": ["request_id", "CampaignId", "ScenarioFactor"],
+    "campaign_name_history": ["CampaignId", "Version"], "request_restatements": ["request_id"],
+    "daily_report_changes": ["Date", "Campaign", "Channel", "Category"],
     "date_presets": ["request_id"], "comparison_ranges": ["request_id"], "request_period_kpis": ["request_id"],
 }
 
