@@ -16,6 +16,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,6 +29,8 @@ WINDOW = 48  # bytes the rolling hash looks at
 SHORTEST = 256  # bytes between two cuts at least
 MARKS = 1 << 26  # bits of the table of shared digests: 8 MB, whatever the input
 SAME_TASK = 64  # occurrences of one chunk in a slice that go to one task
+CROWDED = 4096  # occurrences from which on a chunk is spread over SPREAD tasks
+SPREAD = 64
 _ROLL = np.random.default_rng(7).integers(0, 2**32, 256, np.uint32)
 
 ROUTE = "text_key string, part int, digest binary, share int, body binary, head binary, ids binary, tail binary"
@@ -61,11 +64,17 @@ def mark(digest: bytes) -> int:
     return 1 + int.from_bytes(digest[:8], "little") % MARKS
 
 
-def shared_marks(docs: DataFrame, average: int) -> bytes:
-    """A bit for every chunk digest that occurs more than once in ``docs``.
+def marked(table: np.ndarray, digests: list[bytes]) -> np.ndarray:
+    """Whether each digest's bit is set in a table of marks."""
+    at = np.fromiter(map(mark, digests), np.int64, len(digests)) - 1
+    return (table[at >> 3] >> (at & 7) & 1).astype(bool)
+
+
+def shared_marks(docs: DataFrame, average: int) -> np.ndarray:
+    """Two tables of marks: chunk digests that occur more than once in ``docs``, and more than ``CROWDED`` times.
 
     Digests are counted in Spark and folded into bitmaps there; what reaches the driver is at
-    most the ``MARKS`` bits.  Digests that fall on one bit only send a few texts more through
+    most twice the ``MARKS`` bits.  Digests that fall on one bit only send a few texts more through
     the exchange; no result depends on it.
     """
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,12 +88,13 @@ def shared_marks(docs: DataFrame, average: int) -> bytes:
 
     repeated = (docs.select("text").mapInArrow(digests, "digest binary, times long, mark long")
                 .groupBy("digest", "mark").agg(F.sum("times").alias("times")).where("times > 1"))
-    bitmaps = (repeated.groupBy(F.bitmap_bucket_number("mark").alias("bucket"))
+    bitmaps = (repeated.groupBy(F.bitmap_bucket_number("mark").alias("bucket"), (F.col("times") > CROWDED).cast("int").alias("crowded"))
                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits")).collect())
-    table = np.zeros(MARKS // 8, np.uint8)
-    for bucket, bits in bitmaps:
-        table[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, np.uint8)
-    return table.tobytes()
+    tables = np.zeros((2, MARKS // 8), np.uint8)
+    for bucket, crowded, bits in bitmaps:
+        tables[crowded, (bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, np.uint8)
+    tables[0] |= tables[1]
+    return tables
 
 
 def open_ends(chunk: bytes) -> tuple[bytes, bytes | None, bytes | None]:
@@ -127,7 +137,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, columns: str = "token_ids bina
     schema = StructType.fromDDL(f"{ROUTE}, {columns}")
     arrow = to_arrow_schema(schema)
     names = added.names
-    marks = shared_marks(docs, average) if encoder(tokenizer).wordwise else b""
+    marks = shared_marks(docs, average) if encoder(tokenizer).wordwise else None
 
     def batch_of(rows: list[dict]) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist(rows, arrow)
@@ -135,21 +145,20 @@ def encode_texts(docs: DataFrame, tokenizer: str, columns: str = "token_ids bina
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finished results of texts without shared chunks, and the chunks of the others."""
         encode = encoder(tokenizer)
-        bits = np.frombuffer(marks, np.uint8)
+        place = TaskContext.get().partitionId() % SPREAD
         for batch in batches:
             for _, texts in slices(byte_texts(batch.column("text"))):
                 alone, rows, seen = [], [], Counter()
                 for text in dict.fromkeys(texts):
-                    parts, digests = chunks(text, average) if marks else ([], [])
-                    at = np.fromiter(map(mark, digests), np.int64, len(digests)) - 1
-                    if not (marks and (bits[at >> 3] >> (at & 7) & 1).any()):
+                    parts, digests = chunks(text, average) if marks is not None else ([], [])
+                    if marks is None or not marked(marks[0], digests).any():
                         alone.append(text)
                         continue
                     key = hashlib.md5(text).hexdigest()
-                    for number, (part, digest) in enumerate(zip(parts, digests)):
+                    for number, (part, digest, crowded) in enumerate(zip(parts, digests, marked(marks[1], digests))):
                         share, again = divmod(seen[digest], SAME_TASK)
                         seen[digest] += 1
-                        rows.append({"text_key": key, "part": number, "digest": digest, "share": share,
+                        rows.append({"text_key": key, "part": number, "digest": digest, "share": share * SPREAD + (place if crowded else 0),
                                      "body": None if again else part})
                 ids, ends = encode.encode(alone)
                 for text, own in zip(alone, np.split(ids, ends[:-1])):
@@ -157,11 +166,16 @@ def encode_texts(docs: DataFrame, tokenizer: str, columns: str = "token_ids bina
                 yield batch_of(rows)
 
     def encode_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come by digest, one that carries the chunk first."""
-        encode, digest, found = encoder(tokenizer), None, {}
+        """Rows come by digest, one that carries the chunk first.  Of copies of a text one row per part goes on."""
+        encode, digest, found, last = encoder(tokenizer), None, {}, None
         for batch in batches:
-            rows, fresh = batch.to_pylist(), {}
-            for row in rows:
+            rows, fresh = [], {}
+            for row in batch.to_pylist():
+                place = (row["digest"], row["text_key"], row["part"])
+                if place == last:
+                    continue
+                last = place
+                rows.append(row)
                 if row["digest"] is not None and row["digest"] != digest:
                     digest = row["digest"]
                     fresh[digest] = open_ends(row["body"])
@@ -197,7 +211,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, columns: str = "token_ids bina
     short = to_arrow_schema(StructType.fromDDL(f"text_key string, {columns}"))
     met = (docs.select(F.col("text").cast("string")).mapInArrow(route, schema)
            .repartition(F.coalesce("digest", F.col("text_key").cast("binary")), "share")
-           .sortWithinPartitions("digest", "share", F.isnull("body")).mapInArrow(encode_once, schema))
+           .sortWithinPartitions("digest", F.isnull("body"), "text_key", "part").mapInArrow(encode_once, schema))
     results = (met.repartition("text_key").sortWithinPartitions("text_key", "part")
                .mapInArrow(assemble, f"text_key string, {columns}").withColumnRenamed("text_key", "_text_key"))
     key = F.md5(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary"))
