@@ -14,28 +14,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_ad_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "ad_rows")
-
-
-def read_web_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "web_rows")
-
-
-def read_holidays(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "holidays")
-
-
-def read_budget_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "budget_requests")
-
-
-def read_analyst_questions(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "analyst_questions")
-
-
-# Encodings tried, in order, for exported CSV files of unknown origin.
-CSV_ENCODINGS = ["UTF-8", "windows-1254", "ISO-8859-1"]
-
-
-def read_csv(spark: SparkSession, path: str, schema, encoding: str = "UTF-8") -> DataFrame:
-    """Read header CSV files with a declared schema (a UTF-8 byte-order mark in the header is ignored)."""
-    return spark.read.option("header", True).option("encoding", encoding).schema(schema).csv(path)

@@ -50,8 +50,3 @@ def web_analytics_load(raw: DataFrame) -> DataFrame:
         .alias("GA4RevenuePerSession"),
         F.when(has_sessions, ratio("EngagedSessions", "Sessions")).otherwise(0.0).alias("EngagementRate"),
     )
-
-
-def write_web_analytics(df: DataFrame, path: str) -> None:
-    (df.hint("rebalance", "Date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("Date").parquet(path))
