@@ -29,7 +29,7 @@ WINDOW = 48  # bytes the rolling hash looks at
 SHORTEST = 256  # bytes between two cuts at least
 MARKS = 1 << 26  # bits of the table of shared digests: 8 MB, whatever the input
 SAME_TASK = 64  # occurrences of one chunk in a slice that go to one task
-CROWDED = 4096  # occurrences from which on a chunk is spread over SPREAD tasks
+CROWDED = 512  # occurrences from which on a chunk is spread over SPREAD tasks
 SPREAD = 64
 _ROLL = np.random.default_rng(7).integers(0, 2**32, 256, np.uint32)
 
