@@ -32,3 +32,19 @@ def steps_after_scans(df) -> list[list[str]]:
 def test_fact_rows_are_dealt_before_the_latest_fetch_is_chosen(spark, sf001, name):
     scans = steps_after_scans(getattr(jobs, f"{name}_job")(spark, sf001))
     assert scans and not [step for steps in scans for step in steps if "Aggregate" in step or "Sort" in step]
+
+
+def test_quality_counts_group_dealt_rows_only(spark, sf001):
+    scans = steps_after_scans(ads_fact.ad_rows_quality(jobs.Tables(spark, sf001).ad_rows))
+    grouped = [step for steps in scans for step in steps if "Aggregate" in step]
+    assert len(scans) == 2 and all("keys=[]" in step for step in grouped)
+
+
+def test_quality_counts_repeated_and_superseded_rows_of_any_date(spark):
+    """Made-up rows: a repeated row with an invalid date, and a grain fetched three times, the latest twice."""
+    row = lambda hour, day, clicks: (f"2025-01-02 0{hour}:00:00", day, 1, "A", "SEARCH", None, "G", 5, clicks, 1.0, 2.0, 3)
+    rows = [row(1, "n/a", 1), row(1, "n/a", 1), row(1, "2025-01-01", 1), row(2, "2025-01-01", 2), row(3, "2025-01-01", 3), row(3, "2025-01-01", 4)]
+    types = ", ".join(f"{f.name} {'string' if f.name == 'fetched_at' else f.dataType.simpleString()}" for f in schemas.AD_ROWS)
+    raw = spark.createDataFrame(rows, types).withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
+    counts = {r.Problem: r.Rows for r in ads_fact.ad_rows_quality(raw).collect()}
+    assert (counts["repeated_row"], counts["superseded"], counts["invalid_date"]) == (1, 2, 2)
