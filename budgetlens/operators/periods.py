@@ -12,6 +12,7 @@ from budgetlens.functions.columns import pct_change, ratio, roas_status
 from budgetlens.functions.dates import (
     comparison_range, days_between, parse_iso_date, parse_user_date, resolve_preset,
 )
+from budgetlens.session import cut_lineage
 
 COVERAGE_THRESHOLD = 0.80
 
@@ -88,7 +89,7 @@ def filtered_period_totals(fact: DataFrame, periods: DataFrame) -> DataFrame:
               .select("*", F.explode(F.when(has_c, F.array_distinct("campaign_filter")).otherwise(F.array(F.lit("")))).alias("_campaign"))
               .select("request_id", "Period", "Start", "End", (has_c.cast("int") + 2 * has_h.cast("int")).alias("_level"), "_campaign",
                       F.explode(F.when(has_h, F.array_distinct("channel_filter")).otherwise(F.array(F.lit("")))).alias("_channel")))
-    daily = daily_totals(fact)
+    daily = cut_lineage(daily_totals(fact), "daily-totals")  # read for the sums and for the data days
 
     bounds = chosen.select("request_id", "Period", *KEY, F.inline(F.array(
         F.struct(F.col("End").alias("Date"), F.lit(1).alias("_sign")), F.struct(F.date_sub("Start", 1).alias("Date"), F.lit(-1).alias("_sign")))))
@@ -118,8 +119,6 @@ def request_period_kpis(fact: DataFrame, requests: DataFrame) -> DataFrame:
     rules are long expressions, and materialising them keeps the later stages small
     enough for whole-stage code generation.
     """
-    from budgetlens.session import cut_lineage
-
     rp = cut_lineage(request_periods(requests))
     cur = rp.select("request_id", F.lit("cur").alias("Period"), F.col("StartDate").alias("Start"),
                     F.col("EndDate").alias("End"), "campaign_filter", "channel_filter")

@@ -48,3 +48,12 @@ def test_quality_counts_repeated_and_superseded_rows_of_any_date(spark):
     raw = spark.createDataFrame(rows, types).withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
     counts = {r.Problem: r.Rows for r in ads_fact.ad_rows_quality(raw).collect()}
     assert (counts["repeated_row"], counts["superseded"], counts["invalid_date"]) == (1, 2, 2)
+
+
+def test_request_figures_read_the_fact_once(spark, sf001, monkeypatch):
+    written = []
+    keep = periods.cut_lineage
+    monkeypatch.setattr(periods, "cut_lineage", lambda df, *purpose: written.append(len(steps_after_scans(df))) or keep(df, *purpose))
+    t = jobs.Tables(spark, sf001)
+    result = periods.request_period_kpis(t.fact, t.requests)
+    assert sum(written) + len(steps_after_scans(result)) == 1
