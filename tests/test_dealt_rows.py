@@ -57,3 +57,10 @@ def test_request_figures_read_the_fact_once(spark, sf001, monkeypatch):
     t = jobs.Tables(spark, sf001)
     result = periods.request_period_kpis(t.fact, t.requests)
     assert sum(written) + len(steps_after_scans(result)) == 1
+
+
+def test_leading_campaigns_never_broadcast_periods(spark, sf001):
+    """A request's period lists many months and days, which a size estimate of the requests doesn't show."""
+    t = jobs.Tables(spark, sf001)
+    plan = request_reports.request_top_campaigns(t.fact, t.requests)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
