@@ -3,10 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from budgetlens import schemas
+from budgetlens.operators import periods, request_reports
 from budgetlens.plans import jobs
+from budgetlens.sources import ads_fact
 
 LAZY_JOBS = [
+    "category_summary",
     "kpi_totals",
 ]
 
