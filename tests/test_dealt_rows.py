@@ -12,6 +12,7 @@ from budgetlens.sources import ads_fact
 
 LAZY_JOBS = [
     "category_summary",
+    "channel_labels",
     "kpi_totals",
 ]
 
