@@ -13,6 +13,7 @@ from budgetlens.sources import ads_fact
 LAZY_JOBS = [
     "category_summary",
     "channel_labels",
+    "daily_trend",
     "kpi_totals",
 ]
 
