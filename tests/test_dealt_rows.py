@@ -14,6 +14,7 @@ LAZY_JOBS = [
     "category_summary",
     "channel_labels",
     "daily_trend",
+    "roas_target_gap",
     "kpi_totals",
 ]
 
