@@ -15,6 +15,7 @@ LAZY_JOBS = [
     "channel_labels",
     "daily_trend",
     "roas_target_gap",
+    "kpi_features",
     "kpi_totals",
 ]
 
