@@ -73,3 +73,11 @@ def test_leading_campaigns_never_broadcast_periods(spark, sf001):
     t = jobs.Tables(spark, sf001)
     plan = request_reports.request_top_campaigns(t.fact, t.requests)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_loading_and_merging_deal_rows_first(spark, sf001):
+    raw = jobs.Tables(spark, sf001).ad_rows
+    stored = ads_fact.ads_fact_with_fetch_time(raw)
+    for fact in (stored, ads_fact.ads_fact_upsert(stored, raw)):
+        scans = steps_after_scans(fact)
+        assert scans and not [step for steps in scans for step in steps if "Aggregate" in step or "Sort" in step]
