@@ -17,6 +17,8 @@ from functools import lru_cache
 from itertools import chain, count as counter, islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Normaliser and pre-tokenizer of the tokenizers that can be encoded word by word.
 WORDWISE = {
@@ -37,7 +39,7 @@ PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|\n|[^\\s{LETTER
 END_OF_WORD = "</w>"
 BREAK = 2**32 - 1
 PER_KEY = 120  # bytes that a remembered key takes beside its own
-MEMORY = 32 << 20  # bytes that a process spends on remembered words
+MEMORY = 64 << 20  # bytes that a process spends on remembered words
 
 
 def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -46,6 +48,17 @@ def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
     return values[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))]
 
 
+def distinct_words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words between white space, which of them each word of the texts is, and each text's last word.
+
+    White space at either end of a text adds an empty word there.
+    """
+    words = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).cast(pa.large_string()))
+    coded = words.values.dictionary_encode()
+    return (coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist(),
+            coded.indices.to_numpy(), words.offsets.to_numpy()[1:])
+
+
 class Memo:
     """Runs of ids by key: ``compute`` gets each new key once, all runs lie in one flat array.
 
@@ -161,19 +174,19 @@ class TextEncoder:
         if not self.wordwise:
             found = [e.ids for e in self.library.encode_batch([t.decode() for t in texts], add_special_tokens=False)]
             return np.array(list(chain.from_iterable(found)), np.uint32), np.cumsum([len(ids) for ids in found])
-        words = [text.split() for text in texts]
-        counts = np.fromiter(map(len, words), np.int64, len(words))
-        ids, sizes = self.word_ids(chain.from_iterable(words), int(counts.sum()))
-        return ids, np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)]
+        words, which, ends = distinct_words(texts)
+        at, sizes = self.word_ids.sizes_of(words, len(words))
+        sizes = sizes[which]
+        ids = gather(self.word_ids.ids, self.word_ids.starts[at][which], sizes)
+        return ids, np.concatenate([[0], np.cumsum(sizes)])[ends]
 
     def count(self, texts: list[bytes]) -> np.ndarray:
         """How many tokens each text has."""
         if not self.wordwise:
             return np.diff(self.encode(texts)[1], prepend=0)
-        words = [text.split() for text in texts]
-        counts = np.fromiter(map(len, words), np.int64, len(words))
-        _, sizes = self.word_ids.sizes_of(chain.from_iterable(words), int(counts.sum()))
-        return np.diff(np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)], prepend=0)
+        words, which, ends = distinct_words(texts)
+        _, sizes = self.word_ids.sizes_of(words, len(words))
+        return np.diff(np.concatenate([[0], np.cumsum(sizes[which])])[ends], prepend=0)
 
     def decoded(self, ids: list[int]) -> str:
         """The text of ids, as ``Tokenizer.decode(ids, skip_special_tokens=False)``."""

@@ -56,7 +56,7 @@ def packed_documents(spark: SparkSession, docs: DataFrame, capacity: int = 4096,
     pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids"))
     if not keep_tokens:
         pieces = pieces.drop("token_ids")
-    return packing.pack(pieces, packing.lanes_for(docs.count()), capacity)
+    return packing.pack(pieces, capacity=capacity)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,16 +8,18 @@ the pieces' tokens into the finished sequences.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from budgetlens.llm.encoder import encoder
 from budgetlens.llm.texts import byte_texts, slices
+from budgetlens.session import cut_lineage
 
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 
@@ -58,73 +60,87 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pieces, PIECES)
 
 
-def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Sequence and offset of every length, and how many sequences there are.
+def best_fit(classes: Iterable[tuple[int, int]], capacity: int) -> np.ndarray:
+    """Places for classes of equally long pieces, given as length and count, longest first.
 
-    Works in rounds over classes of equal length, longest first.  In a round, the class
-    looks up its successor among the gaps, the smallest gap that holds it; waiting pieces
-    and sequences with that gap are matched rank by rank, the gaps shrink by the length, and
-    the next round follows until nothing waits.  Where no gap is left, new sequences open.
+    A class looks up its successor among the gaps, the smallest gap that holds it; waiting pieces
+    and sequences with that gap are matched rank by rank, the gaps shrink by the length, and the
+    next match follows until nothing waits.  Where no gap is left, new sequences open.  Pieces and
+    sequences are only counted here, so the work depends on ``capacity`` and not on their number.
+
+    Returns one row per match: how many pieces it takes, the first one's sequence (each further
+    piece goes to the next sequence), and the offset of all.
     """
-    order = np.argsort(-lengths, kind="stable")
-    sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
-    classes, first, count = np.unique(-lengths[order], return_index=True, return_counts=True)
+    matches: list[tuple[int, int, int]] = []
     gaps: list[int] = []  # sorted, for the successor search
-    having: dict[int, list[np.ndarray]] = {}  # sequences by gap
+    having: dict[int, list[tuple[int, int]]] = {}  # runs of sequences by gap: first and count
     opened = 0
 
-    def add(gap: int, numbers: np.ndarray) -> None:
-        if gap and len(numbers):
+    def add(gap: int, first: int, count: int) -> None:
+        if gap and count:
             if gap not in having:
                 insort(gaps, gap)
                 having[gap] = []
-            having[gap].append(numbers)
+            having[gap].append((first, count))
 
-    for length, at, waiting in zip((-classes).tolist(), first.tolist(), count.tolist()):
+    for length, waiting in classes:
         while waiting:
             found = bisect_left(gaps, length)
             if found == len(gaps):
                 new = -(-waiting // (capacity // length))
-                add(capacity, np.arange(opened, opened + new))
+                add(capacity, opened, new)
                 opened += new
                 continue
             gap = gaps[found]
-            numbers = having[gap].pop()
+            first, count = having[gap].pop()
             if not having[gap]:
                 del having[gap], gaps[found]
-            taken, rest = numbers[:waiting], numbers[waiting:]
-            add(gap, rest)
-            placed = order[at:at + len(taken)]
-            sequence[placed], offset[placed] = taken, capacity - gap
-            add(gap - length, taken)
-            at, waiting = at + len(taken), waiting - len(taken)
-    return sequence, offset, opened
+            taken = min(count, waiting)
+            add(gap, first + taken, count - taken)
+            add(gap - length, first, taken)
+            matches.append((taken, first, capacity - gap))
+            waiting -= taken
+    return np.array(matches, np.int64).reshape(-1, 3)
 
 
-def pack(pieces: DataFrame, lanes: int, capacity: int = 4096, length: str = "length") -> DataFrame:
+def pack(pieces: DataFrame, lanes: int | None = None, capacity: int = 4096, length: str = "length") -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every row of ``pieces``.
 
-    Rows are dealt evenly to ``lanes`` by a hash of all their columns and matched within
-    their lane, so no task holds more than its lane and no length or document can crowd one
-    task.  Each lane leaves at most a few sequences part-filled; give a lane some thousand
-    rows or more.  Lengths must lie in 1..``capacity``.  Columns named ``sequence_id`` or
-    ``offset`` are replaced, all others are kept.
+    All rows are sorted by length over the cluster, so a row's rank tells its class and its place
+    in it.  ``best_fit`` matches the classes by their counts, and every task sweeps through its
+    part of the ranks and reads off the places.  So the packing is that of all rows together,
+    in however many ``lanes`` they are sorted (by default Spark decides), and no length or
+    document can crowd one task.  Lengths must lie in 1..``capacity``.  Columns named
+    ``sequence_id`` or ``offset`` are replaced, all others are kept.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    schema = f"{pieces.schema.simpleString()[7:-1]},sequence_id:bigint,offset:bigint"
-
-    def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop(columns="_lane")
-        sequence, offset, _ = best_fit(rows[length].to_numpy(np.int64), capacity)
-        return rows.assign(sequence_id=(int(key[0]) << 40) + sequence, offset=offset)
-
-    lane = F.pmod(F.xxhash64(*pieces.columns), F.lit(lanes))
-    return pieces.withColumn("_lane", lane).groupBy("_lane").applyInPandas(place, schema)
-
-
-def lanes_for(rows: int, per_lane: int = 4096) -> int:
-    """Lanes that hold about ``per_lane`` rows each."""
-    return max(1, round(rows / per_lane))
+    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    # Sorting reads its input twice, so the pieces are stored first; row numbers part equal lengths.
+    numbered = cut_lineage(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    order = [F.desc(length), F.asc("_row")]
+    ranges = numbered.repartitionByRange(*order) if lanes is None else numbered.repartitionByRange(lanes, *order)
+    # Rows are now numbered in order, from a multiple of 2**33 in every range.
+    ranked = cut_lineage(ranges.sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()), "ranked")
+    # A length is counted once, and once more for every range that it reaches into.
+    counts = ranked.groupBy(F.col(length).cast("long"), F.shiftright("_row", 33)).count().collect()
+    classes, held = Counter(), Counter()
+    for size, part, count in counts:
+        classes[size] += count
+        held[part] += count
+    before = np.cumsum([0, *(held[part] for part in range(max(held, default=0)))])
+    taken, sequence, offset = best_fit(sorted(classes.items(), reverse=True), capacity).T
+    first = np.cumsum(taken) - taken
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = batch.column("_row").to_numpy()
+            rank = before[row >> 33] + (row & (1 << 33) - 1)
+            match = np.searchsorted(first, rank, "right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array(sequence[match] + rank - first[match]), pa.array(offset[match])],
+                names=schema.names)
+
+    return ranked.mapInArrow(sweep, schema)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -109,6 +109,18 @@ def test_packing_keeps_every_token_in_few_sequences(docs, tokenizer, library):
     assert packing.pack(packing.token_pieces(empty(docs), tokenizer), lanes=2).count() == 0
 
 
+def test_packing_fills_sequences_from_all_rows(spark):
+    # Each length fits only one partner, so the least number of sequences needs the whole table at once.
+    lengths = [length for pair in ((60, 40), (75, 25), (51, 49)) for length in pair for _ in range(50)]
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long").repartition(5)
+    rows = packing.pack(pieces, lanes=8, capacity=100).collect()
+    filled = Counter()
+    for row in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert row["offset"] == filled[row["sequence_id"]]
+        filled[row["sequence_id"]] += row["length"]
+    assert sorted(row["doc_id"] for row in rows) == list(range(300)) and set(filled.values()) == {100}
+
+
 def test_simhash_groups_equal_brute_force(spark, docs):
     rows = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     found = {r["doc_id"]: (r["fingerprint"], r["component_id"]) for r in simhash.near_duplicates(rows).collect()}
