@@ -81,3 +81,9 @@ def test_loading_and_merging_deal_rows_first(spark, sf001):
     for fact in (stored, ads_fact.ads_fact_upsert(stored, raw)):
         scans = steps_after_scans(fact)
         assert scans and not [step for steps in scans for step in steps if "Aggregate" in step or "Sort" in step]
+
+
+def test_versions_of_rows_are_grouped_after_dealing(spark, sf001):
+    raw = jobs.Tables(spark, sf001).ad_rows
+    scans = steps_after_scans(ads_fact.fact_versions(raw, lambda rows: rows.withColumn("_at", F.col("FetchedAt")), "_at"))
+    assert scans and not [step for steps in scans for step in steps if "Aggregate" in step or "Sort" in step]
