@@ -35,7 +35,7 @@ def pseudonym_map(fact: DataFrame, web: DataFrame) -> DataFrame:
         F.struct(F.lit("Product").alias("Kind"), F.col("ProductGroup").alias("Value")))).alias("x"))
               .select("x.*")
               .unionByName(web.select(F.lit("Campaign").alias("Kind"), F.col("Campaign").alias("Value"))))
-    values = (values.select("Kind", strip_ws("Value").alias("Value"))
+    values = (values.distinct().select("Kind", strip_ws("Value").alias("Value"))  # few of the many cells differ
               .filter(F.col("Value").isNotNull() & (F.col("Value") != "")).distinct())
     prefix = F.create_map(*[x for k, p in KIND_PREFIX.items() for x in (F.lit(k), F.lit(p))])
     numbered = ranked_within(values, "Kind", "Value", "_n")
@@ -148,14 +148,15 @@ def question_scrub(questions: DataFrame, mapping: DataFrame) -> DataFrame:
 def leaking_rows(df: DataFrame, names: DataFrame, min_chars: int = 4) -> DataFrame:
     """One row with the count of rows of ``df`` in which any string column contains a name.
 
-    Rows are written out with an id first, so that ids are stable.
+    Rows are written out with an id first, so that ids are stable.  So are the leaking texts: they
+    are few or none, and once their size is known the cells of all rows need no shuffle.
     """
     text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     rows = cut_lineage(df.select(F.monotonically_increasing_id().alias("_rid"), *text_cols))
     if not text_cols:
         return rows.agg(F.lit(0).cast("long").alias("LeakingRows"))
     known = names.filter(F.length("Value") >= min_chars).select("Value")
-    leaking = find_occurrences(distinct_texts(rows, text_cols), known).select("_text_id").distinct()
+    leaking = cut_lineage(find_occurrences(distinct_texts(rows, text_cols), known).select("_text_id").distinct(), "leaks")
     cells = rows.select("_rid", F.explode(F.array(*map(text_id, text_cols))).alias("_text_id"))
     return cells.join(leaking, "_text_id", "left_semi").agg(F.countDistinct("_rid").alias("LeakingRows"))
 

@@ -1,5 +1,6 @@
 """Pseudonyms, text scrubbing and leak counting."""
 
+from budgetlens.functions.columns import strip_ws
 from budgetlens.operators import anonymize, questions
 
 
@@ -52,3 +53,10 @@ def test_question_language_and_intent(spark):
     assert got[4] == ("summary", "English")  # no listed keyword occurs in 'market'
     assert got[5] == ("roas_best", "English")
     assert got[6] == ("general", "English")
+
+
+def test_white_space_is_trimmed_at_the_ends_only(spark):
+    """Any white space of Unicode counts, and no regular expression runs over every cell."""
+    found = spark.createDataFrame([("　\t a  b  \r\n",), ("  ",), (None,)], "t string").select(strip_ws("t").alias("t"))
+    assert [row.t for row in found.collect()] == ["a  b", "", None]
+    assert "regexp" not in found._jdf.queryExecution().optimizedPlan().toString()
