@@ -11,6 +11,8 @@ names begin alike.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,9 @@ SLOTS = 1 << 20  # bytes of the table of name beginnings, whatever the number of
 def pseudonym_map(fact: DataFrame, web: DataFrame) -> DataFrame:
     """(Kind, Value, Pseudonym): the n-th distinct trimmed value of a kind in binary order
     becomes '<prefix> nnn' (at least three digits)."""
-    values = (fact.select(F.explode(F.array(
+    # An ad group bears the same names on most of its days.
+    names = fact.select("Campaign", "Category", "Channel", "ProductGroup").distinct()
+    values = (names.select(F.explode(F.array(
         F.struct(F.lit("Campaign").alias("Kind"), F.col("Campaign").alias("Value")),
         F.struct(F.lit("Category").alias("Kind"), F.col("Category").alias("Value")),
         F.struct(F.lit("Channel").alias("Kind"), F.col("Channel").alias("Value")),
@@ -64,8 +68,12 @@ def text_id(column: str) -> Column:
 
 
 def distinct_texts(df: DataFrame, columns: list[str]) -> DataFrame:
-    """``_text_id, _text``: every text in ``columns`` once; nulls are left out."""
-    texts = df.select(F.explode(F.array(*columns)).alias("_text")).filter(F.col("_text").isNotNull()).distinct()
+    """``_text_id, _text``: every text in ``columns`` once; nulls are left out.
+
+    ``df`` is read once per column: listing the cells of every row would cost several times more.
+    """
+    cells = reduce(DataFrame.union, (df.select(F.col(c).alias("_text")) for c in columns))
+    texts = cells.filter(F.col("_text").isNotNull()).distinct()
     return texts.select(text_id("_text").alias("_text_id"), "_text")
 
 
@@ -110,7 +118,7 @@ def find_occurrences(texts: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def replacements(df: DataFrame, columns: list[str], names: DataFrame) -> DataFrame:
-    """``_text_id, _scrubbed, _count`` of the texts in ``columns`` that hold a name (Value -> Pseudonym).
+    """``_text_id, _text, _scrubbed, _count`` of the texts in ``columns`` that hold a name (Value -> Pseudonym).
 
     Left to right, the longest name starting at a position wins and scanning resumes
     after it.  The greedy scan is a SQL ``aggregate`` over the text's matches sorted
@@ -129,7 +137,7 @@ def replacements(df: DataFrame, columns: list[str], names: DataFrame) -> DataFra
                          'n', acc.n + 1),
             acc),
         acc -> named_struct('_scrubbed', concat(acc.out, substring(_text, acc.at)), '_count', acc.n))""")
-    return texts.join(matches, "_text_id").select("_text_id", scan.alias("_r")).select("_text_id", "_r.*")
+    return texts.join(matches, "_text_id").select("_text_id", "_text", scan.alias("_r")).select("_text_id", "_text", "_r.*")
 
 
 def scrub_texts(texts: DataFrame, text_col: str, names: DataFrame) -> DataFrame:
@@ -176,8 +184,10 @@ def anonymize_table(df: DataFrame, mapping: DataFrame, columns: dict[str, str])
     names = mapping.filter(F.col("Kind") == "Campaign").select("Value", "Pseudonym")
     out = cut_lineage(mapped, "pseudonyms")
     found = cut_lineage(replacements(out, others, names), "scrubbed")
-    for c in others:
-        own = found.select(F.col("_text_id").alias("_id"), F.col("_scrubbed").alias("_new"))
-        out = (out.join(own, text_id(c) == F.col("_id"), "left").withColumn(c, F.coalesce("_new", c))
-               .drop("_id", "_new"))
+    if found.isEmpty():
+        return out
+    for c in others:  # by the text itself: cells are short and many, so a digest of each would cost more
+        own = found.select(F.col("_text").alias("_old"), F.col("_scrubbed").alias("_new"))
+        out = (out.join(own, out[c] == F.col("_old"), "left").withColumn(c, F.coalesce("_new", c))
+               .drop("_old", "_new"))
     return out.select(*df.columns)

@@ -60,3 +60,23 @@ def test_white_space_is_trimmed_at_the_ends_only(spark):
     found = spark.createDataFrame([("　\t a  b  \r\n",), ("  ",), (None,)], "t string").select(strip_ws("t").alias("t"))
     assert [row.t for row in found.collect()] == ["a  b", "", None]
     assert "regexp" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_cells_are_replaced_by_their_text(spark):
+    """Tables have far more cells than texts with a name in them, so cells get no digest each."""
+    mapping = spark.createDataFrame([("Campaign", "Alpha", "Demo Campaign 001")], "Kind string, Value string, Pseudonym string")
+    rows = [(1, "Alpha", "from Alpha"), (2, " Alpha ", None), (3, "", "from Alpha"), (4, None, "none")]
+    table = spark.createDataFrame(rows, "id int, Campaign string, Source string")
+    hidden = anonymize.anonymize_table(table, mapping, {"Campaign": "Campaign"})
+    new = "Demo Campaign 001"
+    assert sorted(map(tuple, hidden.collect())) == [(1, new, f"from {new}"), (2, new, None), (3, "", f"from {new}"), (4, None, "none")]
+    assert "sha2" not in hidden._jdf.queryExecution().optimizedPlan().toString()
+    clean = table.where("id = 4")
+    assert [tuple(row) for row in anonymize.anonymize_table(clean, mapping, {"Campaign": "Campaign"}).collect()] == [rows[3]]
+
+
+def test_texts_of_all_columns_are_listed_once(spark):
+    table = spark.createDataFrame([("a", "b"), ("b", None), ("a", "")], "x string, y string")
+    texts = anonymize.distinct_texts(table, ["x", "y"])
+    assert sorted(row._text for row in texts.collect()) == ["", "a", "b"]
+    assert "Generate" not in texts._jdf.queryExecution().optimizedPlan().toString()

@@ -71,3 +71,12 @@ def test_csv_keeps_blanks_quotes_and_breaks(spark):
     export_csv(spark, {"names": spark.createDataFrame([(v,) for v in values], "name string")}, folder)
     found = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(f"{folder}/names")
     assert sorted(r["name"] for r in found.collect()) == sorted(values)
+
+
+def test_only_calendar_days_of_ten_characters_are_dates(spark):
+    """No regular expression runs over every landed row."""
+    texts = ["2025-02-28", "2024-02-29", "2025-02-29", "2025-2-28", "2025-02-28 ", " 2025-02-2", "20250228", "+12025-1-1", "-999-01-01",
+             "２０２５-02-28", "2025/02/28", "2025-02-3x", "", None]
+    days = spark.createDataFrame([(text,) for text in texts], "segment_date string").select("segment_date", ads_fact.parse_segment_date().alias("day"))
+    assert [row.segment_date for row in days.collect() if row.day] == ["2025-02-28", "2024-02-29"]
+    assert "rlike" not in days._jdf.queryExecution().optimizedPlan().toString().lower()
